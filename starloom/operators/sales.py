@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.labels import count_label, full_name, money_label
 from starloom.functions.money import money, money_sum
+from starloom.operators.frames import fold_one_row
 
 TOP_N = 10
 
@@ -116,31 +117,15 @@ def kpi_summary(fact: DataFrame, customers: DataFrame, products: DataFrame) -> D
     total_customers and total_products count dimension rows.  The average
     divides by all lines, those with a NULL amount included.
     """
-    sales = fact.agg(
-        F.sum(money(F.col("sales_amount"))).alias("total_sales"),
-        F.count(F.lit(1)).alias("total_orders"),
-    ).select(
-        "total_sales", "total_orders", F.lit(None).cast("long").alias("total_customers"),
-        F.lit(None).cast("long").alias("total_products"),
-    )
-    n_customers = customers.agg(F.count(F.lit(1)).alias("total_customers")).select(
-        F.lit(None).cast(sales.schema["total_sales"].dataType).alias("total_sales"),
-        F.lit(None).cast("long").alias("total_orders"),
-        "total_customers",
-        F.lit(None).cast("long").alias("total_products"),
-    )
-    n_products = products.agg(F.count(F.lit(1)).alias("total_products")).select(
-        F.lit(None).cast(sales.schema["total_sales"].dataType).alias("total_sales"),
-        F.lit(None).cast("long").alias("total_orders"),
-        F.lit(None).cast("long").alias("total_customers"),
-        "total_products",
-    )
-    # Three one-row aggregates folded into one row without a join.
-    merged = sales.unionByName(n_customers).unionByName(n_products).agg(
-        F.max("total_sales").alias("total_sales"),
-        F.max("total_orders").alias("total_orders"),
-        F.max("total_customers").alias("total_customers"),
-        F.max("total_products").alias("total_products"),
+    merged = fold_one_row(
+        [
+            fact.agg(
+                F.sum(money(F.col("sales_amount"))).alias("total_sales"),
+                F.count(F.lit(1)).alias("total_orders"),
+            ),
+            customers.agg(F.count(F.lit(1)).alias("total_customers")),
+            products.agg(F.count(F.lit(1)).alias("total_products")),
+        ]
     )
     total = F.coalesce(F.col("total_sales").cast("double"), F.lit(0.0))
     return merged.select(

@@ -279,3 +279,144 @@ GROUP BY {column} ORDER BY customer_count DESC, {column}"""
 GENDER_DISTRIBUTION_SQL = _distribution("gender", True)
 MARITAL_DISTRIBUTION_SQL = _distribution("marital_status", True)
 COUNTRY_DISTRIBUTION_SQL = _distribution("country", False)
+
+
+def _repeated(table: str, cte: str, key_column: str, key_expr: str, cols: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{key_column}' AS key_column, k AS key_value,
+       CAST(sum(copies) AS BIGINT) AS row_count, CAST(count(*) AS BIGINT) AS distinct_rows
+FROM (SELECT CAST({key_expr} AS VARCHAR) AS k, {cols}, count(*) AS copies
+      FROM {cte} WHERE {key_expr} IS NOT NULL GROUP BY ALL) g
+GROUP BY k HAVING sum(copies) > 1"""
+
+
+DUPLICATE_KEY_REPORT_SQL = _with() + "\nUNION ALL\n".join(
+    [
+        _repeated("crm_customer_info", "st_cust", "cst_id", "cst_id",
+                  "cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date"),
+        _repeated("crm_product_info", "st_prd", "prd_id", "prd_id",
+                  "prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, prd_end_dt"),
+        _repeated("erp_customer_demographics", "st_demo", "CID", "CID", "CID, BDATE, GEN"),
+        _repeated("erp_customer_location", "st_loc", "CID", "replace(CID, '-', '')", "CID, CNTRY"),
+        _repeated("erp_product_categories", "st_cat", "ID", "ID", "ID, CAT, SUBCAT, MAINTENANCE"),
+    ]
+)
+
+UNMATCHED_KEY_REPORT_SQL = _star() + """
+SELECT 'customers_to_demographics' AS join_name, CAST(count(*) AS BIGINT) AS left_rows,
+       CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM st_demo d WHERE replace(d.CID, 'NASA', '') = c.cst_key)) AS BIGINT) AS unmatched_rows,
+       CAST(NULL AS DOUBLE) AS unmatched_amount
+FROM st_cust c
+UNION ALL
+SELECT 'customers_to_locations', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM st_loc l WHERE replace(l.CID, '-', '') = c.cst_key)), NULL
+FROM st_cust c
+UNION ALL
+SELECT 'products_to_categories_one_token', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM st_cat k WHERE k.ID = split_part(p.prd_key, '-', 1))), NULL
+FROM st_prd p
+UNION ALL
+SELECT 'products_to_categories_two_token', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM st_cat k
+                        WHERE k.ID = array_to_string(string_split(p.prd_key, '-')[1:2], '_'))), NULL
+FROM st_prd p
+UNION ALL
+SELECT 'sales_to_customers', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = s.customer_id)),
+       coalesce(CAST(sum(CAST(s.sales_amount AS DECIMAL(18,2))) FILTER (
+         WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = s.customer_id)) AS DOUBLE), 0.0)
+FROM fact_sales s
+UNION ALL
+SELECT 'sales_to_products', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_key = s.product_key)),
+       coalesce(CAST(sum(CAST(s.sales_amount AS DECIMAL(18,2))) FILTER (
+         WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_key = s.product_key)) AS DOUBLE), 0.0)
+FROM fact_sales s"""
+
+SALES_FANOUT_REPORT_SQL = _star() + """,
+v AS (SELECT product_key, count(*) AS versions FROM dim_products GROUP BY product_key HAVING count(*) > 1)
+SELECT s.product_key, CAST(v.versions AS BIGINT) AS versions, CAST(count(*) AS BIGINT) AS sales_lines,
+       coalesce(CAST(sum(CAST(s.sales_amount AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS sales_amount,
+       coalesce(CAST(sum(CAST(s.sales_amount AS DECIMAL(18,2))) * v.versions AS DOUBLE), 0.0) AS credited_amount
+FROM fact_sales s JOIN v ON s.product_key = v.product_key
+GROUP BY s.product_key, v.versions"""
+
+WAREHOUSE_RECONCILIATION_SQL = _star() + f""",
+by_date AS ({_BY_DATE}),
+by_customer AS ({_BY_CUSTOMER}),
+t AS (
+  SELECT (SELECT count(*) FROM fact_sales) AS fact_rows,
+         (SELECT coalesce(sum(CAST(sales_amount AS DECIMAL(18,2))), 0) FROM fact_sales) AS fact_total,
+         (SELECT coalesce(sum(CAST(total_sales AS DECIMAL(38,2))), 0) FROM by_date) AS by_date_total,
+         (SELECT coalesce(sum(CAST(total_sales AS DECIMAL(38,2))), 0) FROM by_customer) AS by_customer_total,
+         (SELECT coalesce(sum(CAST(sales_amount AS DECIMAL(18,2))), 0) FROM fact_sales s
+          WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = s.customer_id)) AS orphans)
+SELECT CAST(fact_rows AS BIGINT) AS fact_rows, CAST(fact_total AS DOUBLE) AS fact_sales_total,
+       CAST(by_date_total AS DOUBLE) AS by_date_total, CAST(by_customer_total AS DOUBLE) AS by_customer_total,
+       CAST(orphans AS DOUBLE) AS orphan_customer_total,
+       by_date_total = fact_total AS by_date_matches,
+       by_customer_total + orphans = fact_total AS by_customer_matches
+FROM t"""
+
+
+def _parse_counts(column: str, before: bool) -> str:
+    before_col = (
+        f"CAST(count(*) FILTER (WHERE {_compact(column)} < {_compact('sls_order_dt')}) AS BIGINT)"
+        if before
+        else "CAST(NULL AS BIGINT)"
+    )
+    return f"""
+SELECT '{column}' AS column_name,
+       CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS raw_nulls,
+       CAST(count(*) FILTER (WHERE {column} = 0) AS BIGINT) AS zeros,
+       CAST(count(*) FILTER (WHERE {column} IS NOT NULL AND {_compact(column)} IS NULL) AS BIGINT) AS invalid,
+       CAST(count(*) FILTER (WHERE {_compact(column)} IS NOT NULL) AS BIGINT) AS parsed,
+       {before_col} AS before_order
+FROM crm_sales_details"""
+
+
+SALES_DATE_PARSE_REPORT_SQL = "\nUNION ALL\n".join(
+    [_parse_counts("sls_order_dt", False), _parse_counts("sls_ship_dt", True), _parse_counts("sls_due_dt", True)]
+)
+
+PRODUCT_VERSION_END_DATES_SQL = _with() + """
+SELECT prd_id AS product_id, prd_key AS product_key, prd_start_dt AS start_date, prd_end_dt AS end_date,
+       CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id)
+            - INTERVAL 1 DAY AS DATE) AS rebuilt_end_date,
+       coalesce(prd_end_dt < prd_start_dt, false) AS inverted
+FROM st_prd"""
+
+# Brute force: every line is compared with every version of its key.
+SALES_BY_PRODUCT_VALID_VERSION_SQL = _star() + """,
+v AS (
+  SELECT product_id, product_key, start_date,
+         CAST(lead(start_date) OVER (PARTITION BY product_key ORDER BY start_date NULLS FIRST, product_id)
+              - INTERVAL 1 DAY AS DATE) AS rebuilt_end,
+         row_number() OVER (PARTITION BY product_key ORDER BY start_date DESC, product_id DESC) AS recency
+  FROM dim_products),
+lines AS (SELECT row_number() OVER () AS line_id, * FROM fact_sales WHERE product_key IN (SELECT product_key FROM v)),
+valid AS (
+  SELECT l.line_id, v.product_id FROM lines l JOIN v ON l.product_key = v.product_key
+  WHERE l.order_date >= v.start_date AND (v.rebuilt_end IS NULL OR l.order_date <= v.rebuilt_end)),
+credited AS (
+  SELECT l.*, coalesce(valid.product_id, latest.product_id) AS credited_id
+  FROM lines l LEFT JOIN valid ON l.line_id = valid.line_id
+  JOIN v latest ON latest.product_key = l.product_key AND latest.recency = 1)
+SELECT p.product_id, p.product_name, p.category, p.subcategory,
+       CAST(count(c.order_number) AS BIGINT) AS order_count,
+       CAST(sum(c.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(CAST(c.sales_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_sales
+FROM credited c JOIN dim_products p ON p.product_id = c.credited_id
+GROUP BY p.product_id, p.product_name, p.category, p.subcategory
+ORDER BY total_sales DESC NULLS FIRST, product_id"""
+
+DISTINCT_ORDER_COUNT_SQL = _star() + """
+SELECT CAST(count(*) AS BIGINT) AS order_lines, CAST(count(DISTINCT order_number) AS BIGINT) AS distinct_orders,
+       CAST(count(*) FILTER (WHERE order_number IS NULL) AS BIGINT) AS null_order_numbers
+FROM fact_sales"""
+
+DISTINCT_ORDERS_BY_MONTH_SQL = _star() + """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS order_lines, CAST(count(DISTINCT order_number) AS BIGINT) AS distinct_orders,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS distinct_customers
+FROM fact_sales GROUP BY 1, 2 ORDER BY year NULLS LAST, month NULLS LAST"""

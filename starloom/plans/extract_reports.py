@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import dimensions, sales, staging
+from starloom.operators import dimensions, orders, quality, sales, staging, versions
 from starloom.sources.extracts import ExtractSource, read_extract, token_null_counts
 from starloom.schemas import CRM_EXTRACTS, ERP_EXTRACTS
 
@@ -189,3 +189,78 @@ def marital_distribution(spark, source):
 
 def country_distribution(spark, source):
     return sales.country_distribution(star_customers(spark, source))
+
+
+# Data quality
+
+
+def duplicate_key_report(spark, source):
+    """Declared keys of the staged customer, product, demographics, location and category tables that repeat."""
+    return quality.duplicate_key_report(
+        staged(spark, source, "crm_cust_info"),
+        staged(spark, source, "crm_prd_info"),
+        staged(spark, source, "erp_cust_az12"),
+        staged(spark, source, "erp_loc_a101"),
+        staged(spark, source, "erp_px_cat_g1v2"),
+    )
+
+
+def unmatched_key_report(spark, source):
+    """Per warehouse join: left rows, those without a partner, and the sales amount they carry."""
+    return quality.unmatched_key_report(
+        staged(spark, source, "crm_cust_info"),
+        staged(spark, source, "erp_cust_az12"),
+        staged(spark, source, "erp_loc_a101"),
+        staged(spark, source, "crm_prd_info"),
+        staged(spark, source, "erp_px_cat_g1v2"),
+        star_fact(spark, source),
+        star_customers(spark, source),
+        star_products(spark, source),
+    )
+
+
+def sales_fanout_report(spark, source):
+    """Product keys whose sales the product report credits to several versions."""
+    return quality.sales_fanout_report(star_fact(spark, source), star_products(spark, source))
+
+
+def warehouse_reconciliation(spark, source):
+    """One-row check that the monthly and customer reports add up to the fact total."""
+    return quality.warehouse_reconciliation(star_fact(spark, source), star_customers(spark, source))
+
+
+def sales_date_parse_report(spark, source):
+    """Per raw sales date column: missing, zero, invalid and parsed values, and dates before the order."""
+    return quality.sales_date_parse_report(read_extract(spark, source, "crm_sales_details"))
+
+
+# Product versions
+
+
+def product_version_end_dates(spark, source):
+    """Each version's end date rebuilt from its successor's start, with delivered inversions flagged."""
+    return versions.product_version_end_dates(staged(spark, source, "crm_prd_info"))
+
+
+def sales_by_product_valid_version(spark, source):
+    """Sales per version, each line credited to the version valid on its order date."""
+    return versions.sales_by_product_valid_version(star_fact(spark, source), star_products(spark, source))
+
+
+# Order counts
+
+
+def distinct_order_count(spark, source):
+    return orders.distinct_order_count(star_fact(spark, source))
+
+
+def distinct_orders_by_month(spark, source):
+    return orders.distinct_orders_by_month(star_fact(spark, source))
+
+
+def approx_distinct_orders_by_month(spark, source):
+    return orders.approx_distinct_orders_by_month(star_fact(spark, source))
+
+
+def approx_distinct_customers_by_month(spark, source):
+    return orders.approx_distinct_customers_by_month(star_fact(spark, source))

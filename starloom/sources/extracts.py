@@ -38,8 +38,16 @@ class ExtractSource:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.{self.format}"
 
+    def stream_path(self, name: str) -> str:
+        """A glob naming the extract, whether it is one file or a folder of files.
 
-def _as_source(source: ExtractSource | str) -> ExtractSource:
+        A streaming file source needs a folder or a pattern, not a file path.
+        """
+        path = self.path(name)
+        return f"{path[:-1]}[{path[-1]}]"
+
+
+def as_source(source: ExtractSource | str) -> ExtractSource:
     return source if isinstance(source, ExtractSource) else ExtractSource(str(source))
 
 
@@ -52,7 +60,8 @@ def _raw(spark: SparkSession, source: ExtractSource, name: str) -> DataFrame:
     raise ValueError(f"unsupported extract format: {source.format}")
 
 
-def _bind(raw: DataFrame, name: str, as_text: bool) -> DataFrame:
+def bind_extract(raw: DataFrame, name: str, as_text: bool) -> DataFrame:
+    """Select the declared columns of extract ``name`` by name, null tokens NULL, cast to declared types."""
     present = set(raw.columns)
     missing = [c for c, _ in EXTRACT_COLUMNS[name] if c not in present]
     if missing:
@@ -70,8 +79,8 @@ def _bind(raw: DataFrame, name: str, as_text: bool) -> DataFrame:
 
 def read_extract(spark: SparkSession, source: ExtractSource | str, name: str) -> DataFrame:
     """One extract with its declared columns and types, null tokens already NULL."""
-    src = _as_source(source)
-    return _bind(_raw(spark, src, name), name, as_text=src.format == "csv")
+    src = as_source(source)
+    return bind_extract(_raw(spark, src, name), name, as_text=src.format == "csv")
 
 
 def read_extracts(
@@ -87,9 +96,9 @@ def read_extracts(
 
 def token_null_counts(spark: SparkSession, source: ExtractSource | str, name: str) -> DataFrame:
     """One row: the extract's name, its row count and how many text cells were null tokens."""
-    src = _as_source(source)
+    src = as_source(source)
     raw = _raw(spark, src, name)
-    _bind(raw, name, as_text=src.format == "csv")  # same column check as a load
+    bind_extract(raw, name, as_text=src.format == "csv")  # same column check as a load
     text_cols = [
         c for c, dtype in EXTRACT_COLUMNS[name] if src.format == "csv" or isinstance(dtype, T.StringType)
     ]

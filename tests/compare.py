@@ -7,6 +7,26 @@ import decimal
 import math
 from collections import Counter
 
+import duckdb
+
+EXTRACTS = [
+    "crm_cust_info",
+    "crm_prd_info",
+    "crm_sales_details",
+    "erp_cust_az12",
+    "erp_loc_a101",
+    "erp_px_cat_g1v2",
+]
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the six extracts of ``folder`` registered as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in EXTRACTS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
 
 def _norm(v):
     if isinstance(v, float):

@@ -1,21 +1,11 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from starloom.session import RECOMMENDED_CONF
 
-EXTRACTS = [
-    "crm_cust_info",
-    "crm_prd_info",
-    "crm_sales_details",
-    "erp_cust_az12",
-    "erp_loc_a101",
-    "erp_px_cat_g1v2",
-]
-
 
 def data_dir(name: str) -> str:
     """A folder of the test tables: sf0.001, sf0.01, sf0.1 or odd."""
@@ -45,11 +35,3 @@ def spark():
 def scratch_dir():
     return tempfile.mkdtemp(prefix="starloom-case-")
 
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the six extracts of ``folder`` registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in EXTRACTS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
