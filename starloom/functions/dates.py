@@ -7,8 +7,8 @@ the warehouse treats some columns as trustworthy and others as dirty:
   fails the load, so a bad extract never reaches the warehouse.
 - ``lenient_iso_date``: ``yyyy-MM-dd`` text; invalid or out-of-range values
   become NULL and the row is kept.
-- ``lenient_compact_date``: ``yyyyMMdd`` integers (or their text); anything
-  that is not exactly eight digits naming a real day in range becomes NULL.
+- ``lenient_compact_date``: ``yyyyMMdd`` integers; anything that is not
+  exactly eight digits naming a real day in range becomes NULL.
 
 The range guard keeps dates a nanosecond timestamp can hold, the window
 downstream tools that load these tables as timestamps accept.
@@ -26,7 +26,6 @@ MIN_LENIENT_DATE = _dt.date(1677, 9, 22)
 MAX_LENIENT_DATE = _dt.date(2262, 4, 11)
 
 ISO_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_PATTERN = "^[0-9]{8}$"
 
 
 def _in_range(d: Column) -> Column:
@@ -63,7 +62,16 @@ def lenient_iso_date(c: Column) -> Column:
 
 
 def lenient_compact_date(c: Column) -> Column:
-    """Parse a ``yyyyMMdd`` number or text; only eight digits naming a real day in range survive."""
-    text = c.cast("string")
-    parsed = F.when(text.rlike(COMPACT_PATTERN), F.try_to_date(text, "yyyyMMdd"))
-    return F.when(_in_range(parsed), parsed)
+    """Parse a ``yyyyMMdd`` integer; only eight digits naming a real day in range survive.
+
+    Pure integer arithmetic (no text formatting or regular expression), so it
+    stays inside whole-stage code generation.  For a real day, ``yyyyMMdd``
+    orders like the date itself, so the range guard is an integer comparison.
+    """
+    v = c.cast("long")
+    year, month, day = F.floor(v / 10000).cast("int"), (F.floor(v / 100) % 100).cast("int"), (v % 100).cast("int")
+    lo = MIN_LENIENT_DATE.year * 10000 + MIN_LENIENT_DATE.month * 100 + MIN_LENIENT_DATE.day
+    hi = MAX_LENIENT_DATE.year * 10000 + MAX_LENIENT_DATE.month * 100 + MAX_LENIENT_DATE.day
+    month_ok = v.between(lo, hi) & month.between(1, 12)
+    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(month_ok, F.when(day.between(F.lit(1), last_day), F.make_date(year, month, day)))
