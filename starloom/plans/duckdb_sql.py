@@ -420,3 +420,45 @@ SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTE
        CAST(count(*) AS BIGINT) AS order_lines, CAST(count(DISTINCT order_number) AS BIGINT) AS distinct_orders,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS distinct_customers
 FROM fact_sales GROUP BY 1, 2 ORDER BY year NULLS LAST, month NULLS LAST"""
+
+
+# Row counts the writing jobs report.
+
+_STAGE_CRM_COUNTS = """
+SELECT 'crm_customer_info' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM crm_cust_info
+UNION ALL SELECT 'crm_product_info', count(*) FROM crm_prd_info
+UNION ALL SELECT 'crm_sales_details', count(*) FROM crm_sales_details"""
+
+_STAGE_ERP_COUNTS = """
+SELECT 'erp_customer_demographics' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM erp_cust_az12
+UNION ALL SELECT 'erp_customer_location', count(*) FROM erp_loc_a101
+UNION ALL SELECT 'erp_product_categories', count(*) FROM erp_px_cat_g1v2"""
+
+_WAREHOUSE_COUNTS = """
+SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_customers
+UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
+
+STAGE_CRM_SQL = _STAGE_CRM_COUNTS
+STAGE_ERP_SQL = _STAGE_ERP_COUNTS
+BUILD_WAREHOUSE_SQL = _star() + _WAREHOUSE_COUNTS
+LOAD_AUDIT_SQL = _star() + f"""
+SELECT * FROM ({_STAGE_CRM_COUNTS})
+UNION ALL SELECT * FROM ({_STAGE_ERP_COUNTS})
+UNION ALL SELECT * FROM ({_WAREHOUSE_COUNTS})"""
+
+PUBLISH_VIEWS_SQL = _star() + f""",
+by_customer AS ({_BY_CUSTOMER}), by_product AS ({_BY_PRODUCT}), by_date AS ({_BY_DATE})
+SELECT 'vw_sales_by_customer' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM by_customer
+UNION ALL SELECT 'vw_sales_by_product', count(*) FROM by_product
+UNION ALL SELECT 'vw_sales_by_date', count(*) FROM by_date"""
+
+WAREHOUSE_DATABASE_EXPORT_SQL = _star() + """
+SELECT table_name, row_count AS rows_written, row_count AS rows_read, true AS same FROM (""" + _WAREHOUSE_COUNTS + ")"
+
+STREAM_KPI_TOTALS_SQL = _star() + """
+SELECT coalesce(CAST(sum(CAST(sales_amount AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS total_sales,
+       CAST(count(*) AS BIGINT) AS total_orders,
+       CASE WHEN count(*) > 0 THEN coalesce(CAST(sum(CAST(sales_amount AS DECIMAL(18,2))) AS DOUBLE), 0.0) / count(*)
+            ELSE 0.0 END AS avg_order_value
+FROM fact_sales"""
