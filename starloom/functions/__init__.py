@@ -3,7 +3,7 @@
 from starloom.functions.dates import lenient_compact_date, lenient_iso_date, strict_iso_date
 from starloom.functions.keys import category_key, remove_hyphens, strip_token
 from starloom.functions.labels import count_label, full_name, money_label
-from starloom.functions.money import money, money_sum
+from starloom.functions.money import cents, from_cents, money, money_sum
 from starloom.functions.tokens import NULL_TOKENS, is_null_token, null_tokens
 
 __all__ = [
@@ -14,6 +14,8 @@ __all__ = [
     "is_null_token",
     "lenient_compact_date",
     "lenient_iso_date",
+    "cents",
+    "from_cents",
     "money",
     "money_label",
     "money_sum",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import DEMOGRAPHICS_KEY_TOKEN, category_key, remove_hyphens, strip_token
-from starloom.functions.money import money
+from starloom.functions.money import cents, from_cents
 from starloom.operators.frames import fold_one_row, union_all
 from starloom.operators.sales import sales_by_customer, sales_by_date
 from starloom.operators.staging import SALES_DATE_COLUMNS
@@ -23,8 +23,8 @@ from starloom.functions.dates import lenient_compact_date
 
 
 def zero_money():
-    """A zero amount with the type of money totals."""
-    return F.lit(0).cast("decimal(38,2)")
+    """A zero amount in cents."""
+    return F.lit(0).cast("long")
 
 
 # Repeated keys
@@ -87,7 +87,7 @@ def unmatched_totals(
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     if amount is not None:
-        aggs.append(F.sum(money(amount)).alias("_amount"))
+        aggs.append(F.sum(cents(amount)).alias("_amount"))
     per_key = left.groupBy(left_key.alias("_k")).agg(*aggs)
     partners = right_keys.toDF("_rk").where(F.col("_rk").isNotNull()).distinct()
     joined = per_key.join(partners, per_key["_k"] == partners["_rk"], "left")
@@ -101,7 +101,7 @@ def unmatched_totals(
             F.coalesce(F.sum(F.when(miss, F.col("_amount"))), zero_money()).alias("unmatched_amount")
         )
     else:
-        out.append(F.lit(None).cast("decimal(38,2)").alias("unmatched_amount"))
+        out.append(F.lit(None).cast("long").alias("unmatched_amount"))
     return joined.agg(*out)
 
 
@@ -143,7 +143,7 @@ def unmatched_key_report(
                 F.lit(name).alias("join_name"),
                 "left_rows",
                 "unmatched_rows",
-                F.col("unmatched_amount").cast("double").alias("unmatched_amount"),
+                from_cents(F.col("unmatched_amount")).alias("unmatched_amount"),
             )
             for name, df in parts.items()
         ]
@@ -165,15 +165,15 @@ def sales_fanout_report(fact: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_key")
         .agg(
             F.count(F.lit(1)).alias("sales_lines"),
-            F.coalesce(F.sum(money(F.col("sales_amount"))), zero_money()).alias("_amount"),
+            F.coalesce(F.sum(cents(F.col("sales_amount"))), zero_money()).alias("_amount"),
         )
     )
     return per_key.join(versions, "product_key").select(
         "product_key",
         F.col("versions").cast("long"),
         F.col("sales_lines").cast("long"),
-        F.col("_amount").cast("double").alias("sales_amount"),
-        (F.col("_amount") * F.col("versions")).cast("double").alias("credited_amount"),
+        from_cents(F.col("_amount")).alias("sales_amount"),
+        from_cents(F.col("_amount") * F.col("versions")).alias("credited_amount"),
     )
 
 
@@ -183,7 +183,7 @@ def sales_fanout_report(fact: DataFrame, products: DataFrame) -> DataFrame:
 def warehouse_reconciliation(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """One row checking that the monthly and customer reports add up to the fact total.
 
-    All sums are decimals in cents, so the equality checks are exact.
+    All sums are whole cents, so the equality checks are exact.
     """
     by_date = sales_by_date(fact)
     by_customer = sales_by_customer(fact, customers)
@@ -194,21 +194,21 @@ def warehouse_reconciliation(fact: DataFrame, customers: DataFrame) -> DataFrame
         [
             fact.agg(
                 F.count(F.lit(1)).alias("fact_rows"),
-                F.coalesce(F.sum(money(F.col("sales_amount"))), zero_money()).alias("_fact_total"),
+                F.coalesce(F.sum(cents(F.col("sales_amount"))), zero_money()).alias("_fact_total"),
             ),
-            by_date.agg(F.coalesce(F.sum(money(F.col("total_sales"))), zero_money()).alias("_by_date")),
+            by_date.agg(F.coalesce(F.sum(cents(F.col("total_sales"))), zero_money()).alias("_by_date")),
             by_customer.agg(
-                F.coalesce(F.sum(money(F.col("total_sales"))), zero_money()).alias("_by_customer")
+                F.coalesce(F.sum(cents(F.col("total_sales"))), zero_money()).alias("_by_customer")
             ),
             orphans.select(F.col("unmatched_amount").alias("_orphans")),
         ]
     )
     return row.select(
         F.col("fact_rows").cast("long"),
-        F.col("_fact_total").cast("double").alias("fact_sales_total"),
-        F.col("_by_date").cast("double").alias("by_date_total"),
-        F.col("_by_customer").cast("double").alias("by_customer_total"),
-        F.col("_orphans").cast("double").alias("orphan_customer_total"),
+        from_cents(F.col("_fact_total")).alias("fact_sales_total"),
+        from_cents(F.col("_by_date")).alias("by_date_total"),
+        from_cents(F.col("_by_customer")).alias("by_customer_total"),
+        from_cents(F.col("_orphans")).alias("orphan_customer_total"),
         (F.col("_by_date") == F.col("_fact_total")).alias("by_date_matches"),
         ((F.col("_by_customer") + F.col("_orphans")) == F.col("_fact_total")).alias("by_customer_matches"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.labels import count_label, full_name, money_label
-from starloom.functions.money import money, money_sum
+from starloom.functions.money import cents, from_cents, money_sum
 from starloom.operators.frames import fold_one_row
 
 TOP_N = 10
@@ -43,7 +43,7 @@ def sales_by_customer(fact: DataFrame, customers: DataFrame, names_separately: b
         .groupBy("customer_id")
         .agg(
             F.count("order_number").alias("_lines"),
-            F.sum(money(F.col("sales_amount"))).alias("_amount"),
+            F.sum(cents(F.col("sales_amount"))).alias("_amount"),
         )
     )
     joined = per_customer.join(
@@ -56,7 +56,7 @@ def sales_by_customer(fact: DataFrame, customers: DataFrame, names_separately: b
     ]
     agg = joined.groupBy(*keys).agg(
         F.sum("_lines").cast("long").alias("order_count"),
-        F.sum("_amount").cast("double").alias("total_sales"),
+        from_cents(F.sum("_amount")).alias("total_sales"),
     )
     if names_separately:
         agg = agg.withColumn("customer_name", full_name(F.col("first_name"), F.col("last_name")))
@@ -77,7 +77,7 @@ def sales_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
         .agg(
             F.count("order_number").alias("_lines"),
             F.sum("quantity").alias("_units"),
-            F.sum(money(F.col("sales_amount"))).alias("_amount"),
+            F.sum(cents(F.col("sales_amount"))).alias("_amount"),
         )
     )
     joined = per_key.join(
@@ -89,7 +89,7 @@ def sales_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
         .agg(
             F.sum("_lines").cast("long").alias("order_count"),
             F.sum("_units").cast("long").alias("total_quantity"),
-            F.sum("_amount").cast("double").alias("total_sales"),
+            from_cents(F.sum("_amount")).alias("total_sales"),
         )
         .orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_last("product_id"))
     )
@@ -120,14 +120,14 @@ def kpi_summary(fact: DataFrame, customers: DataFrame, products: DataFrame) -> D
     merged = fold_one_row(
         [
             fact.agg(
-                F.sum(money(F.col("sales_amount"))).alias("total_sales"),
+                F.sum(cents(F.col("sales_amount"))).alias("total_cents"),
                 F.count(F.lit(1)).alias("total_orders"),
             ),
             customers.agg(F.count(F.lit(1)).alias("total_customers")),
             products.agg(F.count(F.lit(1)).alias("total_products")),
         ]
     )
-    total = F.coalesce(F.col("total_sales").cast("double"), F.lit(0.0))
+    total = F.coalesce(from_cents(F.col("total_cents")), F.lit(0.0))
     return merged.select(
         total.alias("total_sales"),
         F.col("total_orders"),
@@ -181,15 +181,15 @@ def sales_by_category(by_product: DataFrame) -> DataFrame:
     per_category = (
         by_product.where(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.coalesce(F.sum(money(F.col("total_sales"))), F.lit(0).cast("decimal(38,2)")).alias("_amount"))
+        .agg(F.coalesce(F.sum(cents(F.col("total_sales"))), F.lit(0).cast("long")).alias("_amount"))
     )
-    total = per_category.agg(F.sum("_amount").cast("double").alias("_total"))
+    total = per_category.agg(from_cents(F.sum("_amount")).alias("_total"))
     return (
         attach_total(per_category, total)
         .select(
             "category",
-            F.col("_amount").cast("double").alias("total_sales"),
-            F.try_divide(F.col("_amount").cast("double"), F.col("_total")).alias("share"),
+            from_cents(F.col("_amount")).alias("total_sales"),
+            F.try_divide(from_cents(F.col("_amount")), F.col("_total")).alias("share"),
         )
         .orderBy("category")
     )

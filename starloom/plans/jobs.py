@@ -52,32 +52,35 @@ def stage_erp(spark: SparkSession, source: ExtractSource | str, store: TableStor
 
 
 # The published views, in Spark SQL over the warehouse tables.  The fact is
-# aggregated per join key before it meets a dimension, as in operators.sales.
+# aggregated per join key before it meets a dimension, and amounts are summed
+# as whole cents, as in operators.sales.
 SALES_BY_CUSTOMER_VIEW = """
 WITH per_customer AS (
   SELECT customer_id, count(order_number) AS lines,
-         sum(CAST(sales_amount AS DECIMAL(18,2))) AS amount
+         sum(CAST(CAST(sales_amount AS DECIMAL(18,2)) * 100 AS BIGINT)) AS amount_cents
   FROM {db}.fact_sales WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT c.customer_id, concat(c.first_name, ' ', c.last_name) AS customer_name, c.country,
-       CAST(sum(p.lines) AS BIGINT) AS order_count, CAST(sum(p.amount) AS DOUBLE) AS total_sales
+       CAST(sum(p.lines) AS BIGINT) AS order_count,
+       CAST(CAST(sum(p.amount_cents) AS DECIMAL(20,0)) / 100 AS DOUBLE) AS total_sales
 FROM per_customer p JOIN {db}.dim_customers c ON p.customer_id = c.customer_id
 GROUP BY c.customer_id, concat(c.first_name, ' ', c.last_name), c.country"""
 
 SALES_BY_PRODUCT_VIEW = """
 WITH per_key AS (
   SELECT product_key, count(order_number) AS lines, sum(quantity) AS units,
-         sum(CAST(sales_amount AS DECIMAL(18,2))) AS amount
+         sum(CAST(CAST(sales_amount AS DECIMAL(18,2)) * 100 AS BIGINT)) AS amount_cents
   FROM {db}.fact_sales WHERE product_key IS NOT NULL GROUP BY product_key)
 SELECT p.product_id, p.product_name, p.category, p.subcategory,
        CAST(sum(k.lines) AS BIGINT) AS order_count, CAST(sum(k.units) AS BIGINT) AS total_quantity,
-       CAST(sum(k.amount) AS DOUBLE) AS total_sales
+       CAST(CAST(sum(k.amount_cents) AS DECIMAL(20,0)) / 100 AS DOUBLE) AS total_sales
 FROM per_key k JOIN {db}.dim_products p ON k.product_key = p.product_key
 GROUP BY p.product_id, p.product_name, p.category, p.subcategory"""
 
 SALES_BY_DATE_VIEW = """
 SELECT CAST(year(order_date) AS INT) AS year, CAST(month(order_date) AS INT) AS month,
        count(order_number) AS order_count,
-       CAST(sum(CAST(sales_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_sales
+       CAST(CAST(sum(CAST(CAST(sales_amount AS DECIMAL(18,2)) * 100 AS BIGINT)) AS DECIMAL(20,0)) / 100 AS DOUBLE)
+         AS total_sales
 FROM {db}.fact_sales
 GROUP BY CAST(year(order_date) AS INT), CAST(month(order_date) AS INT)"""
 

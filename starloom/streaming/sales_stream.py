@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.labels import full_name
-from starloom.functions.money import money
+from starloom.functions.money import cents, from_cents
 from starloom.operators.dimensions import fact_sales
 from starloom.operators.staging import stage_crm_sales
 from starloom.schemas import EXTRACT_COLUMNS
@@ -117,7 +117,7 @@ def _months(fact: DataFrame) -> list:
 def monthly_sales_state(staged: DataFrame) -> DataFrame:
     fact = fact_sales(staged)
     return fact.groupBy(*_months(fact)).agg(
-        F.count("order_number").alias("order_count"), F.sum(money(F.col("sales_amount"))).alias("amount")
+        F.count("order_number").alias("order_count"), F.sum(cents(F.col("sales_amount"))).alias("amount")
     )
 
 
@@ -126,7 +126,7 @@ MONTHLY_SALES_SCHEMA = T.StructType(
         T.StructField("year", T.IntegerType()),
         T.StructField("month", T.IntegerType()),
         T.StructField("order_count", T.LongType()),
-        T.StructField("amount", T.DecimalType(28, 2)),
+        T.StructField("amount", T.LongType()),
     ]
 )
 
@@ -135,7 +135,7 @@ def read_monthly_sales(spark: SparkSession, sink: str) -> DataFrame:
     """Sales by month as the stream has seen it so far, in the form of the batch report."""
     return (
         latest(spark, sink, ["year", "month"], MONTHLY_SALES_SCHEMA)
-        .select("year", "month", "order_count", F.col("amount").cast("double").alias("total_sales"))
+        .select("year", "month", "order_count", from_cents(F.col("amount")).alias("total_sales"))
         .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
     )
 
@@ -145,7 +145,7 @@ def customer_sales_state(staged: DataFrame) -> DataFrame:
     return (
         fact.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.count("order_number").alias("lines"), F.sum(money(F.col("sales_amount"))).alias("amount"))
+        .agg(F.count("order_number").alias("lines"), F.sum(cents(F.col("sales_amount"))).alias("amount"))
     )
 
 
@@ -153,7 +153,7 @@ CUSTOMER_SALES_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
         T.StructField("lines", T.LongType()),
-        T.StructField("amount", T.DecimalType(28, 2)),
+        T.StructField("amount", T.LongType()),
     ]
 )
 
@@ -168,7 +168,7 @@ def read_customer_sales(spark: SparkSession, sink: str, customers: DataFrame) ->
         )
         .agg(
             F.sum("lines").cast("long").alias("order_count"),
-            F.sum("amount").cast("double").alias("total_sales"),
+            from_cents(F.sum("amount")).alias("total_sales"),
         )
         .orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_last("customer_id"))
     )
@@ -182,7 +182,7 @@ def product_sales_state(staged: DataFrame) -> DataFrame:
         .agg(
             F.count("order_number").alias("lines"),
             F.sum("quantity").alias("units"),
-            F.sum(money(F.col("sales_amount"))).alias("amount"),
+            F.sum(cents(F.col("sales_amount"))).alias("amount"),
         )
     )
 
@@ -192,7 +192,7 @@ PRODUCT_SALES_SCHEMA = T.StructType(
         T.StructField("product_key", T.StringType()),
         T.StructField("lines", T.LongType()),
         T.StructField("units", T.LongType()),
-        T.StructField("amount", T.DecimalType(28, 2)),
+        T.StructField("amount", T.LongType()),
     ]
 )
 
@@ -208,7 +208,7 @@ def read_product_sales(spark: SparkSession, sink: str, products: DataFrame) -> D
         .agg(
             F.sum("lines").cast("long").alias("order_count"),
             F.sum("units").cast("long").alias("total_quantity"),
-            F.sum("amount").cast("double").alias("total_sales"),
+            from_cents(F.sum("amount")).alias("total_sales"),
         )
         .orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_last("product_id"))
     )
@@ -217,13 +217,13 @@ def read_product_sales(spark: SparkSession, sink: str, products: DataFrame) -> D
 def kpi_totals_state(staged: DataFrame) -> DataFrame:
     fact = fact_sales(staged)
     return fact.agg(
-        F.sum(money(F.col("sales_amount"))).alias("amount"), F.count(F.lit(1)).alias("lines")
+        F.sum(cents(F.col("sales_amount"))).alias("amount"), F.count(F.lit(1)).alias("lines")
     ).withColumn("_one", F.lit(1))
 
 
 KPI_TOTALS_SCHEMA = T.StructType(
     [
-        T.StructField("amount", T.DecimalType(28, 2)),
+        T.StructField("amount", T.LongType()),
         T.StructField("lines", T.LongType()),
         T.StructField("_one", T.IntegerType()),
     ]
@@ -234,12 +234,12 @@ def read_kpi_totals(spark: SparkSession, sink: str) -> DataFrame:
     """Running total sales, line count and average line value; zeros before any line."""
     state = latest(spark, sink, ["_one"], KPI_TOTALS_SCHEMA)
     zero = spark.range(1).select(
-        F.lit(None).cast("decimal(28,2)").alias("amount"), F.lit(0).cast("long").alias("lines")
+        F.lit(None).cast("long").alias("amount"), F.lit(0).cast("long").alias("lines")
     )
     row = state.select("amount", "lines").unionByName(zero).agg(
         F.sum("amount").alias("amount"), F.sum("lines").alias("lines")
     )
-    total = F.coalesce(F.col("amount").cast("double"), F.lit(0.0))
+    total = F.coalesce(from_cents(F.col("amount")), F.lit(0.0))
     return row.select(
         total.alias("total_sales"),
         F.col("lines").cast("long").alias("total_orders"),
