@@ -13,19 +13,6 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import DEMOGRAPHICS_KEY_TOKEN, category_key, remove_hyphens, strip_token
 from starloom.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_COLUMNS
 
-# Most category rows broadcast to every task; beyond this the join shuffles.
-CATEGORY_BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting, at most ``max_rows + 1`` rows, that the side is small.
-
-    A larger side is returned unhinted, so Catalyst and adaptive execution
-    pick a shuffle join for it.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _key_match(left: Column, right: Column, null_safe: bool) -> Column:
     return left.eqNullSafe(right) if null_safe else left == right
 
@@ -59,9 +46,13 @@ def dim_products(products: DataFrame, categories: DataFrame, category_tokens: in
 
     ``category_tokens=1`` keys on the product key's first code; ``2`` on its
     first two codes joined by '_', the ERP list's own form.
+
+    No join hint is given: the category list is a few dozen rows, and
+    Catalyst broadcasts it because its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``; adaptive execution re-checks the
+    real size at run time, so a list that grew would be shuffled instead.
     """
     cats = categories.select(F.col("ID").alias("_cat_id"), "CAT", "SUBCAT", "MAINTENANCE")
-    cats = broadcast_if_small(cats, CATEGORY_BROADCAST_MAX_ROWS)
     joined = products.join(
         cats, category_key(products["prd_key"], category_tokens) == cats["_cat_id"], "left"
     )

@@ -17,30 +17,67 @@ from starloom.sources.extracts import ExtractSource, read_extract, token_null_co
 from starloom.schemas import CRM_EXTRACTS, ERP_EXTRACTS
 
 
+class ExtractStar:
+    """The staged extracts and star schema of one extract source, each built once.
+
+    A report that needs a table several times (the quality reports use most
+    of them) shares one DataFrame per table instead of re-reading the files.
+    """
+
+    def __init__(self, spark: SparkSession, source: ExtractSource | str):
+        self.spark = spark
+        self.source = source
+        self._cache: dict = {}
+
+    def _once(self, key, build):
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
+    def raw(self, name: str) -> DataFrame:
+        return self._once(("raw", name), lambda: read_extract(self.spark, self.source, name))
+
+    def staged(self, name: str) -> DataFrame:
+        return self._once(("staged", name), lambda: staging.STAGING_STEPS[name](self.raw(name)))
+
+    def customers(self, null_safe: bool = False) -> DataFrame:
+        return self._once(
+            ("customers", null_safe),
+            lambda: dimensions.dim_customers(
+                self.staged("crm_cust_info"),
+                self.staged("erp_cust_az12"),
+                self.staged("erp_loc_a101"),
+                null_safe=null_safe,
+            ),
+        )
+
+    def products(self, category_tokens: int = 1) -> DataFrame:
+        return self._once(
+            ("products", category_tokens),
+            lambda: dimensions.dim_products(
+                self.staged("crm_prd_info"), self.staged("erp_px_cat_g1v2"), category_tokens=category_tokens
+            ),
+        )
+
+    def fact(self) -> DataFrame:
+        return self._once("fact", lambda: dimensions.fact_sales(self.staged("crm_sales_details")))
+
+
 def staged(spark: SparkSession, source: ExtractSource | str, name: str) -> DataFrame:
     """The staged form of one extract."""
-    return staging.STAGING_STEPS[name](read_extract(spark, source, name))
+    return ExtractStar(spark, source).staged(name)
 
 
 def star_customers(spark: SparkSession, source: ExtractSource | str, null_safe: bool = False) -> DataFrame:
-    return dimensions.dim_customers(
-        staged(spark, source, "crm_cust_info"),
-        staged(spark, source, "erp_cust_az12"),
-        staged(spark, source, "erp_loc_a101"),
-        null_safe=null_safe,
-    )
+    return ExtractStar(spark, source).customers(null_safe)
 
 
 def star_products(spark: SparkSession, source: ExtractSource | str, category_tokens: int = 1) -> DataFrame:
-    return dimensions.dim_products(
-        staged(spark, source, "crm_prd_info"),
-        staged(spark, source, "erp_px_cat_g1v2"),
-        category_tokens=category_tokens,
-    )
+    return ExtractStar(spark, source).products(category_tokens)
 
 
 def star_fact(spark: SparkSession, source: ExtractSource | str) -> DataFrame:
-    return dimensions.fact_sales(staged(spark, source, "crm_sales_details"))
+    return ExtractStar(spark, source).fact()
 
 
 # Ingest and staging
@@ -117,16 +154,19 @@ def fact_sales(spark, source):
 
 
 def sales_by_customer(spark, source):
-    return sales.sales_by_customer(star_fact(spark, source), star_customers(spark, source))
+    star = ExtractStar(spark, source)
+    return sales.sales_by_customer(star.fact(), star.customers())
 
 
 def sales_by_customer_fallback(spark, source):
     """Sales per customer grouped by first and last name separately, as a direct query does."""
-    return sales.sales_by_customer(star_fact(spark, source), star_customers(spark, source), names_separately=True)
+    star = ExtractStar(spark, source)
+    return sales.sales_by_customer(star.fact(), star.customers(), names_separately=True)
 
 
 def sales_by_product(spark, source, category_tokens: int = 1):
-    return sales.sales_by_product(star_fact(spark, source), star_products(spark, source, category_tokens))
+    star = ExtractStar(spark, source)
+    return sales.sales_by_product(star.fact(), star.products(category_tokens))
 
 
 def sales_by_product_two_token(spark, source):
@@ -138,9 +178,8 @@ def sales_by_date(spark, source):
 
 
 def kpi_summary(spark, source):
-    return sales.kpi_summary(
-        star_fact(spark, source), star_customers(spark, source), star_products(spark, source)
-    )
+    star = ExtractStar(spark, source)
+    return sales.kpi_summary(star.fact(), star.customers(), star.products())
 
 
 def kpi_labels(spark, source):
@@ -196,37 +235,41 @@ def country_distribution(spark, source):
 
 def duplicate_key_report(spark, source):
     """Declared keys of the staged customer, product, demographics, location and category tables that repeat."""
+    star = ExtractStar(spark, source)
     return quality.duplicate_key_report(
-        staged(spark, source, "crm_cust_info"),
-        staged(spark, source, "crm_prd_info"),
-        staged(spark, source, "erp_cust_az12"),
-        staged(spark, source, "erp_loc_a101"),
-        staged(spark, source, "erp_px_cat_g1v2"),
+        star.staged("crm_cust_info"),
+        star.staged("crm_prd_info"),
+        star.staged("erp_cust_az12"),
+        star.staged("erp_loc_a101"),
+        star.staged("erp_px_cat_g1v2"),
     )
 
 
 def unmatched_key_report(spark, source):
     """Per warehouse join: left rows, those without a partner, and the sales amount they carry."""
+    star = ExtractStar(spark, source)
     return quality.unmatched_key_report(
-        staged(spark, source, "crm_cust_info"),
-        staged(spark, source, "erp_cust_az12"),
-        staged(spark, source, "erp_loc_a101"),
-        staged(spark, source, "crm_prd_info"),
-        staged(spark, source, "erp_px_cat_g1v2"),
-        star_fact(spark, source),
-        star_customers(spark, source),
-        star_products(spark, source),
+        star.staged("crm_cust_info"),
+        star.staged("erp_cust_az12"),
+        star.staged("erp_loc_a101"),
+        star.staged("crm_prd_info"),
+        star.staged("erp_px_cat_g1v2"),
+        star.fact(),
+        star.customers(),
+        star.products(),
     )
 
 
 def sales_fanout_report(spark, source):
     """Product keys whose sales the product report credits to several versions."""
-    return quality.sales_fanout_report(star_fact(spark, source), star_products(spark, source))
+    star = ExtractStar(spark, source)
+    return quality.sales_fanout_report(star.fact(), star.products())
 
 
 def warehouse_reconciliation(spark, source):
     """One-row check that the monthly and customer reports add up to the fact total."""
-    return quality.warehouse_reconciliation(star_fact(spark, source), star_customers(spark, source))
+    star = ExtractStar(spark, source)
+    return quality.warehouse_reconciliation(star.fact(), star.customers())
 
 
 def sales_date_parse_report(spark, source):
@@ -244,7 +287,8 @@ def product_version_end_dates(spark, source):
 
 def sales_by_product_valid_version(spark, source):
     """Sales per version, each line credited to the version valid on its order date."""
-    return versions.sales_by_product_valid_version(star_fact(spark, source), star_products(spark, source))
+    star = ExtractStar(spark, source)
+    return versions.sales_by_product_valid_version(star.fact(), star.products())
 
 
 # Order counts
