@@ -65,6 +65,34 @@ def sales_by_customer(fact: DataFrame, customers: DataFrame, names_separately: b
     )
 
 
+def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines, exact sales and distinct buying customers per country, as spelled in the location data.
+
+    Like sales by customer, a line counts once per dimension row of its
+    customer, and lines of unknown customers drop out; customers without a
+    country form the NULL group.  The fact is reduced to one row per
+    customer before the join, so the trade account is one row by then.
+    """
+    per_customer = (
+        fact.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count("order_number").alias("_lines"),
+            F.sum(cents(F.col("sales_amount"))).alias("_amount"),
+        )
+    )
+    joined = per_customer.join(customers.select("customer_id", "country"), "customer_id")
+    return (
+        joined.groupBy("country")
+        .agg(
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.sum("_lines").cast("long").alias("order_count"),
+            from_cents(F.sum("_amount")).alias("total_sales"),
+        )
+        .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last("country"))
+    )
+
+
 def sales_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and exact sales per product version.
 

@@ -462,3 +462,10 @@ SELECT coalesce(CAST(sum(CAST(sales_amount AS DECIMAL(18,2))) AS DOUBLE), 0.0) A
        CASE WHEN count(*) > 0 THEN coalesce(CAST(sum(CAST(sales_amount AS DECIMAL(18,2))) AS DOUBLE), 0.0) / count(*)
             ELSE 0.0 END AS avg_order_value
 FROM fact_sales"""
+
+SALES_BY_COUNTRY_SQL = _star() + """
+SELECT c.country, CAST(count(DISTINCT c.customer_id) AS BIGINT) AS customer_count,
+       CAST(count(s.order_number) AS BIGINT) AS order_count,
+       CAST(sum(CAST(s.sales_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_sales
+FROM fact_sales s JOIN dim_customers c ON s.customer_id = c.customer_id
+GROUP BY c.country ORDER BY total_sales DESC NULLS LAST, country NULLS LAST"""

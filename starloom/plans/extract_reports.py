@@ -164,6 +164,12 @@ def sales_by_customer_fallback(spark, source):
     return sales.sales_by_customer(star.fact(), star.customers(), names_separately=True)
 
 
+def sales_by_country(spark, source):
+    """Sales and buying customers per country as spelled in the location data."""
+    star = ExtractStar(spark, source)
+    return sales.sales_by_country(star.fact(), star.customers())
+
+
 def sales_by_product(spark, source, category_tokens: int = 1):
     star = ExtractStar(spark, source)
     return sales.sales_by_product(star.fact(), star.products(category_tokens))

@@ -143,3 +143,23 @@ def test_jdbc_round_trip_private_database(spark, scratch_dir):
     assert all(r.same and r.rows_written == r.rows_read for r in result)
     again = export_tables(spark, tables, url, props).collect()
     assert [r.rows_read for r in again] == [r.rows_read for r in result]
+
+
+def test_refresh_from_csv_extracts_equals_parquet(spark, scratch_dir):
+    from starloom.sources.extracts import ExtractSource
+
+    src = os.path.join(scratch_dir, "csv")
+    for name in CRM_EXTRACTS + ERP_EXTRACTS:
+        (
+            spark.read.parquet(f"{data_dir(SMALL)}/{name}.parquet")
+            .write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{src}/{name}.csv")
+        )
+    from_csv = new_store(spark, scratch_dir)
+    from_parquet = new_store(spark, scratch_dir)
+    audit = jobs.full_refresh(spark, ExtractSource(src, "csv"), from_csv).collect()
+    assert audit == jobs.full_refresh(spark, data_dir(SMALL), from_parquet).collect()
+    for name in LOADED_TABLES:
+        assert rows(from_csv.table(name)) == rows(from_parquet.table(name)), name
