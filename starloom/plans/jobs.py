@@ -21,7 +21,6 @@ from starloom.schemas import (
     CRM_EXTRACTS,
     ERP_EXTRACTS,
     LOADED_TABLES,
-    STAGED_SCHEMAS,
     STAGING_TABLE,
     VIEWS,
     WAREHOUSE_SCHEMAS,
@@ -35,8 +34,6 @@ log = logging.getLogger(__name__)
 
 def _stage(spark: SparkSession, source: ExtractSource | str, store: TableStore, names: list[str]) -> DataFrame:
     extracts = read_extracts(spark, source, names)
-    for n in names:
-        store.declare(STAGING_TABLE[n], STAGED_SCHEMAS[STAGING_TABLE[n]])
     staged = {STAGING_TABLE[n]: STAGING_STEPS[n](extracts[n]) for n in names}
     counts = store.replace_all(staged)
     for table, rows in counts.items():

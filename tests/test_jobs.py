@@ -81,6 +81,17 @@ def test_bad_strict_date_keeps_previous_tables(spark, scratch_dir):
     assert {t: store.table(t).count() for t in before} == before
 
 
+def test_bad_strict_date_on_new_store_writes_no_table(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "extracts")
+    # A corrupted product start date, made up for the test.
+    bad_date = {"crm_prd_info": lambda df: df.withColumn("prd_start_dt", F.lit("2021/01/01"))}
+    copy_extracts(spark, src, CRM_EXTRACTS, bad_date)
+    store = new_store(spark, scratch_dir)
+    with pytest.raises(Exception, match="prd_start_dt"):
+        jobs.stage_crm(spark, src, store)
+    assert not any(store.exists(t) for t in ["crm_customer_info", "crm_product_info", "crm_sales_details"])
+
+
 def test_warehouse_views_match_reports_and_fallback(spark, scratch_dir):
     store = new_store(spark, scratch_dir)
     src = data_dir(SMALL)
