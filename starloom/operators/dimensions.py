@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import DEMOGRAPHICS_KEY_TOKEN, category_key, remove_hyphens, strip_token
+from starloom.operators.skew import left_join_spreading_hot_keys
 from starloom.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_COLUMNS
 
 def _key_match(left: Column, right: Column, null_safe: bool) -> Column:
@@ -23,6 +24,7 @@ def dim_customers(
     locations: DataFrame,
     null_safe: bool = False,
     demographics_token: str = DEMOGRAPHICS_KEY_TOKEN,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Staged CRM customers left-joined to ERP demographics and locations on ``cst_key``.
 
@@ -30,11 +32,18 @@ def dim_customers(
     everywhere; the location key is the ERP id without hyphens.  With
     ``null_safe`` a NULL customer key matches NULL ERP keys.  Both joins use
     the same left key, so the second reuses the first one's partitioning.
+
+    With ``hot_key_rows``, ERP keys holding more rows than that are spread
+    over several tasks (see ``operators.skew``); the rows are the same.
     """
     demo = demographics.select(
         strip_token(F.col("CID"), demographics_token).alias("_demo_key"), F.col("BDATE")
     )
     loc = locations.select(remove_hyphens(F.col("CID")).alias("_loc_key"), F.col("CNTRY"))
+    if hot_key_rows is not None and not null_safe:
+        joined = left_join_spreading_hot_keys(customers, demo, "cst_key", "_demo_key", hot_key_rows)
+        joined = left_join_spreading_hot_keys(joined, loc, "cst_key", "_loc_key", hot_key_rows)
+        return joined.select([F.col(src).alias(dst) for dst, src in CUSTOMER_COLUMNS])
     joined = customers.join(
         demo, _key_match(customers["cst_key"], demo["_demo_key"], null_safe), "left"
     ).join(loc, _key_match(customers["cst_key"], loc["_loc_key"], null_safe), "left")

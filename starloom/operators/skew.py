@@ -1,0 +1,82 @@
+"""Joins that stay balanced when one key holds a large share of a side's rows.
+
+A sort-merge join sends every row of a key to one task.  Adaptive execution
+splits a skewed partition of the side whose rows are kept whole (the left of
+a left join), but not of the other side.  ``left_join_spreading_hot_keys``
+finds the keys of the right side that hold more than ``hot_rows`` rows, deals
+those rows over several buckets, and joins each bucket with a copy of the
+matching left rows.  Every right row lands in exactly one bucket, so the
+result is exactly that of the plain left join.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Hot keys handled by spreading, at most; any further hot keys take the plain
+# path, which gives the same rows, only less evenly spread.
+MAX_HOT_KEYS = 10_000
+# Buckets per hot key, at most.
+MAX_BUCKETS = 4096
+
+
+def hot_keys(right: DataFrame, key: str, hot_rows: int, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """The keys of ``right`` with more than ``hot_rows`` rows (the largest ``max_keys``), with bucket counts.
+
+    The result has at most ``max_keys`` rows, so it is safe to broadcast.
+    """
+    counts = (
+        right.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("_hot_key"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_rows)
+        .orderBy(F.desc("_rows"))
+        .limit(max_keys)
+    )
+    found = counts.collect()
+    schema = T.StructType(
+        [T.StructField("_hot_key", right.schema[key].dataType), T.StructField("_buckets", T.IntegerType())]
+    )
+    rows = [(r["_hot_key"], min(MAX_BUCKETS, math.ceil(r["_rows"] / hot_rows))) for r in found]
+    return right.sparkSession.createDataFrame(rows, schema)
+
+
+def left_join_spreading_hot_keys(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot_rows: int
+) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``left_key == right_key``, hot right keys spread over buckets.
+
+    NULL keys match nothing.  Without hot keys this is the plain left join.
+    """
+    hot = hot_keys(right, right_key, hot_rows)
+    if hot.isEmpty():
+        return left.join(right, left[left_key] == right[right_key], "left")
+    hot = F.broadcast(hot)
+    r = right.join(hot, right[right_key] == hot["_hot_key"], "left").drop("_hot_key")
+    r = r.withColumn(
+        "_salt",
+        F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_buckets")).cast("int")
+        ),
+    )
+    lh = left.join(hot, left[left_key] == hot["_hot_key"], "left").drop("_hot_key")
+    right_cols = [c for c in right.columns]
+    cold_right = r.where(F.col("_buckets").isNull()).select(*right_cols)
+    cold = lh.where(F.col("_buckets").isNull()).drop("_buckets")
+    cold = cold.join(cold_right, cold[left_key] == cold_right[right_key], "left")
+    hot_left = (
+        lh.where(F.col("_buckets").isNotNull())
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
+        .drop("_buckets")
+    )
+    hot_right = r.where(F.col("_buckets").isNotNull()).drop("_buckets")
+    spread = hot_left.join(
+        hot_right,
+        (hot_left[left_key] == hot_right[right_key]) & (hot_left["_salt"] == hot_right["_salt"]),
+        "inner",
+    ).select(*[hot_left[c] for c in left.columns], *[hot_right[c] for c in right_cols])
+    return cold.select(*left.columns, *right_cols).unionByName(spread)

@@ -108,16 +108,23 @@ def publish_views(spark: SparkSession, store: TableStore) -> DataFrame:
     )
 
 
+# ERP keys with more rows than this are spread over several join tasks.
+HOT_KEY_ROWS = 1_000_000
+
+
 def build_warehouse(
     spark: SparkSession,
     store: TableStore,
     category_tokens: int = 1,
     null_safe: bool = False,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Build both dimensions and the fact from the staging tables, replace them and publish the views.
 
     ``category_tokens`` and ``null_safe`` choose the product category key and
-    the NULL rule of the customer joins (see ``operators.dimensions``).
+    the NULL rule of the customer joins (see ``operators.dimensions``);
+    ``hot_key_rows`` is the row count above which an ERP customer key is
+    spread over several tasks (``None`` turns the check off).
     """
     for name in WAREHOUSE_TABLES:
         store.declare(name, WAREHOUSE_SCHEMAS[name])
@@ -128,6 +135,7 @@ def build_warehouse(
             staged["erp_customer_demographics"],
             staged["erp_customer_location"],
             null_safe=null_safe,
+            hot_key_rows=hot_key_rows,
         ),
         "dim_products": dimensions.dim_products(
             staged["crm_product_info"], staged["erp_product_categories"], category_tokens

@@ -1,0 +1,35 @@
+"""Spreading hot join keys gives exactly the rows of the plain left join."""
+
+from pyspark.sql import functions as F
+
+from compare import norm_rows
+from conftest import data_dir
+from starloom.operators import dimensions
+from starloom.operators.skew import hot_keys, left_join_spreading_hot_keys
+from starloom.plans.extract_reports import ExtractStar
+
+
+def rows(df):
+    return sorted(norm_rows(df.collect()), key=repr)
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    left = spark.createDataFrame(
+        [(1, "hot"), (2, "hot"), (3, "warm"), (4, None), (5, "cold"), (6, "none")], "id bigint, k string"
+    )
+    # One key holds most right rows, with exact copies among them.
+    right_rows = [("hot", i % 7) for i in range(500)] + [("warm", i) for i in range(30)] + [("cold", 1), (None, 2)]
+    right = spark.createDataFrame(right_rows, "rk string, v bigint")
+    plain = left.join(right, left["k"] == right["rk"], "left")
+    spread = left_join_spreading_hot_keys(left, right, "k", "rk", hot_rows=20)
+    assert sorted(r["_hot_key"] for r in hot_keys(right, "rk", 20).collect()) == ["hot", "warm"]
+    assert rows(spread) == rows(plain)
+
+
+def test_dim_customers_with_hot_key_spreading(spark):
+    star = ExtractStar(spark, data_dir("odd"))
+    args = (star.staged("crm_cust_info"), star.staged("erp_cust_az12"), star.staged("erp_loc_a101"))
+    plain = dimensions.dim_customers(*args)
+    spread = dimensions.dim_customers(*args, hot_key_rows=1)
+    assert rows(spread) == rows(plain)
+    assert spread.where(F.col("customer_key").isNull()).count() == plain.where(F.col("customer_key").isNull()).count()
