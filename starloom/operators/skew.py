@@ -51,7 +51,11 @@ def left_join_spreading_hot_keys(
     """``left`` left-joined to ``right`` on ``left_key == right_key``, hot right keys spread over buckets.
 
     NULL keys match nothing.  Without hot keys this is the plain left join.
+    A right side with at most ``hot_rows`` rows cannot have a hot key; its row
+    count comes from file metadata, so small tables skip the key count.
     """
+    if right.count() <= hot_rows:
+        return left.join(right, left[left_key] == right[right_key], "left")
     hot = hot_keys(right, right_key, hot_rows)
     if hot.isEmpty():
         return left.join(right, left[left_key] == right[right_key], "left")

@@ -129,6 +129,11 @@ def build_warehouse(
     for name in WAREHOUSE_TABLES:
         store.declare(name, WAREHOUSE_SCHEMAS[name])
     staged = {STAGING_TABLE[n]: store.table(STAGING_TABLE[n]) for n in CRM_EXTRACTS + ERP_EXTRACTS}
+    if hot_key_rows is not None:
+        # A key can only be hot in a table with more rows than the threshold.
+        sizes = [store.recorded_rows(t) for t in ("erp_customer_demographics", "erp_customer_location")]
+        if all(n is not None and n <= hot_key_rows for n in sizes):
+            hot_key_rows = None
     frames = {
         "dim_customers": dimensions.dim_customers(
             staged["crm_customer_info"],

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Table property holding the row count of the current version.
+ROW_COUNT_PROPERTY = "starloom.row_count"
+
+
 class TableStore:
     """Tables of one namespace in the Spark catalog, backed by Parquet under ``root``."""
 
@@ -53,29 +57,44 @@ class TableStore:
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
         return folder, int(seen.get["rows"])
 
-    def point(self, name: str, folder: str) -> None:
-        """Make table ``name`` read ``folder``: create the table, or move its location."""
+    def point(self, name: str, folder: str, rows: int | None = None) -> None:
+        """Make table ``name`` read ``folder``: create the table, or move its location.
+
+        ``rows``, the row count observed while writing, is kept as a table
+        property, so planning decisions can use it without a job.
+        """
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         else:
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{folder}'")
+        if rows is not None:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{ROW_COUNT_PROPERTY}' = '{int(rows)}')")
+
+    def recorded_rows(self, name: str) -> int | None:
+        """The row count recorded when the current version of ``name`` was written, if any."""
+        props = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        found = [r["value"] for r in props if r["key"] == ROW_COUNT_PROPERTY]
+        return int(found[0]) if found and found[0].isdigit() else None
 
     def replace_all(self, frames: dict[str, DataFrame]) -> dict[str, int]:
         """Replace several tables: write every one, then repoint them in the given order."""
         written = {name: self.write_version(name, df) for name, df in frames.items()}
-        for name, (folder, _) in written.items():
-            self.point(name, folder)
+        for name, (folder, rows) in written.items():
+            self.point(name, folder, rows)
         return {name: rows for name, (_, rows) in written.items()}
 
     def replace(self, name: str, df: DataFrame) -> int:
         return self.replace_all({name: df})[name]
 
     def declare(self, name: str, schema: T.StructType) -> None:
-        """Create table ``name`` empty with ``schema`` if it does not exist yet."""
+        """Create table ``name`` empty with ``schema`` if it does not exist yet (metadata only)."""
         if not self.exists(name):
-            folder, _ = self.write_version(name, self.spark.createDataFrame([], schema))
-            self.point(name, folder)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) USING parquet "
+                f"LOCATION '{self._new_folder(name)}' TBLPROPERTIES ('{ROW_COUNT_PROPERTY}' = '0')"
+            )
 
     def publish_view(self, name: str, select_sql: str) -> None:
         """Create or replace catalog view ``name`` as ``select_sql``."""
