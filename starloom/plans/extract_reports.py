@@ -10,7 +10,6 @@ not need down to the extract scan.  Nothing is written; the jobs in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators import dimensions, orders, quality, sales, staging, versions
 from starloom.sources.extracts import ExtractSource, read_extract, token_null_counts
