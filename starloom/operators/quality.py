@@ -250,3 +250,27 @@ def sales_date_parse_report(raw_sales: DataFrame) -> DataFrame:
         ]
     )
     return counts.select(F.inline(rows))
+
+
+# Customer re-extracts
+
+
+def latest_customer_rows(customers: DataFrame) -> DataFrame:
+    """One staged customer row per ``cst_id``: the latest re-extract.
+
+    The CRM system re-delivers some customers with a newer create date and
+    edited attributes; every report counts both rows.  This keeps, per id,
+    the row with the latest create date (a missing date counts as oldest),
+    further ties going to the greatest remaining values in column order, so
+    the choice is repeatable.  Rows without an id cannot be matched and are
+    kept as they are.  ``max`` over a struct is computed partially in each
+    map task, so an id repeated very often is reduced before the shuffle.
+    """
+    ordered = ["cst_create_date"] + [c for c in customers.columns if c not in ("cst_id", "cst_create_date")]
+    latest = (
+        customers.where(F.col("cst_id").isNotNull())
+        .groupBy("cst_id")
+        .agg(F.max(F.struct(*ordered)).alias("_row"))
+        .select(*[F.col("cst_id") if c == "cst_id" else F.col("_row")[c].alias(c) for c in customers.columns])
+    )
+    return latest.unionByName(customers.where(F.col("cst_id").isNull()))

@@ -469,3 +469,16 @@ SELECT c.country, CAST(count(DISTINCT c.customer_id) AS BIGINT) AS customer_coun
        CAST(sum(CAST(s.sales_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_sales
 FROM fact_sales s JOIN dim_customers c ON s.customer_id = c.customer_id
 GROUP BY c.country ORDER BY total_sales DESC NULLS LAST, country NULLS LAST"""
+
+# Latest row per customer id: newest create date (missing dates oldest), then the
+# greatest values of the remaining columns in order; rows without an id kept.
+LATEST_CUSTOMER_ROWS_SQL = _with() + """
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY cst_id
+    ORDER BY cst_create_date DESC NULLS LAST, cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST,
+             cst_lastname DESC NULLS LAST, cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) AS rn
+  FROM st_cust WHERE cst_id IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT * FROM st_cust WHERE cst_id IS NULL"""

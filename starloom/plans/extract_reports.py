@@ -265,6 +265,11 @@ def unmatched_key_report(spark, source):
     )
 
 
+def latest_customer_rows(spark, source):
+    """Staged customers with re-extracted ids reduced to their latest row."""
+    return quality.latest_customer_rows(ExtractStar(spark, source).staged("crm_cust_info"))
+
+
 def sales_fanout_report(spark, source):
     """Product keys whose sales the product report credits to several versions."""
     star = ExtractStar(spark, source)

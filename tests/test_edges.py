@@ -161,3 +161,20 @@ def test_sales_by_date_null_group_last_and_trend(spark):
 def test_money_sum_is_exact(spark):
     df = spark.createDataFrame([(0.1,), (0.2,), (0.3,)] * 1000, "x double")
     assert df.agg(sales.money_sum(F.col("x"))).first()[0] == 600.0
+
+
+def test_latest_customer_rows_ties_and_missing(spark):
+    from starloom.operators.quality import latest_customer_rows
+
+    rows = [
+        (1, "K1", "Old", "A", "M", "M", dt.date(2020, 1, 1)),
+        (1, "K1", "New", "A", "M", "M", dt.date(2021, 1, 1)),
+        (2, "K2", "Dated", "B", "S", "F", dt.date(2019, 1, 1)),
+        (2, "K2", "Undated", "B", "S", "F", None),
+        (3, "K3", "Ann", "C", "M", "F", dt.date(2022, 5, 5)),
+        (3, "K3", "Bob", "C", "M", "F", dt.date(2022, 5, 5)),
+        (None, "K1", "NoId", "D", "S", "M", None),
+        (None, "K1", "NoId", "D", "S", "M", None),
+    ]
+    got = latest_customer_rows(spark.createDataFrame(rows, CUST)).collect()
+    assert sorted((r.cst_id or 0, r.cst_firstname) for r in got) == [(0, "NoId"), (0, "NoId"), (1, "New"), (2, "Dated"), (3, "Bob")]
