@@ -178,3 +178,19 @@ def test_latest_customer_rows_ties_and_missing(spark):
     ]
     got = latest_customer_rows(spark.createDataFrame(rows, CUST)).collect()
     assert sorted((r.cst_id or 0, r.cst_firstname) for r in got) == [(0, "NoId"), (0, "NoId"), (1, "New"), (2, "Dated"), (3, "Bob")]
+
+
+def test_dimensions_keep_crm_rows_when_erp_keys_unique(spark):
+    from starloom.plans.extract_reports import ExtractStar
+    from conftest import data_dir
+
+    star = ExtractStar(spark, data_dir("sf0.01"))
+    customers = star.staged("crm_cust_info")
+    # Keep one ERP row per reconciled key, so no customer can fan out.
+    demo = star.staged("erp_cust_az12").dropDuplicates(["CID"])
+    loc = star.staged("erp_loc_a101").dropDuplicates(["CID"])
+    demo = demo.withColumn("_k", keys.strip_token(F.col("CID"))).dropDuplicates(["_k"]).drop("_k")
+    assert dimensions.dim_customers(customers, demo, loc).count() == customers.count()
+    products = star.staged("crm_prd_info")
+    assert dimensions.dim_products(products, star.staged("erp_px_cat_g1v2"), 2).count() == products.count()
+    assert dimensions.fact_sales(star.staged("crm_sales_details")).count() == star.raw("crm_sales_details").count()

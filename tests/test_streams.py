@@ -114,3 +114,18 @@ def test_stream_distinct_orders_by_month(spark, parts, tmp_path):
     distinct = aggregate_case(spark, parts, f"{base}/distinct", S.monthly_distinct_state)
     got = S.read_monthly_distinct(spark, lines, distinct)
     assert got.collect() == R.distinct_orders_by_month(spark, data_dir(FOLDER)).collect()
+
+
+def test_stream_staging_from_csv_landing(spark, tmp_path):
+    base = str(tmp_path)
+    rows_in = spark.read.parquet(f"{data_dir(FOLDER)}/crm_sales_details.parquet").limit(2000)
+    # Two CSV deliveries of the same extract layout.
+    landing = f"{base}/landing/crm_sales_details.csv"
+    rows_in.repartition(2).write.option("header", True).csv(landing)
+    stream = S.staged_sales_stream(spark, landing, "csv", max_files_per_trigger=1)
+    S.start_staging(stream, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    from starloom.operators.staging import stage_crm_sales
+    from starloom.sources.extracts import read_extract, ExtractSource
+
+    batch = stage_crm_sales(read_extract(spark, ExtractSource(base + "/landing", "csv"), "crm_sales_details"))
+    assert rows(spark.read.parquet(f"{base}/table")) == rows(batch)
