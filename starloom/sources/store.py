@@ -33,7 +33,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_namespace'")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
