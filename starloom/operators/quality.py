@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import DEMOGRAPHICS_KEY_TOKEN, category_key, remove_hyphens, strip_token
 from starloom.functions.money import cents, from_cents
 from starloom.operators.frames import fold_one_row, union_all
-from starloom.operators.sales import sales_by_customer, sales_by_date
 from starloom.operators.staging import SALES_DATE_COLUMNS
 from starloom.functions.dates import lenient_compact_date
 
@@ -183,28 +182,40 @@ def sales_fanout_report(fact: DataFrame, products: DataFrame) -> DataFrame:
 def warehouse_reconciliation(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """One row checking that the monthly and customer reports add up to the fact total.
 
-    All sums are whole cents, so the equality checks are exact.
+    All figures come from one scan of the fact, aggregated per (customer,
+    month): the monthly report's total is the sum of its month totals, the
+    customer report's total counts each customer's amount once per
+    dimension row of that customer (as the report's join does), and the
+    orphans are customers with no dimension row.  All sums are whole cents,
+    so the equality checks are exact.
     """
-    by_date = sales_by_date(fact)
-    by_customer = sales_by_customer(fact, customers)
-    orphans = unmatched_totals(
-        fact, F.col("customer_id"), customers.select("customer_id"), F.col("sales_amount")
+    per_customer_month = fact.groupBy(
+        "customer_id", F.year("order_date").alias("_year"), F.month("order_date").alias("_month")
+    ).agg(F.count(F.lit(1)).alias("_rows"), F.sum(cents(F.col("sales_amount"))).alias("_cents"))
+    months = per_customer_month.groupBy("_year", "_month").agg(F.sum("_cents").alias("_cents"))
+    per_customer = per_customer_month.groupBy("customer_id").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_cents").alias("_cents")
     )
+    dim_rows = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_dim_rows")
+    )
+    matched = per_customer.join(dim_rows, "customer_id", "left")
+    known = F.col("_dim_rows").isNotNull()
     row = fold_one_row(
         [
-            fact.agg(
-                F.count(F.lit(1)).alias("fact_rows"),
-                F.coalesce(F.sum(cents(F.col("sales_amount"))), zero_money()).alias("_fact_total"),
-            ),
-            by_date.agg(F.coalesce(F.sum(cents(F.col("total_sales"))), zero_money()).alias("_by_date")),
-            by_customer.agg(
-                F.coalesce(F.sum(cents(F.col("total_sales"))), zero_money()).alias("_by_customer")
+            matched.agg(
+                F.sum("_rows").alias("fact_rows"),
+                F.coalesce(F.sum("_cents"), zero_money()).alias("_fact_total"),
+                F.coalesce(F.sum(F.when(known, F.col("_cents") * F.col("_dim_rows"))), zero_money()).alias(
+                    "_by_customer"
+                ),
+                F.coalesce(F.sum(F.when(~known, F.col("_cents"))), zero_money()).alias("_orphans"),
             ),
-            orphans.select(F.col("unmatched_amount").alias("_orphans")),
+            months.agg(F.coalesce(F.sum("_cents"), zero_money()).alias("_by_date")),
         ]
     )
     return row.select(
-        F.col("fact_rows").cast("long"),
+        F.coalesce(F.col("fact_rows"), F.lit(0)).cast("long").alias("fact_rows"),
         from_cents(F.col("_fact_total")).alias("fact_sales_total"),
         from_cents(F.col("_by_date")).alias("by_date_total"),
         from_cents(F.col("_by_customer")).alias("by_customer_total"),

@@ -194,3 +194,19 @@ def test_dimensions_keep_crm_rows_when_erp_keys_unique(spark):
     products = star.staged("crm_prd_info")
     assert dimensions.dim_products(products, star.staged("erp_px_cat_g1v2"), 2).count() == products.count()
     assert dimensions.fact_sales(star.staged("crm_sales_details")).count() == star.raw("crm_sales_details").count()
+
+
+def test_reconciliation_on_empty_and_orphan_facts(spark):
+    from starloom.operators.quality import warehouse_reconciliation
+
+    customers = spark.createDataFrame([(1, "A"), (1, "A")], "customer_id bigint, country string")
+    empty = warehouse_reconciliation(spark.createDataFrame([], FACT), customers).first()
+    assert (empty.fact_rows, empty.fact_sales_total, empty.by_date_matches, empty.by_customer_matches) == (0, 0.0, True, True)
+    fact = spark.createDataFrame(
+        [("SO1", "P", 1, dt.date(2020, 1, 1), None, None, 10.0, 1, 10.0), ("SO2", "P", None, None, None, None, 2.5, 1, 2.5)],
+        FACT,
+    )
+    row = warehouse_reconciliation(fact, customers).first()
+    # Customer 1 has two dimension rows, so the customer report counts its 10.0 twice.
+    assert (row.fact_sales_total, row.by_date_total, row.by_customer_total, row.orphan_customer_total) == (12.5, 12.5, 20.0, 2.5)
+    assert (row.by_date_matches, row.by_customer_matches) == (True, False)
