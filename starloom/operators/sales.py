@@ -249,12 +249,15 @@ def customer_distribution(customers: DataFrame, column: str, with_share: bool =
 
 
 def gender_distribution(customers: DataFrame) -> DataFrame:
+    """Dimension rows per gender value (as staged from CRM), with shares."""
     return customer_distribution(customers, "gender")
 
 
 def marital_distribution(customers: DataFrame) -> DataFrame:
+    """Dimension rows per marital status (exact text), with shares."""
     return customer_distribution(customers, "marital_status")
 
 
 def country_distribution(customers: DataFrame) -> DataFrame:
+    """Dimension rows per country as spelled in the location data; no share."""
     return customer_distribution(customers, "country", with_share=False)

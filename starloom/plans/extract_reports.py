@@ -68,14 +68,17 @@ def staged(spark: SparkSession, source: ExtractSource | str, name: str) -> DataF
 
 
 def star_customers(spark: SparkSession, source: ExtractSource | str, null_safe: bool = False) -> DataFrame:
+    """The customer dimension built from the extracts."""
     return ExtractStar(spark, source).customers(null_safe)
 
 
 def star_products(spark: SparkSession, source: ExtractSource | str, category_tokens: int = 1) -> DataFrame:
+    """The product dimension built from the extracts."""
     return ExtractStar(spark, source).products(category_tokens)
 
 
 def star_fact(spark: SparkSession, source: ExtractSource | str) -> DataFrame:
+    """The sales fact built from the extracts."""
     return ExtractStar(spark, source).fact()
 
 
@@ -153,6 +156,7 @@ def fact_sales(spark, source):
 
 
 def sales_by_customer(spark, source):
+    """Lines and exact sales per customer id, full name and country; sorted by sales, NULL totals first."""
     star = ExtractStar(spark, source)
     return sales.sales_by_customer(star.fact(), star.customers())
 
@@ -170,68 +174,84 @@ def sales_by_country(spark, source):
 
 
 def sales_by_product(spark, source, category_tokens: int = 1):
+    """Lines, units and exact sales per product version, each line counted once per version of its key."""
     star = ExtractStar(spark, source)
     return sales.sales_by_product(star.fact(), star.products(category_tokens))
 
 
 def sales_by_product_two_token(spark, source):
+    """Sales per product version with categories from the two-code category key."""
     return sales_by_product(spark, source, category_tokens=2)
 
 
 def sales_by_date(spark, source):
+    """Lines and exact sales per calendar month of the order date; undated lines form the last group."""
     return sales.sales_by_date(star_fact(spark, source))
 
 
 def kpi_summary(spark, source):
+    """One row of headline figures: total sales, lines, customer rows, product versions, average line value."""
     star = ExtractStar(spark, source)
     return sales.kpi_summary(star.fact(), star.customers(), star.products())
 
 
 def kpi_labels(spark, source):
+    """The headline figures as display text: "$12,345.60" and "60,000"."""
     return sales.kpi_labels(kpi_summary(spark, source))
 
 
 def top_customers(spark, source):
+    """The ten customers with the highest sales; NULL totals last, ties to the lower id."""
     return sales.top_customers(sales_by_customer(spark, source))
 
 
 def top_products(spark, source):
+    """The ten product versions with the highest sales; NULL totals last, ties to the lower id."""
     return sales.top_products(sales_by_product(spark, source))
 
 
 def top_products_two_token(spark, source):
+    """The ten top product versions with categories from the two-code key."""
     return sales.top_products(sales_by_product_two_token(spark, source))
 
 
 def monthly_trend(spark, source):
+    """Dated months of sales by date, each with its first day, in time order."""
     return sales.monthly_trend(sales_by_date(spark, source))
 
 
 def sales_by_category(spark, source):
+    """Sales and share per category under the first-code category key (empty when no ID matches)."""
     return sales.sales_by_category(sales_by_product(spark, source))
 
 
 def sales_by_category_two_token(spark, source):
+    """Sales and share per category under the two-code category key."""
     return sales.sales_by_category(sales_by_product_two_token(spark, source))
 
 
 def products_by_category(spark, source):
+    """Product versions per category and subcategory under the first-code key."""
     return sales.products_by_category(star_products(spark, source, 1))
 
 
 def products_by_category_two_token(spark, source):
+    """Product versions per category and subcategory under the two-code key."""
     return sales.products_by_category(star_products(spark, source, 2))
 
 
 def gender_distribution(spark, source):
+    """Customer dimension rows per gender value, with shares."""
     return sales.gender_distribution(star_customers(spark, source))
 
 
 def marital_distribution(spark, source):
+    """Customer dimension rows per marital status, with shares."""
     return sales.marital_distribution(star_customers(spark, source))
 
 
 def country_distribution(spark, source):
+    """Customer dimension rows per country as spelled in the location data."""
     return sales.country_distribution(star_customers(spark, source))
 
 
@@ -305,16 +325,20 @@ def sales_by_product_valid_version(spark, source):
 
 
 def distinct_order_count(spark, source):
+    """One row: fact lines, distinct order numbers and lines without an order number."""
     return orders.distinct_order_count(star_fact(spark, source))
 
 
 def distinct_orders_by_month(spark, source):
+    """Per order month: lines, distinct orders and distinct customers, exact."""
     return orders.distinct_orders_by_month(star_fact(spark, source))
 
 
 def approx_distinct_orders_by_month(spark, source):
+    """Per order month: exact lines and a sketch estimate of distinct orders (1% standard error)."""
     return orders.approx_distinct_orders_by_month(star_fact(spark, source))
 
 
 def approx_distinct_customers_by_month(spark, source):
+    """Per order month: exact lines and a sketch estimate of distinct buying customers."""
     return orders.approx_distinct_customers_by_month(star_fact(spark, source))

@@ -36,12 +36,15 @@ class TableStore:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_namespace'")
 
     def qualified(self, name: str) -> str:
+        """The catalog name of table ``name``, quoted."""
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
+        """Whether table or view ``name`` exists in the namespace."""
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def table(self, name: str) -> DataFrame:
+        """Table or view ``name`` as a lazy DataFrame."""
         return self.spark.table(self.qualified(name))
 
     def _new_folder(self, name: str) -> str:
@@ -85,6 +88,7 @@ class TableStore:
         return {name: rows for name, (_, rows) in written.items()}
 
     def replace(self, name: str, df: DataFrame) -> int:
+        """Replace one table whole; return its row count."""
         return self.replace_all({name: df})[name]
 
     def declare(self, name: str, schema: T.StructType) -> None:
@@ -101,6 +105,7 @@ class TableStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select_sql}")
 
     def drop_view(self, name: str) -> None:
+        """Drop view ``name`` if it exists."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
 

@@ -41,6 +41,7 @@ SALES_EXTRACT = "crm_sales_details"
 
 
 def raw_sales_schema() -> T.StructType:
+    """Declared columns of the raw sales extract, as a stream source needs them up front."""
     return T.StructType([T.StructField(c, t, True) for c, t in EXTRACT_COLUMNS[SALES_EXTRACT]])
 
 
@@ -115,6 +116,7 @@ def _months(fact: DataFrame) -> list:
 
 
 def monthly_sales_state(staged: DataFrame) -> DataFrame:
+    """Running lines and cents per order month (undated lines as one group)."""
     fact = fact_sales(staged)
     return fact.groupBy(*_months(fact)).agg(
         F.count("order_number").alias("order_count"), F.sum(cents(F.col("sales_amount"))).alias("amount")
@@ -141,6 +143,7 @@ def read_monthly_sales(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def customer_sales_state(staged: DataFrame) -> DataFrame:
+    """Running lines and cents per known customer id."""
     fact = fact_sales(staged)
     return (
         fact.where(F.col("customer_id").isNotNull())
@@ -175,6 +178,7 @@ def read_customer_sales(spark: SparkSession, sink: str, customers: DataFrame) ->
 
 
 def product_sales_state(staged: DataFrame) -> DataFrame:
+    """Running lines, units and cents per product key."""
     fact = fact_sales(staged)
     return (
         fact.where(F.col("product_key").isNotNull())
@@ -215,6 +219,7 @@ def read_product_sales(spark: SparkSession, sink: str, products: DataFrame) -> D
 
 
 def kpi_totals_state(staged: DataFrame) -> DataFrame:
+    """Running cents and line count over all lines, under one constant key."""
     fact = fact_sales(staged)
     return fact.agg(
         F.sum(cents(F.col("sales_amount"))).alias("amount"), F.count(F.lit(1)).alias("lines")
@@ -248,6 +253,7 @@ def read_kpi_totals(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def monthly_lines_state(staged: DataFrame) -> DataFrame:
+    """Running line count per order month."""
     fact = fact_sales(staged)
     return fact.groupBy(*_months(fact)).agg(F.count(F.lit(1)).alias("order_lines"))
 
