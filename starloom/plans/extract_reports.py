@@ -21,11 +21,15 @@ class ExtractStar:
 
     A report that needs a table several times (the quality reports use most
     of them) shares one DataFrame per table instead of re-reading the files.
+    ``hot_key_rows`` turns on spreading of very frequent ERP customer keys in
+    the customer dimension (see ``operators.skew``); it costs a counting job
+    per ERP extract, so it is off unless a delivery is large.
     """
 
-    def __init__(self, spark: SparkSession, source: ExtractSource | str):
+    def __init__(self, spark: SparkSession, source: ExtractSource | str, hot_key_rows: int | None = None):
         self.spark = spark
         self.source = source
+        self.hot_key_rows = hot_key_rows
         self._cache: dict = {}
 
     def _once(self, key, build):
@@ -47,6 +51,7 @@ class ExtractStar:
                 self.staged("erp_cust_az12"),
                 self.staged("erp_loc_a101"),
                 null_safe=null_safe,
+                hot_key_rows=self.hot_key_rows,
             ),
         )
 
