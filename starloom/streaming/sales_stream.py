@@ -11,7 +11,8 @@ restarts where it stopped, neither losing nor repeating a line.
   used: a backdated line, however late, updates its own month.  Each
   micro-batch writes the rows it changed to a changelog folder of its own
   (``epoch=<batch>/attempt=<id>``); a replayed batch writes identical rows,
-  so reading the latest row per key is exact.
+  so reading the latest row per key is exact.  ``compact_changelog`` folds
+  the log up to a committed batch so readers can skip older folders.
 - Customer and product reports join the dimension when they are read: the
   stream aggregates per key (partial aggregation collapses a hot key inside
   each task), and the small per-key result meets the dimension as it
@@ -95,16 +96,58 @@ def start_changelog(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def latest(spark: SparkSession, sink: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The current row of every key in a changelog: the one from the latest batch."""
+def latest(
+    spark: SparkSession,
+    sink: str,
+    keys: list[str],
+    schema: T.StructType,
+    from_epoch: int | None = None,
+    until_epoch: int | None = None,
+) -> DataFrame:
+    """The current row of every key in a changelog: the one from the latest batch.
+
+    ``from_epoch`` (a batch a compaction covered, see ``compact_changelog``)
+    skips the folders of earlier batches; ``until_epoch`` reads the state as
+    of that batch.
+    """
     log = spark.read.schema(
         T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
     ).parquet(sink)
+    if from_epoch is not None:
+        log = log.where(F.col("epoch") >= from_epoch)
+    if until_epoch is not None:
+        log = log.where(F.col("epoch") <= until_epoch)
     values = [c for c in schema.fieldNames() if c not in keys]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_row"))
     return newest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
 
 
+def compact_changelog(
+    spark: SparkSession,
+    sink: str,
+    keys: list[str],
+    schema: T.StructType,
+    upto_epoch: int,
+    previous_epoch: int | None = None,
+) -> int:
+    """Fold a changelog up to committed batch ``upto_epoch`` into one more batch folder.
+
+    The latest row of every key as of ``upto_epoch`` is written under that
+    batch, so a reader passing ``from_epoch=upto_epoch`` to ``latest`` reads
+    only this folder and later batches.  ``upto_epoch`` must be a batch the
+    stream has committed (``StreamingQuery.lastProgress["batchId"]``);
+    ``previous_epoch`` is the batch of the previous compaction, which bounds
+    this one's read.  Nothing is removed: earlier folders stay for the
+    storage's own retention rules, and a compaction cut short leaves rows equal
+    to what a full read picks, so it never changes a result.
+    """
+    current = latest(spark, sink, keys, schema, from_epoch=previous_epoch, until_epoch=upto_epoch)
+    current.select(*schema.fieldNames()).write.mode("errorifexists").parquet(
+        f"{sink}/epoch={upto_epoch}/attempt=compacted-{uuid.uuid4().hex}"
+    )
+    return upto_epoch
+
+
 # Aggregates over the stream of staged lines, and how to read each one.
 
 
@@ -133,10 +176,10 @@ MONTHLY_SALES_SCHEMA = T.StructType(
 )
 
 
-def read_monthly_sales(spark: SparkSession, sink: str) -> DataFrame:
+def read_monthly_sales(spark: SparkSession, sink: str, from_epoch: int | None = None) -> DataFrame:
     """Sales by month as the stream has seen it so far, in the form of the batch report."""
     return (
-        latest(spark, sink, ["year", "month"], MONTHLY_SALES_SCHEMA)
+        latest(spark, sink, ["year", "month"], MONTHLY_SALES_SCHEMA, from_epoch)
         .select("year", "month", "order_count", from_cents(F.col("amount")).alias("total_sales"))
         .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
     )
@@ -161,9 +204,11 @@ CUSTOMER_SALES_SCHEMA = T.StructType(
 )
 
 
-def read_customer_sales(spark: SparkSession, sink: str, customers: DataFrame) -> DataFrame:
+def read_customer_sales(
+    spark: SparkSession, sink: str, customers: DataFrame, from_epoch: int | None = None
+) -> DataFrame:
     """Sales per customer so far, joined to the customer dimension as it stands now."""
-    state = latest(spark, sink, ["customer_id"], CUSTOMER_SALES_SCHEMA)
+    state = latest(spark, sink, ["customer_id"], CUSTOMER_SALES_SCHEMA, from_epoch)
     joined = state.join(customers.select("customer_id", "first_name", "last_name", "country"), "customer_id")
     return (
         joined.groupBy(
@@ -201,9 +246,11 @@ PRODUCT_SALES_SCHEMA = T.StructType(
 )
 
 
-def read_product_sales(spark: SparkSession, sink: str, products: DataFrame) -> DataFrame:
+def read_product_sales(
+    spark: SparkSession, sink: str, products: DataFrame, from_epoch: int | None = None
+) -> DataFrame:
     """Sales per product version so far, each line counted once per version of its key."""
-    state = latest(spark, sink, ["product_key"], PRODUCT_SALES_SCHEMA)
+    state = latest(spark, sink, ["product_key"], PRODUCT_SALES_SCHEMA, from_epoch)
     joined = state.join(
         products.select("product_key", "product_id", "product_name", "category", "subcategory"), "product_key"
     )

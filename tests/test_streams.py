@@ -129,3 +129,27 @@ def test_stream_staging_from_csv_landing(spark, tmp_path):
 
     batch = stage_crm_sales(read_extract(spark, ExtractSource(base + "/landing", "csv"), "crm_sales_details"))
     assert rows(spark.read.parquet(f"{base}/table")) == rows(batch)
+
+
+def test_compacted_changelog_reads_the_same(spark, parts, tmp_path):
+    base = str(tmp_path)
+    landing, log, checkpoint = f"{base}/landing", f"{base}/log", f"{base}/checkpoint"
+    keys, schema = ["customer_id"], S.CUSTOMER_SALES_SCHEMA
+
+    def deliver(files):
+        land(files, landing)
+        q = S.start_changelog(
+            S.customer_sales_state(S.staged_sales_stream(spark, landing, max_files_per_trigger=1)), log, checkpoint
+        )
+        q.awaitTermination()
+        return q.lastProgress["batchId"]
+
+    first = deliver(parts[:3])
+    upto = S.compact_changelog(spark, log, keys, schema, first)
+    assert rows(S.latest(spark, log, keys, schema, from_epoch=upto)) == rows(S.latest(spark, log, keys, schema))
+    last = deliver(parts[3:])
+    again = S.compact_changelog(spark, log, keys, schema, last, previous_epoch=upto)
+    src = data_dir(FOLDER)
+    expected = rows(R.sales_by_customer(spark, src))
+    for start in (None, upto, again):
+        assert rows(S.read_customer_sales(spark, log, R.star_customers(spark, src), from_epoch=start)) == expected
