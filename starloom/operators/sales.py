@@ -93,6 +93,33 @@ def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def account_concentration(fact: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` customer ids with the most sales lines, with their share of all lines and sales.
+
+    Read from the fact alone (no dimension join, so no fan-out): it shows how
+    much of the business, and of every per-customer shuffle, a few accounts
+    carry.  Shares are of all lines and of all amounts, unknown customers
+    included; lines without a customer id are not ranked.  Ties go to the
+    lower id.
+    """
+    per_customer = fact.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.sum(cents(F.col("sales_amount"))).alias("_cents")
+    )
+    totals = per_customer.agg(F.sum("order_lines").alias("_all_lines"), F.sum("_cents").alias("_all_cents"))
+    ranked = (
+        per_customer.where(F.col("customer_id").isNotNull())
+        .orderBy(F.desc("order_lines"), F.asc("customer_id"))
+        .limit(n)
+    )
+    return attach_total(ranked, totals).select(
+        "customer_id",
+        "order_lines",
+        from_cents(F.col("_cents")).alias("total_sales"),
+        (F.col("order_lines") / F.col("_all_lines")).alias("line_share"),
+        F.try_divide(from_cents(F.col("_cents")), from_cents(F.col("_all_cents"))).alias("sales_share"),
+    ).orderBy(F.desc("order_lines"), F.asc("customer_id"))
+
+
 def sales_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and exact sales per product version.
 

@@ -482,3 +482,14 @@ SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gnd
 WHERE rn = 1
 UNION ALL
 SELECT * FROM st_cust WHERE cst_id IS NULL"""
+
+ACCOUNT_CONCENTRATION_SQL = _star() + """,
+per_customer AS (
+  SELECT customer_id, count(*) AS order_lines, sum(CAST(sales_amount AS DECIMAL(18,2))) AS amount
+  FROM fact_sales GROUP BY customer_id),
+totals AS (SELECT sum(order_lines) AS all_lines, sum(amount) AS all_amount FROM per_customer)
+SELECT customer_id, CAST(order_lines AS BIGINT) AS order_lines, CAST(amount AS DOUBLE) AS total_sales,
+       CAST(order_lines AS DOUBLE) / CAST(all_lines AS DOUBLE) AS line_share,
+       CASE WHEN CAST(all_amount AS DOUBLE) = 0 THEN NULL ELSE CAST(amount AS DOUBLE) / CAST(all_amount AS DOUBLE) END AS sales_share
+FROM per_customer, totals WHERE customer_id IS NOT NULL
+ORDER BY order_lines DESC, customer_id LIMIT 10"""

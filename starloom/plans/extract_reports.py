@@ -178,6 +178,11 @@ def sales_by_country(spark, source):
     return sales.sales_by_country(star.fact(), star.customers())
 
 
+def account_concentration(spark, source):
+    """The ten customer ids with the most sales lines and their shares of all lines and sales."""
+    return sales.account_concentration(ExtractStar(spark, source).fact())
+
+
 def sales_by_product(spark, source, category_tokens: int = 1):
     """Lines, units and exact sales per product version, each line counted once per version of its key."""
     star = ExtractStar(spark, source)
