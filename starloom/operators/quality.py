@@ -192,7 +192,11 @@ def warehouse_reconciliation(fact: DataFrame, customers: DataFrame) -> DataFrame
     per_customer_month = fact.groupBy(
         "customer_id", F.year("order_date").alias("_year"), F.month("order_date").alias("_month")
     ).agg(F.count(F.lit(1)).alias("_rows"), F.sum(cents(F.col("sales_amount"))).alias("_cents"))
-    months = per_customer_month.groupBy("_year", "_month").agg(F.sum("_cents").alias("_cents"))
+    # Lines are summed per month too, so both branches read the same
+    # per-(customer, month) aggregate and its shuffle is computed once.
+    months = per_customer_month.groupBy("_year", "_month").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_cents").alias("_cents")
+    )
     per_customer = per_customer_month.groupBy("customer_id").agg(
         F.sum("_rows").alias("_rows"), F.sum("_cents").alias("_cents")
     )
@@ -211,11 +215,14 @@ def warehouse_reconciliation(fact: DataFrame, customers: DataFrame) -> DataFrame
                 ),
                 F.coalesce(F.sum(F.when(~known, F.col("_cents"))), zero_money()).alias("_orphans"),
             ),
-            months.agg(F.coalesce(F.sum("_cents"), zero_money()).alias("_by_date")),
+            months.agg(
+                F.coalesce(F.sum("_cents"), zero_money()).alias("_by_date"),
+                F.sum("_rows").alias("_month_rows"),
+            ),
         ]
     )
     return row.select(
-        F.coalesce(F.col("fact_rows"), F.lit(0)).cast("long").alias("fact_rows"),
+        F.coalesce(F.col("fact_rows"), F.col("_month_rows"), F.lit(0)).cast("long").alias("fact_rows"),
         from_cents(F.col("_fact_total")).alias("fact_sales_total"),
         from_cents(F.col("_by_date")).alias("by_date_total"),
         from_cents(F.col("_by_customer")).alias("by_customer_total"),
