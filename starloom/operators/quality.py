@@ -111,11 +111,15 @@ def unmatched_key_report(
     products: DataFrame,
     categories: DataFrame,
     fact: DataFrame,
-    dim_customers: DataFrame,
-    dim_products: DataFrame,
     demographics_token: str = DEMOGRAPHICS_KEY_TOKEN,
 ) -> DataFrame:
-    """Left rows without a partner, per warehouse join, with the sales amount they carry."""
+    """Left rows without a partner, per warehouse join, with the sales amount they carry.
+
+    The dimensions are built by left joins, which keep every staged row and
+    its key, so the customer ids and product keys a sales line can match are
+    exactly the staged ones; the sales joins are checked against those
+    without building the dimensions.
+    """
     parts = {
         "customers_to_demographics": unmatched_totals(
             customers, F.col("cst_key"), demographics.select(strip_token(F.col("CID"), demographics_token))
@@ -130,10 +134,10 @@ def unmatched_key_report(
             products, category_key(F.col("prd_key"), 2), categories.select("ID")
         ),
         "sales_to_customers": unmatched_totals(
-            fact, F.col("customer_id"), dim_customers.select("customer_id"), F.col("sales_amount")
+            fact, F.col("customer_id"), customers.select("cst_id"), F.col("sales_amount")
         ),
         "sales_to_products": unmatched_totals(
-            fact, F.col("product_key"), dim_products.select("product_key"), F.col("sales_amount")
+            fact, F.col("product_key"), products.select("prd_key"), F.col("sales_amount")
         ),
     }
     return union_all(

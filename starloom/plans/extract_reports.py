@@ -290,8 +290,6 @@ def unmatched_key_report(spark, source):
         star.staged("crm_prd_info"),
         star.staged("erp_px_cat_g1v2"),
         star.fact(),
-        star.customers(),
-        star.products(),
     )
 
 
