@@ -50,6 +50,48 @@ def dim_customers(
     return joined.select([F.col(src).alias(dst) for dst, src in CUSTOMER_COLUMNS])
 
 
+def customer_weights(
+    customers: DataFrame,
+    demographics: DataFrame,
+    locations: DataFrame,
+    demographics_token: str = DEMOGRAPHICS_KEY_TOKEN,
+) -> DataFrame:
+    """The customer dimension as counts: one row per staged customer row and country, with a ``weight``.
+
+    ``weight`` is how many rows of ``dim_customers`` that pair stands for
+    (demographics matches times location matches of that country, each at
+    least one).  The ERP sides are reduced to one row per key before the
+    join, so a key repeated any number of times costs one row, and reports
+    that only count or sum over dimension rows never materialise the
+    fan-out.  Birth dates are not carried.
+    """
+    demo = demographics.groupBy(strip_token(F.col("CID"), demographics_token).alias("_demo_key")).agg(
+        F.count(F.lit(1)).alias("_k")
+    )
+    loc = locations.groupBy(remove_hyphens(F.col("CID")).alias("_loc_key"), F.col("CNTRY")).agg(
+        F.count(F.lit(1)).alias("_m")
+    )
+    joined = customers.join(demo, customers["cst_key"] == demo["_demo_key"], "left").join(
+        loc, customers["cst_key"] == loc["_loc_key"], "left"
+    )
+    return joined.select(
+        F.col("cst_id").alias("customer_id"),
+        F.col("cst_key").alias("customer_key"),
+        F.col("cst_firstname").alias("first_name"),
+        F.col("cst_lastname").alias("last_name"),
+        F.col("cst_gndr").alias("gender"),
+        F.col("cst_marital_status").alias("marital_status"),
+        F.col("CNTRY").alias("country"),
+        F.col("cst_create_date").alias("create_date"),
+        (F.coalesce(F.col("_k"), F.lit(1)) * F.coalesce(F.col("_m"), F.lit(1))).cast("long").alias("weight"),
+    )
+
+
+def row_weight(customers: DataFrame):
+    """How many dimension rows a row stands for: its ``weight``, or 1 in the materialised dimension."""
+    return F.col("weight") if "weight" in customers.columns else F.lit(1).cast("long")
+
+
 def dim_products(products: DataFrame, categories: DataFrame, category_tokens: int = 1) -> DataFrame:
     """Staged product versions left-joined to ERP categories on the category key.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import DEMOGRAPHICS_KEY_TOKEN, category_key, remove_hyphens, strip_token
 from starloom.functions.money import cents, from_cents
+from starloom.operators.dimensions import row_weight
 from starloom.operators.frames import fold_one_row, union_all
 from starloom.operators.staging import SALES_DATE_COLUMNS
 from starloom.functions.dates import lenient_compact_date
@@ -205,7 +206,7 @@ def warehouse_reconciliation(fact: DataFrame, customers: DataFrame) -> DataFrame
         F.sum("_rows").alias("_rows"), F.sum("_cents").alias("_cents")
     )
     dim_rows = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_dim_rows")
+        F.sum(row_weight(customers)).alias("_dim_rows")
     )
     matched = per_customer.join(dim_rows, "customer_id", "left")
     known = F.col("_dim_rows").isNotNull()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.labels import count_label, full_name, money_label
 from starloom.functions.money import cents, from_cents, money_sum
+from starloom.operators.dimensions import row_weight
 from starloom.operators.frames import fold_one_row
 
 TOP_N = 10
@@ -36,7 +37,9 @@ def sales_by_customer(fact: DataFrame, customers: DataFrame, names_separately: b
     Inner join on ``customer_id``: unknown and NULL customers drop out, and a
     customer with several dimension rows gets each line once per row.
     ``names_separately`` groups by first and last name instead of the joined
-    name, as a direct query over the tables does.
+    name, as a direct query over the tables does.  ``customers`` is the
+    dimension or its weighted form (``customer_weights``), which gives the
+    same rows without materialising repeated ERP matches.
     """
     per_customer = (
         fact.where(F.col("customer_id").isNotNull())
@@ -47,7 +50,8 @@ def sales_by_customer(fact: DataFrame, customers: DataFrame, names_separately: b
         )
     )
     joined = per_customer.join(
-        customers.select("customer_id", "first_name", "last_name", "country"), "customer_id"
+        customers.select("customer_id", "first_name", "last_name", "country", row_weight(customers).alias("_w")),
+        "customer_id",
     ).withColumn("customer_name", full_name(F.col("first_name"), F.col("last_name")))
     keys = ["customer_id", "first_name", "last_name", "country"] if names_separately else [
         "customer_id",
@@ -55,8 +59,8 @@ def sales_by_customer(fact: DataFrame, customers: DataFrame, names_separately: b
         "country",
     ]
     agg = joined.groupBy(*keys).agg(
-        F.sum("_lines").cast("long").alias("order_count"),
-        from_cents(F.sum("_amount")).alias("total_sales"),
+        F.sum(F.col("_lines") * F.col("_w")).cast("long").alias("order_count"),
+        from_cents(F.sum(F.col("_amount") * F.col("_w"))).alias("total_sales"),
     )
     if names_separately:
         agg = agg.withColumn("customer_name", full_name(F.col("first_name"), F.col("last_name")))
@@ -81,13 +85,15 @@ def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
             F.sum(cents(F.col("sales_amount"))).alias("_amount"),
         )
     )
-    joined = per_customer.join(customers.select("customer_id", "country"), "customer_id")
+    joined = per_customer.join(
+        customers.select("customer_id", "country", row_weight(customers).alias("_w")), "customer_id"
+    )
     return (
         joined.groupBy("country")
         .agg(
             F.count_distinct("customer_id").alias("customer_count"),
-            F.sum("_lines").cast("long").alias("order_count"),
-            from_cents(F.sum("_amount")).alias("total_sales"),
+            F.sum(F.col("_lines") * F.col("_w")).cast("long").alias("order_count"),
+            from_cents(F.sum(F.col("_amount") * F.col("_w"))).alias("total_sales"),
         )
         .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last("country"))
     )
@@ -178,7 +184,7 @@ def kpi_summary(fact: DataFrame, customers: DataFrame, products: DataFrame) -> D
                 F.sum(cents(F.col("sales_amount"))).alias("total_cents"),
                 F.count(F.lit(1)).alias("total_orders"),
             ),
-            customers.agg(F.count(F.lit(1)).alias("total_customers")),
+            customers.agg(F.coalesce(F.sum(row_weight(customers)), F.lit(0)).cast("long").alias("total_customers")),
             products.agg(F.count(F.lit(1)).alias("total_products")),
         ]
     )
@@ -261,11 +267,14 @@ def products_by_category(products: DataFrame) -> DataFrame:
 
 
 def customer_distribution(customers: DataFrame, column: str, with_share: bool = True) -> DataFrame:
-    """Dimension rows per value of ``column`` (exact text), NULL left out, largest first."""
+    """Dimension rows per value of ``column`` (exact text), NULL left out, largest first.
+
+    ``customers`` is the dimension or its weighted form (``customer_weights``).
+    """
     counts = (
         customers.where(F.col(column).isNotNull())
         .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("customer_count"))
+        .agg(F.sum(row_weight(customers)).cast("long").alias("customer_count"))
     )
     if with_share:
         total = counts.agg(F.sum("customer_count").alias("_total"))

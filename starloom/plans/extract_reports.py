@@ -55,6 +55,15 @@ class ExtractStar:
             ),
         )
 
+    def customer_weights(self) -> DataFrame:
+        """The customer dimension as weighted rows, for reports that only count or sum over it."""
+        return self._once(
+            "customer_weights",
+            lambda: dimensions.customer_weights(
+                self.staged("crm_cust_info"), self.staged("erp_cust_az12"), self.staged("erp_loc_a101")
+            ),
+        )
+
     def products(self, category_tokens: int = 1) -> DataFrame:
         return self._once(
             ("products", category_tokens),
@@ -163,19 +172,19 @@ def fact_sales(spark, source):
 def sales_by_customer(spark, source):
     """Lines and exact sales per customer id, full name and country; sorted by sales, NULL totals first."""
     star = ExtractStar(spark, source)
-    return sales.sales_by_customer(star.fact(), star.customers())
+    return sales.sales_by_customer(star.fact(), star.customer_weights())
 
 
 def sales_by_customer_fallback(spark, source):
     """Sales per customer grouped by first and last name separately, as a direct query does."""
     star = ExtractStar(spark, source)
-    return sales.sales_by_customer(star.fact(), star.customers(), names_separately=True)
+    return sales.sales_by_customer(star.fact(), star.customer_weights(), names_separately=True)
 
 
 def sales_by_country(spark, source):
     """Sales and buying customers per country as spelled in the location data."""
     star = ExtractStar(spark, source)
-    return sales.sales_by_country(star.fact(), star.customers())
+    return sales.sales_by_country(star.fact(), star.customer_weights())
 
 
 def account_concentration(spark, source):
@@ -202,7 +211,7 @@ def sales_by_date(spark, source):
 def kpi_summary(spark, source):
     """One row of headline figures: total sales, lines, customer rows, product versions, average line value."""
     star = ExtractStar(spark, source)
-    return sales.kpi_summary(star.fact(), star.customers(), star.products())
+    return sales.kpi_summary(star.fact(), star.customer_weights(), star.products())
 
 
 def kpi_labels(spark, source):
@@ -252,17 +261,17 @@ def products_by_category_two_token(spark, source):
 
 def gender_distribution(spark, source):
     """Customer dimension rows per gender value, with shares."""
-    return sales.gender_distribution(star_customers(spark, source))
+    return sales.gender_distribution(ExtractStar(spark, source).customer_weights())
 
 
 def marital_distribution(spark, source):
     """Customer dimension rows per marital status, with shares."""
-    return sales.marital_distribution(star_customers(spark, source))
+    return sales.marital_distribution(ExtractStar(spark, source).customer_weights())
 
 
 def country_distribution(spark, source):
     """Customer dimension rows per country as spelled in the location data."""
-    return sales.country_distribution(star_customers(spark, source))
+    return sales.country_distribution(ExtractStar(spark, source).customer_weights())
 
 
 # Data quality
@@ -307,7 +316,7 @@ def sales_fanout_report(spark, source):
 def warehouse_reconciliation(spark, source):
     """One-row check that the monthly and customer reports add up to the fact total."""
     star = ExtractStar(spark, source)
-    return quality.warehouse_reconciliation(star.fact(), star.customers())
+    return quality.warehouse_reconciliation(star.fact(), star.customer_weights())
 
 
 def sales_date_parse_report(spark, source):

@@ -45,7 +45,7 @@ def stream_sales_by_customer(spark: SparkSession, source: ExtractSource | str) -
     """Sales per customer maintained over the stream, joined to the current customer dimension."""
     base = fresh_dir(spark, "stream-customer")
     _run(S.start_changelog(S.customer_sales_state(_lines(spark, source)), f"{base}/log", f"{base}/checkpoint"))
-    return S.read_customer_sales(spark, f"{base}/log", extract_reports.star_customers(spark, source))
+    return S.read_customer_sales(spark, f"{base}/log", extract_reports.ExtractStar(spark, source).customer_weights())
 
 
 def stream_sales_by_product(spark: SparkSession, source: ExtractSource | str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.labels import full_name
 from starloom.functions.money import cents, from_cents
-from starloom.operators.dimensions import fact_sales
+from starloom.operators.dimensions import fact_sales, row_weight
 from starloom.operators.staging import stage_crm_sales
 from starloom.schemas import EXTRACT_COLUMNS
 from starloom.sources.extracts import bind_extract
@@ -207,16 +207,19 @@ CUSTOMER_SALES_SCHEMA = T.StructType(
 def read_customer_sales(
     spark: SparkSession, sink: str, customers: DataFrame, from_epoch: int | None = None
 ) -> DataFrame:
-    """Sales per customer so far, joined to the customer dimension as it stands now."""
+    """Sales per customer so far, joined to the customer dimension (or its weighted form) as it stands now."""
     state = latest(spark, sink, ["customer_id"], CUSTOMER_SALES_SCHEMA, from_epoch)
-    joined = state.join(customers.select("customer_id", "first_name", "last_name", "country"), "customer_id")
+    joined = state.join(
+        customers.select("customer_id", "first_name", "last_name", "country", row_weight(customers).alias("_w")),
+        "customer_id",
+    )
     return (
         joined.groupBy(
             "customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"), "country"
         )
         .agg(
-            F.sum("lines").cast("long").alias("order_count"),
-            from_cents(F.sum("amount")).alias("total_sales"),
+            F.sum(F.col("lines") * F.col("_w")).cast("long").alias("order_count"),
+            from_cents(F.sum(F.col("amount") * F.col("_w"))).alias("total_sales"),
         )
         .orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_last("customer_id"))
     )

@@ -33,3 +33,36 @@ def test_dim_customers_with_hot_key_spreading(spark):
     spread = dimensions.dim_customers(*args, hot_key_rows=1)
     assert rows(spread) == rows(plain)
     assert spread.where(F.col("customer_key").isNull()).count() == plain.where(F.col("customer_key").isNull()).count()
+
+
+def test_weighted_customers_equal_the_materialised_dimension(spark):
+    from starloom.operators import sales
+    from starloom.operators.quality import warehouse_reconciliation
+
+    customers = spark.createDataFrame(
+        [(1, "K1", "Ann", "Lee", "M", "F", None), (2, "K2", "Bo", None, "S", "M", None), (3, None, "Cy", "Wu", "S", "M", None)],
+        "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+        "cst_marital_status string, cst_gndr string, cst_create_date date",
+    )
+    # One ERP key repeated many times, as a very frequent key would be.
+    demo = spark.createDataFrame([("NASAK1", None, "M")] * 300 + [("K2", None, "F"), (None, None, None)], "CID string, BDATE date, GEN string")
+    loc = spark.createDataFrame([("K-1", "DE")] * 5 + [("K1", "FR"), ("K-1", None), ("K2", "US")], "CID string, CNTRY string")
+    dim = dimensions.dim_customers(customers, demo, loc)
+    weights = dimensions.customer_weights(customers, demo, loc)
+    assert weights.count() < dim.count()
+    fact = spark.createDataFrame(
+        [("SO1", "P", 1, None, None, None, 10.0, 1, 10.0), ("SO2", "P", 2, None, None, None, None, 1, 1.0), ("SO3", "P", 3, None, None, None, 2.0, 1, 2.0)],
+        "order_number string, product_key string, customer_id bigint, order_date date, ship_date date, "
+        "due_date date, sales_amount double, quantity bigint, unit_price double",
+    )
+    products = spark.createDataFrame([], "product_id bigint")
+    for report in (
+        lambda c: sales.sales_by_customer(fact, c),
+        lambda c: sales.sales_by_customer(fact, c, names_separately=True),
+        lambda c: sales.sales_by_country(fact, c),
+        lambda c: sales.gender_distribution(c),
+        lambda c: sales.country_distribution(c),
+        lambda c: sales.kpi_summary(fact, c, products),
+        lambda c: warehouse_reconciliation(fact, c),
+    ):
+        assert rows(report(weights)) == rows(report(dim))
