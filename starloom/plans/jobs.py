@@ -154,15 +154,23 @@ def build_warehouse(
     return counts_frame(spark, list(counts.items()))
 
 
-def full_refresh(spark: SparkSession, source: ExtractSource | str, store: TableStore, **build_options) -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    source: ExtractSource | str,
+    store: TableStore,
+    erp_source: ExtractSource | str | None = None,
+    **build_options,
+) -> DataFrame:
     """CRM staging, ERP staging and the warehouse build, in order; the first failure stops the run.
 
-    Returns the load audit: the row count of each of the nine loaded tables.
-    Rerunning after a stop at any point leaves what one uninterrupted run
-    leaves, because every table is replaced whole.
+    ``source`` holds the CRM extracts, and the ERP ones too unless
+    ``erp_source`` names their own folder.  Returns the load audit: the row
+    count of each of the nine loaded tables.  Rerunning after a stop at any
+    point leaves what one uninterrupted run leaves, because every table is
+    replaced whole.
     """
     counts = dict(stage_crm(spark, source, store).collect())
-    counts.update(dict(stage_erp(spark, source, store).collect()))
+    counts.update(dict(stage_erp(spark, erp_source if erp_source is not None else source, store).collect()))
     counts.update(dict(build_warehouse(spark, store, **build_options).collect()))
     return counts_frame(spark, [(name, counts[name]) for name in LOADED_TABLES])
 

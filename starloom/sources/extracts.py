@@ -23,20 +23,40 @@ class MissingColumnError(ValueError):
     """An extract lacks a declared column."""
 
 
+# File names the CRM and ERP systems give their CSV extracts.
+SYSTEM_FILE_NAMES = {
+    "crm_cust_info": "cust_info.csv",
+    "crm_prd_info": "prd_info.csv",
+    "crm_sales_details": "sales_details.csv",
+    "erp_cust_az12": "CUST_AZ12.csv",
+    "erp_loc_a101": "LOC_A101.csv",
+    "erp_px_cat_g1v2": "PX_CAT_G1V2.csv",
+}
+
+
 @dataclass(frozen=True)
 class ExtractSource:
     """Where the extracts of one delivery live.
 
     ``root`` is a folder (any Hadoop file system) holding one file or folder
-    per extract, named after the extract: ``crm_cust_info.parquet`` or
-    ``crm_cust_info.csv``.
+    per extract.  By default each is named after the extract
+    (``crm_cust_info.parquet`` or ``crm_cust_info.csv``); ``file_names`` maps
+    extract names to other file names, such as ``SYSTEM_FILE_NAMES``.
     """
 
     root: str
     format: str = "parquet"
+    file_names: tuple[tuple[str, str], ...] = ()
+
+    @classmethod
+    def system_delivery(cls, root: str) -> "ExtractSource":
+        """CSV extracts under the names the source systems give them (``cust_info.csv``, ...)."""
+        return cls(root, "csv", tuple(SYSTEM_FILE_NAMES.items()))
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}.{self.format}"
+        named = dict(self.file_names)
+        file_name = named.get(name, f"{name}.{self.format}")
+        return f"{self.root.rstrip('/')}/{file_name}"
 
     def stream_path(self, name: str) -> str:
         """A glob naming the extract, whether it is one file or a folder of files.

@@ -174,3 +174,28 @@ def test_refresh_from_csv_extracts_equals_parquet(spark, scratch_dir):
     assert audit == jobs.full_refresh(spark, data_dir(SMALL), from_parquet).collect()
     for name in LOADED_TABLES:
         assert rows(from_csv.table(name)) == rows(from_parquet.table(name)), name
+
+
+def test_refresh_from_system_named_csv_folders(spark, scratch_dir):
+    from starloom.sources.extracts import SYSTEM_FILE_NAMES, ExtractSource
+
+    folders = {"crm": os.path.join(scratch_dir, "source_crm"), "erp": os.path.join(scratch_dir, "source_erp")}
+    for name in CRM_EXTRACTS + ERP_EXTRACTS:
+        folder = folders["crm"] if name in CRM_EXTRACTS else folders["erp"]
+        (
+            spark.read.parquet(f"{data_dir(SMALL)}/{name}.parquet")
+            .write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{folder}/{SYSTEM_FILE_NAMES[name]}")
+        )
+    from_csv = new_store(spark, scratch_dir)
+    audit = jobs.full_refresh(
+        spark,
+        ExtractSource.system_delivery(folders["crm"]),
+        from_csv,
+        erp_source=ExtractSource.system_delivery(folders["erp"]),
+    ).collect()
+    from_parquet = new_store(spark, scratch_dir)
+    assert audit == jobs.full_refresh(spark, data_dir(SMALL), from_parquet).collect()
+    assert rows(from_csv.table("dim_customers")) == rows(from_parquet.table("dim_customers"))
