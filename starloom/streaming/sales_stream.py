@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,9 +111,14 @@ def latest(
     skips the folders of earlier batches; ``until_epoch`` reads the state as
     of that batch.
     """
-    log = spark.read.schema(
-        T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
-    ).parquet(sink)
+    log_schema = T.StructType(
+        list(schema.fields) + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
+    try:
+        log = spark.read.schema(log_schema).parquet(sink)
+    except AnalysisException:
+        # No batch has run yet, so the changelog folder does not exist.
+        log = spark.createDataFrame([], log_schema)
     if from_epoch is not None:
         log = log.where(F.col("epoch") >= from_epoch)
     if until_epoch is not None:

@@ -103,7 +103,6 @@ def test_stream_kpi_totals_before_any_line(spark, tmp_path):
     S.start_changelog(
         S.kpi_totals_state(S.staged_sales_stream(spark, f"{base}/landing")), f"{base}/log", f"{base}/checkpoint"
     ).awaitTermination()
-    os.makedirs(f"{base}/log", exist_ok=True)
     got = S.read_kpi_totals(spark, f"{base}/log").first()
     assert (got.total_sales, got.total_orders, got.avg_order_value) == (0.0, 0, 0.0)
 
