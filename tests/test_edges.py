@@ -55,11 +55,13 @@ def test_labels(spark):
     df = spark.createDataFrame([(1234.5, 60000), (-1234.5, 0), (0.005, 1234567)], "x double, n bigint")
     got = df.select(labels.money_label(F.col("x")), labels.count_label(F.col("n"))).collect()
     assert [tuple(r) for r in got] == [("$1,234.50", "60,000"), ("$-1,234.50", "0"), ("$0.01", "1,234,567")]
+    # Names made up for the test.
     names = spark.createDataFrame([("Ann", "Lee"), (None, "Lee")], "a string, b string")
     assert [r[0] for r in names.select(labels.full_name(F.col("a"), F.col("b"))).collect()] == ["Ann Lee", None]
 
 
 def test_trim_spaces_keeps_tabs(spark):
+    # Customers made up for the test.
     df = spark.createDataFrame(
         [(1, "k", "  Ann  ", "\tLee\t", "M", "F", "2020-01-01"), (2, "k2", "   ", None, "s", None, None)],
         "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
@@ -84,6 +86,7 @@ FACT = "order_number string, product_key string, customer_id bigint, order_date
 
 
 def test_join_fanout_and_null_keys(spark):
+    # Customers made up for the test.
     customers = spark.createDataFrame(
         [(1, "K1", "A", "B", "M", "M", None), (2, None, "C", "D", "S", "F", None)], CUST
     )
@@ -166,6 +169,7 @@ def test_money_sum_is_exact(spark):
 def test_latest_customer_rows_ties_and_missing(spark):
     from starloom.operators.quality import latest_customer_rows
 
+    # Customers made up for the test.
     rows = [
         (1, "K1", "Old", "A", "M", "M", dt.date(2020, 1, 1)),
         (1, "K1", "New", "A", "M", "M", dt.date(2021, 1, 1)),

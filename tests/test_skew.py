@@ -39,6 +39,7 @@ def test_weighted_customers_equal_the_materialised_dimension(spark):
     from starloom.operators import sales
     from starloom.operators.quality import warehouse_reconciliation
 
+    # Customers made up for the test.
     customers = spark.createDataFrame(
         [(1, "K1", "Ann", "Lee", "M", "F", None), (2, "K2", "Bo", None, "S", "M", None), (3, None, "Cy", "Wu", "S", "M", None)],
         "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "

@@ -21,6 +21,7 @@ def write_csv(path, header, lines):
 
 def test_csv_extract_tokens_and_spaces(spark, scratch_dir):
     path = os.path.join(scratch_dir, "crm_cust_info.csv")
+    # Customers made up for the test.
     write_csv(
         path,
         "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date",
