@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +82,15 @@ class TableStore:
         return int(found[0]) if found and found[0].isdigit() else None
 
     def replace_all(self, frames: dict[str, DataFrame]) -> dict[str, int]:
-        """Replace several tables: write every one, then repoint them in the given order."""
-        written = {name: self.write_version(name, df) for name, df in frames.items()}
+        """Replace several tables: write every one, then repoint them in the given order.
+
+        The writes are independent Spark jobs, submitted together so they
+        share the cluster; the tables are repointed only after all of them
+        have finished, and not at all if any failed.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            futures = {name: pool.submit(self.write_version, name, df) for name, df in frames.items()}
+            written = {name: future.result() for name, future in futures.items()}
         for name, (folder, rows) in written.items():
             self.point(name, folder, rows)
         return {name: rows for name, (_, rows) in written.items()}
