@@ -152,8 +152,8 @@ def test_jdbc_round_trip_private_database(spark, scratch_dir):
     tables = {n: store.table(n) for n in ("dim_customers", "dim_products", "fact_sales")}
     result = export_tables(spark, tables, url, props).collect()
     assert all(r.same and r.rows_written == r.rows_read for r in result)
-    again = export_tables(spark, tables, url, props).collect()
-    assert [r.rows_read for r in again] == [r.rows_read for r in result]
+    again = export_tables(spark, tables, url, props, verify="counts").collect()
+    assert [r.rows_read for r in again] == [r.rows_read for r in result] and all(r.same for r in again)
 
 
 def test_refresh_from_csv_extracts_equals_parquet(spark, scratch_dir):
