@@ -1,5 +1,5 @@
 """Data-quality reports: repeated keys, unmatched joins, version fan-out,
-report reconciliation and sales-date parsing.
+report reconciliation, sales-date parsing and customer re-extracts.
 
 They quantify the known weaknesses of the source data (keys that repeat,
 ERP rows that reconcile to no customer, sales credited to every version of a
@@ -13,13 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import lenient_compact_date
 from starloom.functions.keys import DEMOGRAPHICS_KEY_TOKEN, category_key, remove_hyphens, strip_token
 from starloom.functions.money import cents, from_cents
 from starloom.operators.dimensions import row_weight
 from starloom.operators.frames import fold_one_row, union_all
 from starloom.operators.staging import SALES_DATE_COLUMNS
-from starloom.functions.dates import lenient_compact_date
-
 
 
 def zero_money():
