@@ -22,13 +22,13 @@ from starloom.operators.frames import fold_one_row
 TOP_N = 10
 
 
-def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Append the columns of a one-row ``total`` to every row of ``df``.
+def one_value(total: DataFrame):
+    """The single value of a one-column global aggregate, as a scalar subquery.
 
-    ``total`` is a global aggregate, so it holds exactly one row and is safe
-    to broadcast whatever the data size.
+    A global aggregate has exactly one row; Spark evaluates it once and uses
+    the value in every row, with no join.
     """
-    return df.join(F.broadcast(total), how="inner")
+    return total.scalar()
 
 
 def sales_by_customer(fact: DataFrame, customers: DataFrame, names_separately: bool = False) -> DataFrame:
@@ -111,18 +111,19 @@ def account_concentration(fact: DataFrame, n: int = TOP_N) -> DataFrame:
     per_customer = fact.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_lines"), F.sum(cents(F.col("sales_amount"))).alias("_cents")
     )
-    totals = per_customer.agg(F.sum("order_lines").alias("_all_lines"), F.sum("_cents").alias("_all_cents"))
+    totals = one_value(per_customer.agg(F.struct(F.sum("order_lines").alias("lines"), F.sum("_cents").alias("cents"))))
+    all_lines, all_sales = totals["lines"], from_cents(totals["cents"])
     ranked = (
         per_customer.where(F.col("customer_id").isNotNull())
         .orderBy(F.desc("order_lines"), F.asc("customer_id"))
         .limit(n)
     )
-    return attach_total(ranked, totals).select(
+    return ranked.select(
         "customer_id",
         "order_lines",
         from_cents(F.col("_cents")).alias("total_sales"),
-        (F.col("order_lines") / F.col("_all_lines")).alias("line_share"),
-        F.try_divide(from_cents(F.col("_cents")), from_cents(F.col("_all_cents"))).alias("sales_share"),
+        (F.col("order_lines") / all_lines).alias("line_share"),
+        F.try_divide(from_cents(F.col("_cents")), all_sales).alias("sales_share"),
     ).orderBy(F.desc("order_lines"), F.asc("customer_id"))
 
 
@@ -244,16 +245,12 @@ def sales_by_category(by_product: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.coalesce(F.sum(cents(F.col("total_sales"))), F.lit(0).cast("long")).alias("_amount"))
     )
-    total = per_category.agg(from_cents(F.sum("_amount")).alias("_total"))
-    return (
-        attach_total(per_category, total)
-        .select(
-            "category",
-            from_cents(F.col("_amount")).alias("total_sales"),
-            F.try_divide(from_cents(F.col("_amount")), F.col("_total")).alias("share"),
-        )
-        .orderBy("category")
-    )
+    total = one_value(per_category.agg(from_cents(F.sum("_amount"))))
+    return per_category.select(
+        "category",
+        from_cents(F.col("_amount")).alias("total_sales"),
+        F.try_divide(from_cents(F.col("_amount")), total).alias("share"),
+    ).orderBy("category")
 
 
 def products_by_category(products: DataFrame) -> DataFrame:
@@ -277,10 +274,8 @@ def customer_distribution(customers: DataFrame, column: str, with_share: bool =
         .agg(F.sum(row_weight(customers)).cast("long").alias("customer_count"))
     )
     if with_share:
-        total = counts.agg(F.sum("customer_count").alias("_total"))
-        counts = attach_total(counts, total).select(
-            column, "customer_count", (F.col("customer_count") / F.col("_total")).alias("share")
-        )
+        total = one_value(counts.agg(F.sum("customer_count")))
+        counts = counts.select(column, "customer_count", (F.col("customer_count") / total).alias("share"))
     return counts.orderBy(F.desc("customer_count"), F.asc(column))
 
 
