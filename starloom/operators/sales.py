@@ -11,7 +11,7 @@ Counts and sums compose exactly, so the result equals joining line by line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.labels import count_label, full_name, money_label
@@ -111,20 +111,35 @@ def account_concentration(fact: DataFrame, n: int = TOP_N) -> DataFrame:
     per_customer = fact.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_lines"), F.sum(cents(F.col("sales_amount"))).alias("_cents")
     )
-    totals = one_value(per_customer.agg(F.struct(F.sum("order_lines").alias("lines"), F.sum("_cents").alias("cents"))))
-    all_lines, all_sales = totals["lines"], from_cents(totals["cents"])
     ranked = (
         per_customer.where(F.col("customer_id").isNotNull())
         .orderBy(F.desc("order_lines"), F.asc("customer_id"))
         .limit(n)
+        .withColumn("_total", F.lit(False))
+    )
+    totals = per_customer.agg(
+        F.sum("order_lines").alias("order_lines"), F.sum("_cents").alias("_cents")
+    ).select(F.lit(None).cast("long").alias("customer_id"), "order_lines", "_cents", F.lit(True).alias("_total"))
+    # The ranked rows and the totals row (at most n + 1 rows) share one
+    # per-customer aggregate; the totals reach every ranked row through a
+    # window over those few rows.
+    few = Window.partitionBy()
+    all_lines = F.max(F.when(F.col("_total"), F.col("order_lines"))).over(few)
+    all_cents = F.max(F.when(F.col("_total"), F.col("_cents"))).over(few)
+    return (
+        ranked.unionByName(totals)
+        .select(
+            "customer_id",
+            "order_lines",
+            "_total",
+            from_cents(F.col("_cents")).alias("total_sales"),
+            (F.col("order_lines") / all_lines).alias("line_share"),
+            F.try_divide(from_cents(F.col("_cents")), from_cents(all_cents)).alias("sales_share"),
+        )
+        .where(~F.col("_total"))
+        .drop("_total")
+        .orderBy(F.desc("order_lines"), F.asc("customer_id"))
     )
-    return ranked.select(
-        "customer_id",
-        "order_lines",
-        from_cents(F.col("_cents")).alias("total_sales"),
-        (F.col("order_lines") / all_lines).alias("line_share"),
-        F.try_divide(from_cents(F.col("_cents")), all_sales).alias("sales_share"),
-    ).orderBy(F.desc("order_lines"), F.asc("customer_id"))
 
 
 def sales_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
