@@ -199,3 +199,14 @@ def test_refresh_from_system_named_csv_folders(spark, scratch_dir):
     from_parquet = new_store(spark, scratch_dir)
     assert audit == jobs.full_refresh(spark, data_dir(SMALL), from_parquet).collect()
     assert rows(from_csv.table("dim_customers")) == rows(from_parquet.table("dim_customers"))
+
+
+def test_build_with_hot_key_spreading_gives_the_same_dimension(spark, scratch_dir):
+    plain, spread = new_store(spark, scratch_dir), new_store(spark, scratch_dir)
+    for store in (plain, spread):
+        jobs.stage_crm(spark, data_dir("odd"), store)
+        jobs.stage_erp(spark, data_dir("odd"), store)
+    jobs.build_warehouse(spark, plain, hot_key_rows=None)
+    # Every key with more than one ERP row counts as hot here.
+    jobs.build_warehouse(spark, spread, hot_key_rows=1)
+    assert rows(spread.table("dim_customers")) == rows(plain.table("dim_customers"))
