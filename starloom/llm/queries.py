@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, packing
+from starloom.llm import bpe, importance, near_duplicates, packing, passages
 from starloom.llm import toxicity as tox
 
 
@@ -51,3 +51,19 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     lexicon = tox.learn_lexicon(docs, labels.where(~held_out(5, 0)))
     scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), tox.toxicity("text", lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: five-word shingles, weighted similarity of 0.8 or more."""
+    return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents kept by importance resampling towards those labelled good, with their weights."""
+    labels = table(spark, sf_dir, "labels").withColumnRenamed("quality", "good")
+    return importance.resample(table(spark, sf_dir, "documents"), labels).select("doc_id", "log_weight", "draw")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document has, as counts and a digest."""
+    return passages.repeated_passages(table(spark, sf_dir, "documents"))

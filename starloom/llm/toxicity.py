@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: case, accents, look-alike letters of other scripts,
+Texts are folded first: capitals, look-alike letters of other scripts,
 full-width forms and digits that stand for letters become plain letters, and
-invisible characters go.  An Aho-Corasick automaton then finds all lexicon
+invisible characters go.  Accents stay, since they tell words apart.  An Aho-Corasick automaton then finds all lexicon
 entries in one pass over the text.  An entry is the beginning of a word or a
 whole word; entries inside an exception phrase do not count.  The weights
 found, per word of the text, give the score.
@@ -49,12 +49,13 @@ def folding() -> np.ndarray:
     table = np.full(0x110000, 32, np.uint32)
     for c in (*range(0x10000), *range(0x1D400, 0x1D800)):
         sign = chr(c).lower()[0]
-        base = unicodedata.normalize("NFKD", LOOK_ALIKES.get(sign, sign))[0].lower()
+        base = unicodedata.normalize("NFKC", LOOK_ALIKES.get(sign, sign))[0].lower()[0]
         base = LOOK_ALIKES.get(base, base)
         if unicodedata.category(chr(c)) in ("Mn", "Me", "Cf"):
             table[c] = 0
-        elif base[0].isalnum():
-            table[c] = ord(base[0])
+        elif base.isalnum():
+            table[c] = ord(base)
+    table[0xFFFD] = 0xFFFD  # a damaged letter still belongs to its word
     return table
 
 
@@ -62,7 +63,7 @@ def fold(texts: list[str | None]) -> list[str]:
     """Each text as folded words between single-character gaps, with a space at either end."""
     out = []
     for text in texts:
-        codes = folding()[np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)]
+        codes = folding()[np.frombuffer(unicodedata.normalize("NFC", text or "").encode("utf-32-le", "replace"), np.uint32)]
         out.append(" " + codes[codes != 0].astype("<u4").tobytes().decode("utf-32-le") + " ")
     return out
 
@@ -110,7 +111,7 @@ def density(automaton: ahocorasick.Automaton, text: str) -> float:
 def entries(text: str) -> set[str]:
     """Everything in a folded text that could be a lexicon entry: whole words and their beginnings."""
     words = {w for w in text.split() if len(w) > 2}
-    return {f" {w} " for w in words if len(w) < 16} | {f" {w[:n]}" for w in words for n in (4, 5, 6) if len(w) > n}
+    return {f" {w} " for w in words if len(w) < 16} | {f" {w[:n]}" for w in words for n in (4, 5, 6, 8) if len(w) > n}
 
 
 def significance(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
@@ -165,7 +166,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     rate = lambda c, n: (F.col(c) + 0.5) / (n + 1)
     strong = (
         found.withColumn("weight", F.log(rate("toxic", toxic)) - F.log(rate("clean", clean)))
-        .where((F.col("weight") > 2) & (significance(F.col("toxic"), F.col("clean"), toxic, clean) > needed))
+        .where((F.col("weight") > 3.5) & (significance(F.col("toxic"), F.col("clean"), toxic, clean) > needed))
         .orderBy(F.desc("toxic"), "entry").limit(LEXICON_ROWS).collect()
     )
     weights: dict[str, float] = {}

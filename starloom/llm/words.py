@@ -17,6 +17,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
+_SIGN = np.zeros(256, bool)
+_SIGN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -50,9 +52,12 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 class Words:
-    """The words of several texts: their hashes, and where they lie in the bytes of all texts together."""
+    """The words of several texts: their hashes, and where they lie in the bytes of all texts together.
 
-    def __init__(self, texts: pa.Array, fold_case: bool = False):
+    With ``split_signs``, runs of ASCII signs are words apart from the letters and digits beside them.
+    """
+
+    def __init__(self, texts: pa.Array, fold_case: bool = False, split_signs: bool = False):
         texts = texts.cast(pa.large_string()).fill_null("")
         texts = pa.concat_arrays([texts])
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -63,6 +68,8 @@ class Words:
         gap = _SPACE[self.data]
         edge = np.zeros(size + 1, bool)
         edge[self.text_offsets] = True
+        if split_signs and size:
+            edge[1:size] |= np.diff(_SIGN[self.data])
         after_gap = np.concatenate(([True], gap))
         before_gap = np.concatenate((gap, [True]))
         self.starts = np.flatnonzero(~gap & (after_gap[:-1] | edge[:-1]))
