@@ -29,7 +29,7 @@ from starloom.llm.words import mix, slices, span_hashes
 
 SHORT_WORD = 48
 #: Words whose parts a Python worker remembers before it starts anew; bounds memory, not results.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 _NONE = np.int64(1 << 40)
 _GAP, _LETTER, _NUMBER, _OTHER, _SPECIAL = range(5)
 
@@ -288,7 +288,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(tokenizer_path)
         for batch in batches:
-            for part in slices(batch, "text", 1_500_000):
+            for part in slices(batch, "text", 700_000):
                 ids, offsets = bpe.encode(part["text"].to_pylist())
                 spans = list(zip(offsets[:-1].tolist(), offsets[1:].tolist()))
                 yield pa.record_batch(

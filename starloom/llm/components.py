@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import written
+from starloom.llm.tables import discard, written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def components(links: DataFrame) -> DataFrame:
         tied = tied.unionByName(least.where("m < a").select("a", F.col("m").alias("b"))).where("a > b").distinct()
         smallest = tied.groupBy("a").agg(F.min("b").alias("m"))
         moved = tied.join(smallest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = written(smallest.select("a", F.col("m").alias("b")).unionByName(moved).distinct(), "links")
+        old, edges = edges, written(smallest.select("a", F.col("m").alias("b")).unionByName(moved).distinct(), "links")
+        discard(old)
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.pmod(F.xxhash64("b", "a"), F.lit(1 << 20)))).first()
         if state == before:
             break

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
-from starloom.llm.tables import block_pairs, written
+from starloom.llm.tables import block_pairs, discard, written
 from starloom.llm.words import Words, mix, powers, slices
 
 SHINGLE_WORDS = 5
@@ -194,6 +194,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     leaders = entries.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("_last")).where("b < _last").drop("_last")
     shared = written(entries.join(leaders, "band").select("band", "id", "b"), "candidates")
+    discard(entries)
     pairs = shared.where("id > b").select(F.col("id").alias("a"), "b").distinct()
     involved = shared.select(F.col("id").alias("doc_id")).distinct()
     items = written(occurrences(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
@@ -204,6 +205,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     more = written(links_across(placed.join(open_.select("band"), "band"), items, threshold), "links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
+    discard(shared, items, links, more)
     first = texts.groupBy("bag").agg(F.min("doc_id").alias("id"))
     named = first.join(groups, "id", "left").select("bag", F.coalesce("component_id", "id").alias("component_id"))
     found = rows.join(named, "bag", "left")

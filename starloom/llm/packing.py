@@ -37,7 +37,7 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, most_tokens: int, end_
         bpe = tokenizer(tokenizer_path)
         last = np.array([end_token], "<u4").tobytes()
         for batch in batches:
-            for part in slices(batch, "text", 1_500_000):
+            for part in slices(batch, "text", 700_000):
                 ids, offsets = bpe.encode(part["text"].to_pylist())
                 rows = []
                 for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.fm_index import PassageIndex
-from starloom.llm.tables import block_pairs, written
+from starloom.llm.tables import block_pairs, discard, written
 from starloom.llm.words import Words, mix, powers, slices
 
 WINDOW = 50
@@ -128,17 +128,19 @@ def with_repeats(docs: DataFrame) -> DataFrame:
 
     ``gone`` lists the spans of words to remove; ``text`` is null where there are none to look for.
     """
-    spots = written(named_fragments(docs.where("doc_id is not null")), "fragments")
-    shared = spots.groupBy("name").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")).where("_a < _b").select("name")
-    spots = written(spots.join(shared, "name"), "fragments")
-    carriers = spots.groupBy("name", "digest").agg(F.min(F.struct("doc_id", "row", "first")).alias("carrier"))
-    spots = written(spots.join(carriers, ["name", "digest"]), "fragments")
+    every = written(named_fragments(docs.where("doc_id is not null")), "fragments")
+    names = every.groupBy("name").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")).where("_a < _b").select("name")
+    shared = written(every.join(names, "name"), "fragments")
+    discard(every)
+    carriers = shared.groupBy("name", "digest").agg(F.min(F.struct("doc_id", "row", "first")).alias("carrier"))
+    spots = written(shared.join(carriers, ["name", "digest"]), "fragments")
+    discard(shared)
     is_carrier = F.col("carrier") == F.struct("doc_id", "row", "first")
     asked = spots.groupBy("doc_id", "row").agg(F.collect_list(F.struct("name", "digest", "first", "last", is_carrier.alias("carrier"))).alias("asked"))
     texts = written(read_texts(docs.join(asked, ["doc_id", "row"], "left").select("doc_id", "row", "text", "asked")), "texts")
     cuts = texts.select("doc_id", F.explode("cuts").alias("cut")).select("doc_id", "cut.*")
     dealt = block_pairs(cuts, "name", "digest", BLOCK_FRAGMENTS)
-    shards = max(1, carriers.count() // SHARD_FRAGMENTS)
+    shards = max(1, cuts.count() // SHARD_FRAGMENTS)
     shard = F.pmod(F.xxhash64("name", "blocks"), F.lit(shards))
     kinds = "name long, digest long, begin long, end long"
     found = written(dealt.select("doc_id", "name", "digest", "words", shard.alias("shard")).groupBy("shard").applyInPandas(search_shard, kinds), "repeats")

@@ -16,22 +16,30 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """
     folder = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    out = df.sparkSession.read.schema(df.schema).parquet(folder)
+    out._written_folder = folder
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of frames that ``written`` returned, once all that was derived from them is written too."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(table._written_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def block_pairs(df: DataFrame, key: str, order: str, size: int) -> DataFrame:
-    """``df`` with a column ``blocks`` so that every two rows of a key meet in exactly one group (key, blocks), at least.
+    """The rows of ``df`` whose key occurs more than once, with a column ``blocks`` under which any two rows of a key meet.
 
-    Keys of up to ``size`` rows make one group.  The rows of a larger key are
-    dealt over blocks by the hash of ``order``, and each pair of blocks is a
-    group, so no task holds more than about two blocks however large the key
-    is.  ``blocks`` is a struct (first, second), and ``block`` the row's own.
+    Keys of up to ``size`` rows make one group (key, blocks).  The rows of a
+    larger key are dealt over blocks by the hash of ``order``, and each pair of
+    blocks is a group, so no task holds more than about two blocks however large
+    the key is.  ``blocks`` is a struct (first, second), and ``block`` the row's own.
     """
-    counts = df.groupBy(F.col(key).alias("_key")).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("_n"))
-    large = counts.where("_n > 1")
-    rows = df.join(large, F.col(key) == F.col("_key"), "left").withColumn("_n", F.coalesce("_n", F.lit(1)))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64(order), F.col("_n")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-    met = rows.select("*", other.alias("_other"))
+    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    counts = counts.select("_key", F.ceil(F.col("_rows") / size).cast("int").alias("_n"))
+    rows = df.join(counts, F.col(key) == F.col("_key")).withColumn("block", F.pmod(F.xxhash64(order), F.col("_n")).cast("int"))
+    met = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_other"))
     pair = F.struct(F.least("block", "_other").alias("first"), F.greatest("block", "_other").alias("second"))
     return met.withColumn("blocks", pair).drop("_key", "_n", "_other")

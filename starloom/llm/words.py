@@ -112,7 +112,7 @@ class Words:
         return mix(hashes), owners
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """``batch`` cut into runs of rows whose texts in ``column`` have about ``most_bytes`` together.
 
     A row is never cut: a longer text makes a slice of its own.
