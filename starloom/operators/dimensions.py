@@ -7,15 +7,26 @@ dimension rows, exactly as the source data says.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import DEMOGRAPHICS_KEY_TOKEN, category_key, remove_hyphens, strip_token
-from starloom.operators.skew import left_join_spreading_hot_keys
 from starloom.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_COLUMNS
 
-def _key_match(left: Column, right: Column, null_safe: bool) -> Column:
-    return left.eqNullSafe(right) if null_safe else left == right
+
+def _with_every_key(customers: DataFrame, erp: DataFrame, null_safe: bool) -> DataFrame:
+    """``erp``, keyed by ``_key``, with a row of NULL attributes for every customer key it lacks.
+
+    An inner join on the result gives the rows of a left join, and adaptive
+    execution can split a hot key of either side of an inner join.  Unless
+    ``null_safe``, ERP rows without a key match nothing.
+    """
+    if not null_safe:
+        erp = erp.where(F.col("_key").isNotNull())
+    wanted = customers.select(F.col("cst_key").alias("_wanted")).distinct()
+    known = erp.select("_key").distinct()
+    missing = wanted.join(known, wanted["_wanted"].eqNullSafe(known["_key"]), "left_anti")
+    return erp.unionByName(missing.select(F.col("_wanted").alias("_key")), allowMissingColumns=True)
 
 
 def dim_customers(
@@ -24,7 +35,6 @@ def dim_customers(
     locations: DataFrame,
     null_safe: bool = False,
     demographics_token: str = DEMOGRAPHICS_KEY_TOKEN,
-    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Staged CRM customers left-joined to ERP demographics and locations on ``cst_key``.
 
@@ -32,21 +42,13 @@ def dim_customers(
     everywhere; the location key is the ERP id without hyphens.  With
     ``null_safe`` a NULL customer key matches NULL ERP keys.  Both joins use
     the same left key, so the second reuses the first one's partitioning.
-
-    With ``hot_key_rows``, ERP keys holding more rows than that are spread
-    over several tasks (see ``operators.skew``); the rows are the same.
     """
-    demo = demographics.select(
-        strip_token(F.col("CID"), demographics_token).alias("_demo_key"), F.col("BDATE")
+    demo = demographics.select(strip_token(F.col("CID"), demographics_token).alias("_key"), F.col("BDATE"))
+    loc = locations.select(remove_hyphens(F.col("CID")).alias("_key"), F.col("CNTRY"))
+    demo, loc = (_with_every_key(customers, erp, null_safe) for erp in (demo, loc))
+    joined = customers.join(demo, customers["cst_key"].eqNullSafe(demo["_key"])).join(
+        loc, customers["cst_key"].eqNullSafe(loc["_key"])
     )
-    loc = locations.select(remove_hyphens(F.col("CID")).alias("_loc_key"), F.col("CNTRY"))
-    if hot_key_rows is not None and not null_safe:
-        joined = left_join_spreading_hot_keys(customers, demo, "cst_key", "_demo_key", hot_key_rows)
-        joined = left_join_spreading_hot_keys(joined, loc, "cst_key", "_loc_key", hot_key_rows)
-        return joined.select([F.col(src).alias(dst) for dst, src in CUSTOMER_COLUMNS])
-    joined = customers.join(
-        demo, _key_match(customers["cst_key"], demo["_demo_key"], null_safe), "left"
-    ).join(loc, _key_match(customers["cst_key"], loc["_loc_key"], null_safe), "left")
     return joined.select([F.col(src).alias(dst) for dst, src in CUSTOMER_COLUMNS])
 
 

@@ -33,7 +33,7 @@ def distinct_order_count(fact: DataFrame) -> DataFrame:
     return fact.agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.count_distinct("order_number").alias("distinct_orders"),
-        F.sum(F.when(F.col("order_number").isNull(), 1).otherwise(0)).cast("long").alias("null_order_numbers"),
+        F.count_if(F.col("order_number").isNull()).alias("null_order_numbers"),
     )
 
 

@@ -249,7 +249,7 @@ def sales_date_parse_report(raw_sales: DataFrame) -> DataFrame:
     order = parsed["sls_order_dt"]
 
     def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+        return F.count_if(cond)
 
     aggs = []
     for c in SALES_DATE_COLUMNS:

@@ -21,10 +21,10 @@ from starloom.schemas import (
     CRM_EXTRACTS,
     ERP_EXTRACTS,
     LOADED_TABLES,
+    STAGED_SCHEMAS,
     STAGING_TABLE,
     VIEWS,
     WAREHOUSE_SCHEMAS,
-    WAREHOUSE_TABLES,
 )
 from starloom.sources.extracts import ExtractSource, read_extracts
 from starloom.sources.store import TableStore, counts_frame
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 def _stage(spark: SparkSession, source: ExtractSource | str, store: TableStore, names: list[str]) -> DataFrame:
     extracts = read_extracts(spark, source, names)
-    staged = {STAGING_TABLE[n]: STAGING_STEPS[n](extracts[n]) for n in names}
+    staged = {STAGING_TABLE[n]: STAGING_STEPS[n](extracts[n]).to(STAGED_SCHEMAS[STAGING_TABLE[n]]) for n in names}
     counts = store.replace_all(staged)
     for table, rows in counts.items():
         log.info("loaded %d rows into %s", rows, table)
@@ -108,46 +108,33 @@ def publish_views(spark: SparkSession, store: TableStore) -> DataFrame:
     )
 
 
-# ERP keys with more rows than this are spread over several join tasks.
-HOT_KEY_ROWS = 1_000_000
-
-
 def build_warehouse(
     spark: SparkSession,
     store: TableStore,
     category_tokens: int = 1,
     null_safe: bool = False,
-    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Build both dimensions and the fact from the staging tables, replace them and publish the views.
 
     ``category_tokens`` and ``null_safe`` choose the product category key and
-    the NULL rule of the customer joins (see ``operators.dimensions``);
-    ``hot_key_rows`` is the row count above which an ERP customer key is
-    spread over several tasks (``None`` turns the check off).
+    the NULL rule of the customer joins (see ``operators.dimensions``).  The
+    warehouse tables appear in the catalog only once all of them are written,
+    so after a failed first build there is no warehouse to report from.
     """
-    for name in WAREHOUSE_TABLES:
-        store.declare(name, WAREHOUSE_SCHEMAS[name])
     staged = {STAGING_TABLE[n]: store.table(STAGING_TABLE[n]) for n in CRM_EXTRACTS + ERP_EXTRACTS}
-    if hot_key_rows is not None:
-        # A key can only be hot in a table with more rows than the threshold.
-        sizes = [store.recorded_rows(t) for t in ("erp_customer_demographics", "erp_customer_location")]
-        if all(n is not None and n <= hot_key_rows for n in sizes):
-            hot_key_rows = None
     frames = {
         "dim_customers": dimensions.dim_customers(
             staged["crm_customer_info"],
             staged["erp_customer_demographics"],
             staged["erp_customer_location"],
             null_safe=null_safe,
-            hot_key_rows=hot_key_rows,
         ),
         "dim_products": dimensions.dim_products(
             staged["crm_product_info"], staged["erp_product_categories"], category_tokens
         ),
         "fact_sales": dimensions.fact_sales(staged["crm_sales_details"]),
     }
-    counts = store.replace_all(frames)
+    counts = store.replace_all({name: df.to(WAREHOUSE_SCHEMAS[name]) for name, df in frames.items()})
     for table, rows in counts.items():
         log.info("loaded %d rows into %s", rows, table)
     publish_views(spark, store)

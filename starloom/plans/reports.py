@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators import sales
+from starloom.operators import dimensions, sales
 from starloom.operators.frames import union_all
 from starloom.schemas import WAREHOUSE_TABLES
 from starloom.sources.store import TableStore
@@ -69,6 +69,7 @@ def dashboard_reports(store: TableStore) -> dict[str, DataFrame]:
     aggregates, _ = aggregate_reports(store)
     fact, customers, products = (store.table(n) for n in ("fact_sales", "dim_customers", "dim_products"))
     kpis = sales.kpi_summary(fact, customers, products)
+    by_two_codes = dimensions.dim_products(store.table("crm_product_info"), store.table("erp_product_categories"), 2)
     return {
         "kpi_summary": kpis,
         "kpi_labels": sales.kpi_labels(kpis),
@@ -80,14 +81,18 @@ def dashboard_reports(store: TableStore) -> dict[str, DataFrame]:
         "marital_distribution": sales.marital_distribution(customers),
         "country_distribution": sales.country_distribution(customers),
         "products_by_category": sales.products_by_category(products),
+        "sales_by_category_two_token": sales.sales_by_category(sales.sales_by_product(fact, by_two_codes)),
+        "products_by_category_two_token": sales.products_by_category(by_two_codes),
         "customer_listing": customers,
         "product_listing": products,
     }
 
 
 def as_one_frame(reports: dict[str, DataFrame], source: str | None = None) -> DataFrame:
-    """Pack reports into one frame: report name, optional source, and each row as JSON text.
+    """Pack reports into one frame: report name, optional source, position and each row as JSON text.
 
+    ``position`` grows in the order of the report, with gaps, so sorting by it
+    restores the order.  NULL fields stay in the text.
     Rows stay distributed; nothing is collected.
     """
     parts = []
@@ -95,7 +100,8 @@ def as_one_frame(reports: dict[str, DataFrame], source: str | None = None) -> Da
         cols = [F.lit(name).alias("report")]
         if source is not None:
             cols.append(F.lit(source).alias("source"))
-        cols.append(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+        cols.append(F.monotonically_increasing_id().alias("position"))
+        cols.append(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row"))
         parts.append(df.select(*cols))
     return union_all(parts)
 

@@ -76,7 +76,7 @@ def _raw(spark: SparkSession, source: ExtractSource, name: str) -> DataFrame:
     if source.format == "parquet":
         return spark.read.parquet(path)
     if source.format == "csv":
-        return spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=False)
+        return spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, escape='"', multiLine=False)
     raise ValueError(f"unsupported extract format: {source.format}")
 
 

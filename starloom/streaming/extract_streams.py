@@ -20,7 +20,7 @@ from starloom.streaming import sales_stream as S
 
 def _lines(spark: SparkSession, source: ExtractSource | str) -> DataFrame:
     src = as_source(source)
-    return S.staged_sales_stream(spark, src.stream_path(S.SALES_EXTRACT), src.format, max_files_per_trigger=1)
+    return S.staged_sales_stream(spark, src.stream_path(S.SALES_EXTRACT), src.format)
 
 
 def _run(query) -> None:

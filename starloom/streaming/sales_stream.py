@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,24 @@ def raw_sales_schema() -> T.StructType:
 def staged_sales_stream(
     spark: SparkSession, path: str, file_format: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Staged sales lines read as a stream from ``path`` (a folder or a glob of extract files)."""
+    """Staged sales lines read as a stream from ``path`` (a folder or a glob of extract files).
+
+    CSV files whose header names other columns, or in another order, fail their
+    batch.  Parquet files already there must have all declared columns, or the
+    stream does not start.
+    """
     reader = spark.readStream.format(file_format)
     if file_format == "csv":
-        reader = reader.option("header", True).schema(
+        reader = reader.option("header", True).option("enforceSchema", False).schema(
             T.StructType([T.StructField(c, T.StringType(), True) for c, _ in EXTRACT_COLUMNS[SALES_EXTRACT]])
         )
     else:
+        try:
+            present = spark.read.parquet(path)
+        except AnalysisException:  # nothing has arrived yet
+            present = None
+        if present is not None:
+            bind_extract(present, SALES_EXTRACT, as_text=False)
         reader = reader.schema(raw_sales_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -7,9 +7,9 @@ from pyspark.sql import SparkSession
 from starloom.session import RECOMMENDED_CONF
 
 
-def data_dir(name: str) -> str:
-    """A folder of the test tables: sf0.001, sf0.01, sf0.1 or odd."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+# Python workers import the package from where the tests do.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(x for x in (ROOT, os.environ.get("PYTHONPATH")) if x)
 
 
 @pytest.fixture(scope="session")

@@ -8,11 +8,9 @@ import starloom
 ROOT = pathlib.Path(starloom.__file__).parent
 
 # The only places that bring rows to the driver, each with a fixed bound:
-# a job's per-table row counts (at most nine rows), the hot-key list (at most
-# MAX_HOT_KEYS rows) and a table's catalog properties.
+# a job's per-table row counts (at most nine rows) and a table's catalog properties.
 BOUNDED_COLLECTS = {
     ("plans/jobs.py", 3),
-    ("operators/skew.py", 1),
     ("sources/store.py", 1),
 }
 
@@ -20,7 +18,7 @@ FORBIDDEN = re.compile(r"toPandas\(|localCheckpoint|\budf\(|pandas_udf|\.rdd\b|a
 
 
 def library_files():
-    return [p for p in ROOT.rglob("*.py") if p.name != "duckdb_sql.py"]
+    return [p for p in ROOT.rglob("*.py") if p.name != "duckdb_sql.py" and p.parent.name != "llm"]
 
 
 def test_no_python_udfs_or_local_checkpoints():

@@ -186,7 +186,7 @@ def test_latest_customer_rows_ties_and_missing(spark):
 
 def test_dimensions_keep_crm_rows_when_erp_keys_unique(spark):
     from starloom.plans.extract_reports import ExtractStar
-    from conftest import data_dir
+    from compare import data_dir
 
     star = ExtractStar(spark, data_dir("sf0.01"))
     customers = star.staged("crm_cust_info")

@@ -1,38 +1,30 @@
-"""Spreading hot join keys gives exactly the rows of the plain left join."""
+"""Very frequent join keys give exactly the rows of the plain left joins."""
 
 from pyspark.sql import functions as F
 
 from compare import norm_rows
-from conftest import data_dir
 from starloom.operators import dimensions
-from starloom.operators.skew import hot_keys, left_join_spreading_hot_keys
-from starloom.plans.extract_reports import ExtractStar
 
 
 def rows(df):
     return sorted(norm_rows(df.collect()), key=repr)
 
 
-def test_hot_key_join_equals_plain_join(spark):
-    left = spark.createDataFrame(
-        [(1, "hot"), (2, "hot"), (3, "warm"), (4, None), (5, "cold"), (6, "none")], "id bigint, k string"
-    )
-    # One key holds most right rows, with exact copies among them.
-    right_rows = [("hot", i % 7) for i in range(500)] + [("warm", i) for i in range(30)] + [("cold", 1), (None, 2)]
-    right = spark.createDataFrame(right_rows, "rk string, v bigint")
-    plain = left.join(right, left["k"] == right["rk"], "left")
-    spread = left_join_spreading_hot_keys(left, right, "k", "rk", hot_rows=20)
-    assert sorted(r["_hot_key"] for r in hot_keys(right, "rk", 20).collect()) == ["hot", "warm"]
-    assert rows(spread) == rows(plain)
-
-
-def test_dim_customers_with_hot_key_spreading(spark):
-    star = ExtractStar(spark, data_dir("odd"))
-    args = (star.staged("crm_cust_info"), star.staged("erp_cust_az12"), star.staged("erp_loc_a101"))
-    plain = dimensions.dim_customers(*args)
-    spread = dimensions.dim_customers(*args, hot_key_rows=1)
-    assert rows(spread) == rows(plain)
-    assert spread.where(F.col("customer_key").isNull()).count() == plain.where(F.col("customer_key").isNull()).count()
+def test_dim_customers_with_one_hot_key_equals_plain_left_joins(spark):
+    # Customers made up for the test; one ERP key holds most rows, with exact copies among them.
+    customers = spark.createDataFrame(
+        [(1, "HOT"), (2, "HOT"), (3, "WARM"), (4, None), (5, "NONE")], "cst_id bigint, cst_key string"
+    ).select("cst_id", "cst_key", *[F.lit(None).cast("string").alias(c) for c in ("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")], F.lit(None).cast("date").alias("cst_create_date"))
+    demo = spark.createDataFrame([("NASAHOT", i % 7) for i in range(500)] + [("WARM", 1), (None, 2)], "CID string, n int")
+    demo = demo.select("CID", F.date_add(F.lit("2000-01-01").cast("date"), "n").alias("BDATE"), F.lit("M").alias("GEN"))
+    loc = spark.createDataFrame([("H-OT", "DE"), ("HOT", "FR"), (None, "US")], "CID string, CNTRY string")
+    for null_safe in (False, True):
+        same = (lambda a, b: a.eqNullSafe(b)) if null_safe else (lambda a, b: a == b)
+        d = demo.select(F.regexp_replace("CID", "NASA", "").alias("d"), "BDATE")
+        c = loc.select(F.regexp_replace("CID", "-", "").alias("l"), "CNTRY")
+        want = customers.join(d, same(customers["cst_key"], d["d"]), "left").join(c, same(customers["cst_key"], c["l"]), "left")
+        got = dimensions.dim_customers(customers, demo, loc, null_safe)
+        assert rows(got.select("customer_id", "birth_date", "country")) == rows(want.select("cst_id", "BDATE", "CNTRY"))
 
 
 def test_weighted_customers_equal_the_materialised_dimension(spark):

@@ -1,18 +1,18 @@
 """Staging, warehouse build, views, refresh and export jobs on small extract folders."""
 
+import json
 import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from compare import norm_rows
-from conftest import data_dir
+from compare import data_dir, norm_rows
 from starloom.operators import sales
 from starloom.plans import extract_reports as R
 from starloom.plans import jobs, reports
-from starloom.schemas import CRM_EXTRACTS, ERP_EXTRACTS, LOADED_TABLES
-from starloom.sources.jdbc import export_tables
+from starloom.schemas import CRM_EXTRACTS, ERP_EXTRACTS, LOADED_TABLES, STAGED_SCHEMAS, WAREHOUSE_SCHEMAS
+from starloom.sources.jdbc import compare_rows, export_tables
 from starloom.sources.store import TableStore
 
 SMALL = "sf0.001"
@@ -142,6 +142,12 @@ def test_dashboard_bundle(spark, scratch_dir):
     per_report = dict(bundle.groupBy("report").count().collect())
     assert per_report["kpi_summary"] == 1 and per_report["top_customers"] == 10
     assert per_report["customer_listing"] == store.table("dim_customers").count()
+    for name, report in reports.dashboard_reports(store).items():
+        if per_report.get(name, 0) <= 100:
+            packed = bundle.where(F.col("report") == name).orderBy("position").collect()
+            want = [json.loads(x) for x in report.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toPandas().iloc[:, 0]]
+            assert [json.loads(r["row"]) for r in packed] == want, name
+            assert all(set(json.loads(r["row"])) == set(report.columns) for r in packed)
 
 
 def test_jdbc_round_trip_private_database(spark, scratch_dir):
@@ -152,8 +158,11 @@ def test_jdbc_round_trip_private_database(spark, scratch_dir):
     tables = {n: store.table(n) for n in ("dim_customers", "dim_products", "fact_sales")}
     result = export_tables(spark, tables, url, props).collect()
     assert all(r.same and r.rows_written == r.rows_read for r in result)
-    again = export_tables(spark, tables, url, props, verify="counts").collect()
+    split = {"dim_customers": "customer_id", "dim_products": "product_id", "fact_sales": "order_date"}
+    again = export_tables(spark, tables, url, props, split_by=split).collect()
     assert [r.rows_read for r in again] == [r.rows_read for r in result] and all(r.same for r in again)
+    changed = store.table("dim_products").withColumn("product_name", F.concat("product_name", F.lit("!")))
+    assert compare_rows(store.table("dim_products"), changed) == (changed.count(), False)
 
 
 def test_refresh_from_csv_extracts_equals_parquet(spark, scratch_dir):
@@ -201,12 +210,18 @@ def test_refresh_from_system_named_csv_folders(spark, scratch_dir):
     assert rows(from_csv.table("dim_customers")) == rows(from_parquet.table("dim_customers"))
 
 
-def test_build_with_hot_key_spreading_gives_the_same_dimension(spark, scratch_dir):
-    plain, spread = new_store(spark, scratch_dir), new_store(spark, scratch_dir)
-    for store in (plain, spread):
-        jobs.stage_crm(spark, data_dir("odd"), store)
-        jobs.stage_erp(spark, data_dir("odd"), store)
-    jobs.build_warehouse(spark, plain, hot_key_rows=None)
-    # Every key with more than one ERP row counts as hot here.
-    jobs.build_warehouse(spark, spread, hot_key_rows=1)
-    assert rows(spread.table("dim_customers")) == rows(plain.table("dim_customers"))
+def test_failed_first_build_leaves_no_warehouse(spark, scratch_dir):
+    store = new_store(spark, scratch_dir)
+    jobs.stage_crm(spark, data_dir(SMALL), store)
+    with pytest.raises(Exception):
+        jobs.build_warehouse(spark, store)  # the ERP tables are missing
+    with pytest.raises(reports.WarehouseNotReady):
+        reports.aggregate_reports(store)
+
+
+def test_stored_tables_have_the_declared_schema(spark, scratch_dir):
+    store = new_store(spark, scratch_dir)
+    jobs.full_refresh(spark, data_dir(SMALL), store)
+    declared = STAGED_SCHEMAS | WAREHOUSE_SCHEMAS
+    for name in LOADED_TABLES:
+        assert store.table(name).dtypes == [(f.name, f.dataType.simpleString()) for f in declared[name]], name

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from starloom.plans import extract_reports as R
 from starloom.sources.extracts import ExtractSource, read_extract
 
@@ -90,3 +90,27 @@ def test_sales_facts_preaggregate_before_joining(spark):
     # The fact reaches the join only after a partial and a final aggregation by customer_id.
     join_at = text.index("SortMergeJoin")
     assert text.count("HashAggregate", join_at) >= 2
+
+
+def test_csv_files_with_columns_in_another_order_are_not_mixed_up(spark, scratch_dir):
+    # Two made-up category files; the second has two columns exchanged.
+    folder = f"{scratch_dir}/erp_px_cat_g1v2.csv"
+    import os
+
+    os.makedirs(folder)
+    for name, header, row in (("a", "ID,CAT,SUBCAT,MAINTENANCE", "AA_BB,Cat,Sub,Yes"), ("b", "ID,SUBCAT,CAT,MAINTENANCE", "CC_DD,Sub,Cat,No")):
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(f"{header}\n{row}\n")
+    from starloom.sources.extracts import ExtractSource, read_extract
+
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        read_extract(spark, ExtractSource(scratch_dir, "csv"), "erp_px_cat_g1v2").collect()
+
+
+def test_counts_of_an_empty_extract_are_zero(spark):
+    from starloom.operators.orders import distinct_order_count
+    from starloom.operators.quality import sales_date_parse_report
+
+    empty = spark.createDataFrame([], "sls_order_dt bigint, sls_ship_dt bigint, sls_due_dt bigint")
+    assert [tuple(r)[1:5] for r in sales_date_parse_report(empty).collect()] == [(0, 0, 0, 0)] * 3
+    assert tuple(distinct_order_count(spark.createDataFrame([], "order_number string")).first()) == (0, 0, 0)

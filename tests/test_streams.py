@@ -6,8 +6,7 @@ import shutil
 
 import pytest
 
-from compare import norm_rows
-from conftest import data_dir
+from compare import data_dir, norm_rows
 from starloom.plans import extract_reports as R
 from starloom.streaming import sales_stream as S
 
