@@ -102,7 +102,7 @@ def signed(docs: DataFrame) -> DataFrame:
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
-    """doc_id and ``items``: its shingles, sorted, the second and later copies of one renumbered.
+    """doc_id, leads, follows and ``items``: the shingles, sorted, the second and later copies of one renumbered.
 
     Two multisets overlap in as many shingles as these plain sets have in common.
     """
@@ -118,9 +118,9 @@ def occurrences(docs: DataFrame) -> DataFrame:
                 sizes = np.bincount(owners, weights, part.num_rows).astype(np.int64)
                 items = items[np.lexsort((items, np.repeat(owners, weights)))].view(np.int64)
                 lists = pa.LargeListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))), pa.array(items))
-                yield pa.record_batch({"doc_id": part["doc_id"], "items": lists.cast(pa.list_(pa.int64()))})
+                yield pa.record_batch({"doc_id": part["doc_id"], "items": lists.cast(pa.list_(pa.int64())), "leads": part["leads"], "follows": part["follows"]})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, items array<long>")
+    return docs.select("doc_id", "text", "leads", "follows").mapInArrow(run, "doc_id long, items array<long>, leads boolean, follows boolean")
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -142,13 +142,22 @@ def verified(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
             keep = [similarity(*(s[k].values.to_numpy(zero_copy_only=False) for s in sides)) >= threshold for k in range(batch.num_rows)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = items.select(F.col("doc_id").alias("a"), F.col("items").alias("left"))
-    right = items.select(F.col("doc_id").alias("b"), F.col("items").alias("right"))
+    # Only a text that leads a band can be a ``b``, and only one that follows another an ``a``.
+    left = items.where("follows").select(F.col("doc_id").alias("a"), F.col("items").alias("left"))
+    right = items.where("leads").select(F.col("doc_id").alias("b"), F.col("items").alias("right"))
     close = F.least(F.size("left"), F.size("right")) >= threshold * F.greatest(F.size("left"), F.size("right"))
     both = pairs.join(left, "a").join(right, "b").where(close)
     return both.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def across_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose texts lie in different components; a text that ``groups`` does not list is its own."""
+    for side in ("a", "b"):
+        own = groups.select(F.col("id").alias(side), F.col("component_id").alias(f"of_{side}"))
+        pairs = pairs.join(own, side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
+    return pairs.where("of_a != of_b").select("a", "b")
+
+
 def links_across(rows: DataFrame, items: DataFrame, threshold: float, block_size: int = 400) -> DataFrame:
     """Links between rows (band, id, component_id) of one band whose components differ so far."""
 
@@ -170,7 +179,7 @@ def links_across(rows: DataFrame, items: DataFrame, threshold: float, block_size
                     merged = {c: new if m == old else m for c, m in merged.items()}
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    dealt = block_pairs(rows, "band", "id", block_size).join(items, F.col("id") == items["doc_id"]).drop("doc_id")
+    dealt = block_pairs(rows, "band", "id", block_size).join(items.select("doc_id", "items"), F.col("id") == F.col("doc_id")).drop("doc_id")
     return dealt.groupBy("band", "blocks").applyInPandas(run, "a long, b long")
 
 
@@ -183,9 +192,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     resemble nothing and are kept.  Rows with a null doc_id have no group and
     are kept; rows that share a doc_id count as one document.
 
-    Equal texts are merged before anything is compared.  In each band the
-    texts are first compared with the smallest id only; what then still lies in
-    different groups of one band is compared pair by pair, in blocks.
+    Equal texts are merged before anything is compared.  The smallest id of a
+    band leads it.  Each text is first compared with the leader it shares most
+    bands with, then with those of its leaders that still lie in another group;
+    what after that lies in different groups of one band is compared pair by
+    pair, in blocks.
     """
     rows = written(signed(docs), "signatures")
     texts = rows.where("bag is not null and doc_id is not null")
@@ -195,17 +206,23 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     leaders = entries.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("_last")).where("b < _last").drop("_last")
     shared = written(entries.join(leaders, "band").select("band", "id", "b"), "candidates")
     discard(entries)
-    pairs = shared.where("id > b").select(F.col("id").alias("a"), "b").distinct()
-    involved = shared.select(F.col("id").alias("doc_id")).distinct()
-    items = written(occurrences(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
-    links = written(verified(pairs, items, threshold), "links")
-    groups = components(links)
+    pairs = written(shared.where("id > b").groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("bands")), "pairs")
+    involved = shared.groupBy(F.col("id").alias("doc_id")).agg(F.bool_or(F.col("id") == F.col("b")).alias("leads"), F.bool_or(F.col("id") > F.col("b")).alias("follows"))
+    # Repeated ids go before the texts become shingles, while the join still has them side by side.
+    texts_involved = docs.select("doc_id", "text").join(involved, "doc_id").dropDuplicates(["doc_id"])
+    items = written(occurrences(texts_involved), "shingles")
+    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b"))
+    links = written(verified(nearest, items, threshold), "links")
+    apart = across_groups(pairs, components(links))
+    other = written(verified(apart, items, threshold), "links")
+    links_so_far = links.unionByName(other)
+    groups = components(links_so_far)
     placed = shared.join(groups, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("component_id"))
     open_ = placed.groupBy("band").agg(F.min("component_id").alias("_a"), F.max("component_id").alias("_b")).where("_a < _b")
     more = written(links_across(placed.join(open_.select("band"), "band"), items, threshold), "links")
     if not more.isEmpty():
-        groups = components(links.unionByName(more))
-    discard(shared, items, links, more)
+        groups = components(links_so_far.unionByName(more))
+    discard(shared, pairs, items, links, other, more)
     first = texts.groupBy("bag").agg(F.min("doc_id").alias("id"))
     named = first.join(groups, "id", "left").select("bag", F.coalesce("component_id", "id").alias("component_id"))
     found = rows.join(named, "bag", "left")
