@@ -111,10 +111,12 @@ def account_concentration(fact: DataFrame, n: int = TOP_N) -> DataFrame:
     per_customer = fact.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_lines"), F.sum(cents(F.col("sales_amount"))).alias("_cents")
     )
+    # Lines without an id sort last and go after the limit: a filter before it
+    # would move below the aggregate and make the fact be read twice.
     ranked = (
-        per_customer.where(F.col("customer_id").isNotNull())
-        .orderBy(F.desc("order_lines"), F.asc("customer_id"))
+        per_customer.orderBy(F.col("customer_id").isNull(), F.desc("order_lines"), F.asc("customer_id"))
         .limit(n)
+        .where(F.col("customer_id").isNotNull())
         .withColumn("_total", F.lit(False))
     )
     totals = per_customer.agg(

@@ -410,6 +410,18 @@ FROM credited c JOIN dim_products p ON p.product_id = c.credited_id
 GROUP BY p.product_id, p.product_name, p.category, p.subcategory
 ORDER BY total_sales DESC NULLS FIRST, product_id"""
 
+SALES_BY_PRODUCT_LINE_SQL = _star() + """,
+lines AS (SELECT row_number() OVER () AS line_id, * FROM fact_sales),
+credited AS (
+  SELECT l.*, p.product_line
+  FROM lines l JOIN dim_products p ON l.product_key = p.product_key
+  QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY coalesce(p.start_date <= l.order_date, false) DESC,
+                             p.start_date DESC NULLS LAST, p.product_id DESC) = 1)
+SELECT product_line, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(count(order_number) AS BIGINT) AS order_count, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(CAST(sales_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_sales
+FROM credited GROUP BY 1, 2, 3"""
+
 DISTINCT_ORDER_COUNT_SQL = _star() + """
 SELECT CAST(count(*) AS BIGINT) AS order_lines, CAST(count(DISTINCT order_number) AS BIGINT) AS distinct_orders,
        CAST(count(*) FILTER (WHERE order_number IS NULL) AS BIGINT) AS null_order_numbers

@@ -333,6 +333,12 @@ def sales_by_product_valid_version(spark, source):
     return versions.sales_by_product_valid_version(star.fact(), star.products())
 
 
+def sales_by_product_line(spark, source):
+    """Sales per product line and month, each line under the version valid on its order date."""
+    star = ExtractStar(spark, source)
+    return versions.sales_by_product_line(star.fact(), star.products())
+
+
 # Order counts
 
 
