@@ -102,9 +102,11 @@ def signed(docs: DataFrame) -> DataFrame:
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
-    """doc_id, leads, follows and ``items``: the shingles, sorted, the second and later copies of one renumbered.
+    """``docs`` (doc_id, text, leads, leaders) with ``items`` for the text: its shingles, further copies of one renumbered.
 
-    Two multisets overlap in as many shingles as these plain sets have in common.
+    Two multisets overlap in as many shingles as these plain sets have in
+    common.  Items are 32-bit hashes, half the size of the shingles' own: two
+    texts of n words then seem to share about n * n / 2**32 items too many.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +116,12 @@ def occurrences(docs: DataFrame) -> DataFrame:
                 first = np.cumsum(weights) - weights
                 copy = np.arange(int(weights.sum())) - np.repeat(first, weights)
                 items = np.repeat(shingles, weights)
-                items = np.where(copy > 0, mix(items + copy.astype(np.uint64) * _C[1]), items)
-                sizes = np.bincount(owners, weights, part.num_rows).astype(np.int64)
-                items = items[np.lexsort((items, np.repeat(owners, weights)))].view(np.int64)
-                lists = pa.LargeListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))), pa.array(items))
-                yield pa.record_batch({"doc_id": part["doc_id"], "items": lists.cast(pa.list_(pa.int64())), "leads": part["leads"], "follows": part["follows"]})
+                items = np.where(copy > 0, mix(items + copy.astype(np.uint64) * _C[1]), items).astype(np.uint32).view(np.int32)
+                sizes = np.bincount(owners, weights, part.num_rows).astype(np.int32)
+                lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes, dtype=np.int32))), pa.array(items))
+                yield pa.record_batch([part["doc_id"], part["leads"], part["leaders"], lists], ["doc_id", "leads", "leaders", "items"])
 
-    return docs.select("doc_id", "text", "leads", "follows").mapInArrow(run, "doc_id long, items array<long>, leads boolean, follows boolean")
+    return docs.select("doc_id", "text", "leads", "leaders").mapInArrow(run, "doc_id long, leads boolean, leaders array<long>, items array<int>")
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -133,54 +134,56 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return common / (len(both) - common)
 
 
-def verified(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` (a, b) whose texts are at least as similar as ``threshold``."""
+def leader_similarities(items: DataFrame) -> DataFrame:
+    """Rows (id, b, similarity) for all texts and their ``leaders`` b."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [batch[c] for c in ("left", "right")]
-            keep = [similarity(*(s[k].values.to_numpy(zero_copy_only=False) for s in sides)) >= threshold for k in range(batch.num_rows)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            found = [similarity(*(s[k].values.to_numpy(zero_copy_only=False) for s in sides)) for k in range(batch.num_rows)]
+            yield pa.record_batch([batch["id"], batch["b"], pa.array(found, pa.float64())], ["id", "b", "similarity"])
 
-    # Only a text that leads a band can be a ``b``, and only one that follows another an ``a``.
-    left = items.where("follows").select(F.col("doc_id").alias("a"), F.col("items").alias("left"))
+    left = items.select(F.col("doc_id").alias("id"), F.explode("leaders").alias("b"), F.col("items").alias("left"))
     right = items.where("leads").select(F.col("doc_id").alias("b"), F.col("items").alias("right"))
-    close = F.least(F.size("left"), F.size("right")) >= threshold * F.greatest(F.size("left"), F.size("right"))
-    both = pairs.join(left, "a").join(right, "b").where(close)
-    return both.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    return left.join(right, "b").select("id", "b", "left", "right").mapInArrow(run, "id long, b long, similarity double")
 
 
-def across_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose texts lie in different components; a text that ``groups`` does not list is its own."""
-    for side in ("a", "b"):
-        own = groups.select(F.col("id").alias(side), F.col("component_id").alias(f"of_{side}"))
-        pairs = pairs.join(own, side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
-    return pairs.where("of_a != of_b").select("a", "b")
+def undecided(placed: DataFrame, threshold: float) -> DataFrame:
+    """Rows (group, id, component_id) of texts that may still be linked to one of another component.
+
+    ``placed`` has band, id, component_id and the similarity to the band's
+    leader.  One minus similarity is a distance, so two texts can only be
+    linked if their distances from the leader differ by at most one minus
+    ``threshold``: they lie in one ring around the leader or in neighbouring
+    ones.  A group is a pair of neighbouring rings.
+    """
+    ring = F.floor((1 - F.col("similarity")) / (1.01 * (1 - threshold) + 1e-6))
+    rings = placed.withColumn("ring", F.explode(F.array(ring, ring + 1)))
+    rings = rings.select(F.xxhash64("band", "ring").alias("group"), "id", "component_id")
+    mixed = rings.groupBy("group").agg(F.min("component_id").alias("_a"), F.max("component_id").alias("_b")).where("_a < _b")
+    return rings.join(mixed.select("group"), "group")
 
 
 def links_across(rows: DataFrame, items: DataFrame, threshold: float, block_size: int = 400) -> DataFrame:
-    """Links between rows (band, id, component_id) of one band whose components differ so far."""
+    """Links between rows (group, id, component_id) of one group whose components differ so far."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         out = []
-        own = group["component_id"].tolist()
-        merged = {c: c for c in own}
-        ids, blocks, lists = group["id"].tolist(), group["block"].tolist(), group["items"].tolist()
-        apart = group["blocks"].iloc[0]
-        apart = apart["first"] != apart["second"]
-        for i in range(len(ids)):
-            for j in range(i):
-                if merged[own[i]] == merged[own[j]] or apart and blocks[i] == blocks[j]:
-                    continue
-                small, large = sorted((len(lists[i]), len(lists[j])))
-                if small >= threshold * large and similarity(lists[i], lists[j]) >= threshold:
+        component, ids, lists = group["component_id"].to_numpy().copy(), group["id"].tolist(), group["items"].tolist()
+        sizes, block = group["items"].map(len).to_numpy(), group["block"].to_numpy()
+        blocks = group["blocks"].iloc[0]
+        # Rows of one block meet in that block's own group.
+        within = blocks["first"] == blocks["second"]
+        for i in range(1, len(ids)):
+            size = np.minimum(sizes[:i], sizes[i]) >= threshold * np.maximum(sizes[:i], sizes[i])
+            for j in np.flatnonzero(size & (component[:i] != component[i]) & (within | (block[:i] != block[i]))):
+                if component[i] != component[j] and similarity(lists[i], lists[j]) >= threshold:
                     out.append((ids[i], ids[j]))
-                    old, new = merged[own[i]], merged[own[j]]
-                    merged = {c: new if m == old else m for c, m in merged.items()}
+                    component[component == component[j]] = component[i]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    dealt = block_pairs(rows, "band", "id", block_size).join(items.select("doc_id", "items"), F.col("id") == F.col("doc_id")).drop("doc_id")
-    return dealt.groupBy("band", "blocks").applyInPandas(run, "a long, b long")
+    dealt = block_pairs(rows, "group", "id", block_size).join(items.select("doc_id", "items"), F.col("id") == F.col("doc_id")).drop("doc_id")
+    return dealt.groupBy("group", "blocks").applyInPandas(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -193,10 +196,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     are kept; rows that share a doc_id count as one document.
 
     Equal texts are merged before anything is compared.  The smallest id of a
-    band leads it.  Each text is first compared with the leader it shares most
-    bands with, then with those of its leaders that still lie in another group;
-    what after that lies in different groups of one band is compared pair by
-    pair, in blocks.
+    band leads it, and each text is first compared with its leaders only; what
+    after that lies in different groups of one band is compared pair by pair,
+    in blocks, where its distances from the leader allow a link.
     """
     rows = written(signed(docs), "signatures")
     texts = rows.where("bag is not null and doc_id is not null")
@@ -206,23 +208,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     leaders = entries.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("_last")).where("b < _last").drop("_last")
     shared = written(entries.join(leaders, "band").select("band", "id", "b"), "candidates")
     discard(entries)
-    pairs = written(shared.where("id > b").groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("bands")), "pairs")
-    involved = shared.groupBy(F.col("id").alias("doc_id")).agg(F.bool_or(F.col("id") == F.col("b")).alias("leads"), F.bool_or(F.col("id") > F.col("b")).alias("follows"))
+    # A text has at most one leader for each of its bands.
+    led = F.col("id") > F.col("b")
+    involved = shared.groupBy(F.col("id").alias("doc_id")).agg(F.bool_or(~led).alias("leads"), F.collect_set(F.when(led, F.col("b"))).alias("leaders"))
     # Repeated ids go before the texts become shingles, while the join still has them side by side.
     texts_involved = docs.select("doc_id", "text").join(involved, "doc_id").dropDuplicates(["doc_id"])
     items = written(occurrences(texts_involved), "shingles")
-    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b"))
-    links = written(verified(nearest, items, threshold), "links")
-    apart = across_groups(pairs, components(links))
-    other = written(verified(apart, items, threshold), "links")
-    links_so_far = links.unionByName(other)
-    groups = components(links_so_far)
-    placed = shared.join(groups, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("component_id"))
-    open_ = placed.groupBy("band").agg(F.min("component_id").alias("_a"), F.max("component_id").alias("_b")).where("_a < _b")
-    more = written(links_across(placed.join(open_.select("band"), "band"), items, threshold), "links")
+    compared = written(leader_similarities(items), "similarities")
+    links = compared.where(F.col("similarity") >= threshold).select(F.col("id").alias("a"), "b")
+    groups = components(links)
+    placed = shared.join(groups, "id", "left").join(compared, ["id", "b"], "left")
+    placed = placed.select("band", "id", F.coalesce("component_id", "id").alias("component_id"), F.coalesce("similarity", F.lit(1.0)).alias("similarity"))
+    open_ = written(undecided(placed, threshold), "undecided")
+    more = written(links_across(open_, items, threshold), "links")
     if not more.isEmpty():
-        groups = components(links_so_far.unionByName(more))
-    discard(shared, pairs, items, links, other, more)
+        groups = components(links.unionByName(more))
+    discard(shared, items, compared, open_, more)
     first = texts.groupBy("bag").agg(F.min("doc_id").alias("id"))
     named = first.join(groups, "id", "left").select("bag", F.coalesce("component_id", "id").alias("component_id"))
     found = rows.join(named, "bag", "left")

@@ -72,6 +72,21 @@ def test_near_duplicates_link_similar_texts_only(spark):
     assert all(got[k] == (k, True) for k in (900, 901, 902, 905, 906))
 
 
+def test_links_between_followers_of_an_unlike_leader_are_found(spark):
+    """Texts 2 to 4 share bands with the leader 1 but are only similar to one another, and 5 is similar to 1."""
+    items = {1: range(100), 2: range(40, 140), 3: range(42, 142), 4: range(44, 144), 5: range(5, 100), 6: [*range(30), *range(500, 570)]}
+    rows = [(k, k == 1, [] if k == 1 else [1], list(v)) for k, v in items.items()]
+    table = spark.createDataFrame(rows, "doc_id long, leads boolean, leaders array<long>, items array<int>")
+    found = {r["id"]: r["similarity"] for r in near_duplicates.leader_similarities(table).collect()}
+    assert found == {k: len({*v} & {*items[1]}) / len({*v} | {*items[1]}) for k, v in items.items() if k != 1}
+    placed = [(7, k, 1 if k == 5 else k, found.get(k, 1.0)) for k in items]
+    open_ = near_duplicates.undecided(spark.createDataFrame(placed, "band long, id long, component_id long, similarity double"), 0.8)
+    for block_size in (2, 400):
+        links = near_duplicates.links_across(open_, table, 0.8, block_size).collect()
+        groups = {r["id"]: r["component_id"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+        assert groups == {2: 2, 3: 2, 4: 2}
+
+
 def test_signatures_estimate_weighted_similarity():
     common, own = np.arange(1, 301, dtype=np.uint64), np.arange(1000, 1100, dtype=np.uint64)
     shingles = np.concatenate((common, common, own))
