@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.llm.fm_index import PassageIndex
 from starloom.llm.tables import block_pairs, discard, written
@@ -83,34 +84,21 @@ def named_fragments(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, row long, first long, last long, name long, digest long")
 
 
-def kept_digest(words: Words, k: int, gone: np.ndarray | None = None) -> str:
-    """SHA-256 of the k-th text's words, without those marked ``gone``, joined by single spaces."""
-    a, b = words.first[k], words.first[k + 1]
-    starts, ends = words.starts[a:b], words.ends[a:b]
-    if gone is not None:
-        starts, ends = starts[~gone], ends[~gone]
-    return hashlib.sha256(b" ".join(words.data[x:y].tobytes() for x, y in zip(starts.tolist(), ends.tolist()))).hexdigest()
-
-
-def read_texts(docs: DataFrame) -> DataFrame:
-    """Finish texts without shared fragments; keep the text and cut out the asked fragments of the others."""
+def cut_fragments(docs: DataFrame) -> DataFrame:
+    """The word hashes of the ``asked`` fragments of rows (doc_id, text, asked): doc_id, name, digest, words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words = Words(part["text"])
-                out = []
-                for k, (text, asked) in enumerate(zip(part["text"], part["asked"].to_pylist())):
-                    own = words.hashes[words.first[k] : words.first[k + 1]].view(np.int64)
-                    cut = [{"name": x["name"], "digest": x["digest"], "words": own[x["first"] : x["last"] + WINDOW]} for x in asked or [] if x["carrier"]]
-                    out.append((len(own), None if asked else kept_digest(words, k), text.as_py() if asked else None, cut))
-                counts, digests, texts, cuts = map(list, zip(*out))
-                kind = pa.list_(pa.struct([("name", pa.int64()), ("digest", pa.int64()), ("words", pa.list_(pa.int64()))]))
-                data = [part["doc_id"], part["row"], pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string()), pa.array(cuts, kind)]
-                yield pa.record_batch(data, ["doc_id", "row", "n_words", "kept_sha256", "text", "cuts"])
+                words, out = Words(part["text"]), []
+                hashes = words.hashes.view(np.int64)
+                for k, (doc_id, asked) in enumerate(zip(part["doc_id"].to_pylist(), part["asked"].to_pylist())):
+                    own = hashes[words.first[k] : words.first[k + 1]]
+                    out += [(doc_id, x["name"], x["digest"], own[x["first"] : x["last"] + WINDOW]) for x in asked]
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["doc_id", "name", "digest", "words"])
 
-    cuts = "array<struct<name: long, digest: long, words: array<long>>>"
-    return docs.mapInArrow(run, f"doc_id long, row long, n_words long, kept_sha256 string, text string, cuts {cuts}")
+    return docs.mapInArrow(run, "doc_id long, name long, digest long, words array<long>")
 
 
 def search_shard(group: pd.DataFrame) -> pd.DataFrame:
@@ -123,11 +111,8 @@ def search_shard(group: pd.DataFrame) -> pd.DataFrame:
     return found.assign(begin=begin - index.first[which], end=end - index.first[which])
 
 
-def with_repeats(docs: DataFrame) -> DataFrame:
-    """One row (doc_id, row, n_words, kept_sha256, text, gone) for each row of ``docs`` (doc_id, row, text).
-
-    ``gone`` lists the spans of words to remove; ``text`` is null where there are none to look for.
-    """
+def repeats(docs: DataFrame) -> DataFrame:
+    """doc_id, row and ``gone``, the spans of words to remove, for those rows of ``docs`` (doc_id, row, text) that have any."""
     every = written(named_fragments(docs.where("doc_id is not null")), "fragments")
     names = every.groupBy("name").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")).where("_a < _b").select("name")
     shared = written(every.join(names, "name"), "fragments")
@@ -135,35 +120,40 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     carriers = shared.groupBy("name", "digest").agg(F.min(F.struct("doc_id", "row", "first")).alias("carrier"))
     spots = written(shared.join(carriers, ["name", "digest"]), "fragments")
     discard(shared)
-    is_carrier = F.col("carrier") == F.struct("doc_id", "row", "first")
-    asked = spots.groupBy("doc_id", "row").agg(F.collect_list(F.struct("name", "digest", "first", "last", is_carrier.alias("carrier"))).alias("asked"))
-    texts = written(read_texts(docs.join(asked, ["doc_id", "row"], "left").select("doc_id", "row", "text", "asked")), "texts")
-    cuts = texts.select("doc_id", F.explode("cuts").alias("cut")).select("doc_id", "cut.*")
+    own = spots.where(F.col("carrier") == F.struct("doc_id", "row", "first")).dropDuplicates(["name", "digest"])
+    asked = own.groupBy("doc_id", "row").agg(F.collect_list(F.struct("name", "digest", "first", "last")).alias("asked"))
+    # Repeated rows have equal texts: one of them is enough.
+    texts = docs.join(asked, ["doc_id", "row"]).dropDuplicates(["doc_id", "row"]).select("doc_id", "text", "asked")
+    cuts = written(cut_fragments(texts), "cuts")
     dealt = block_pairs(cuts, "name", "digest", BLOCK_FRAGMENTS)
     shards = max(1, cuts.count() // SHARD_FRAGMENTS)
     shard = F.pmod(F.xxhash64("name", "blocks"), F.lit(shards))
     kinds = "name long, digest long, begin long, end long"
     found = written(dealt.select("doc_id", "name", "digest", "words", shard.alias("shard")).groupBy("shard").applyInPandas(search_shard, kinds), "repeats")
+    discard(cuts)
     # A later copy of a whole fragment goes entirely; the first document with it loses what yet earlier ones have.
     copies = spots.where("doc_id > carrier.doc_id").select("doc_id", "row", F.col("first").alias("begin"), (F.col("last") + WINDOW).alias("end"))
     firsts = spots.where("doc_id = carrier.doc_id").join(found, ["name", "digest"])
     firsts = firsts.select("doc_id", "row", (F.col("first") + F.col("begin")).alias("begin"), (F.col("first") + F.col("end")).alias("end"))
-    gone = copies.unionByName(firsts).groupBy("doc_id", "row").agg(F.collect_list(F.struct("begin", "end")).alias("gone"))
-    open_ = texts.where("text is not null").drop("cuts").join(gone, ["doc_id", "row"], "left")
-    return texts.where("text is null").drop("cuts").withColumn("gone", F.lit(None).cast(gone.schema["gone"].dataType)).unionByName(open_)
+    gone = written(copies.unionByName(firsts).groupBy("doc_id", "row").agg(F.collect_set(F.struct("begin", "end")).alias("gone")), "spans")
+    discard(spots, found)
+    return gone
 
 
-def marks(spans: list[dict], size: int) -> np.ndarray:
+def marks(spans: list[dict] | None, size: int) -> np.ndarray:
     """Which of ``size`` words lie in a span."""
     gone = np.zeros(size, bool)
-    for span in spans:
+    for span in spans or []:
         gone[span["begin"] : span["end"]] = True
     return gone
 
 
-def row_keys(docs: DataFrame) -> DataFrame:
-    """doc_id, text and ``row``, which tells rows with one doc_id and different texts apart."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text")
+def with_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` as doc_id, text, gone and ``rest``, a struct of all columns but the text."""
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text", rest)
+    # ``row`` tells rows with one doc_id and different texts apart.
+    return keyed.join(repeats(keyed.drop("rest")), ["doc_id", "row"], "left").select("doc_id", "text", "gone", "rest")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -177,14 +167,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, removed, digests = Words(batch["text"]), [], []
-            for k, (spans, digest) in enumerate(zip(batch["gone"].to_pylist(), batch["kept_sha256"].to_pylist())):
-                gone = marks(spans or [], int(words.counts[k]))
-                removed.append(int(gone.sum()))
-                digests.append(digest or kept_digest(words, k, gone))
-            yield pa.record_batch([batch["doc_id"], batch["n_words"], pa.array(removed, pa.int64()), pa.array(digests)], ["doc_id", "n_words", "n_removed", "kept_sha256"])
+            for part in slices(batch, "text"):
+                words, removed, digests = Words(part["text"]), [], []
+                for k, spans in enumerate(part["gone"].to_pylist()):
+                    a, b = words.first[k], words.first[k + 1]
+                    gone = marks(spans, int(b - a))
+                    removed.append(int(gone.sum()))
+                    kept = zip(words.starts[a:b][~gone].tolist(), words.ends[a:b][~gone].tolist())
+                    digests.append(hashlib.sha256(b" ".join(words.data[x:y].tobytes() for x, y in kept)).hexdigest())
+                columns = [part["doc_id"], pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(digests)]
+                yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    return with_repeats(row_keys(docs)).mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    found = with_repeats(docs.select("doc_id", "text")).drop("rest")
+    return found.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -193,20 +188,23 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Other rows, and all other columns, stay as they are.
     """
 
+    def cut(words: Words, k: int, spans: list[dict]) -> str:
+        a, b = words.first[k], words.first[k + 1]
+        before = np.concatenate(([words.text_offsets[k]], words.ends[a:b]))
+        stays = ~marks(spans, int(b - a))
+        kept = [words.data[x:y].tobytes() for x, y in zip(before[:-1][stays].tolist(), words.ends[a:b][stays].tolist())]
+        return (b"".join(kept) + words.data[before[-1] : words.text_offsets[k + 1]].tobytes()).decode()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, texts = Words(batch["text"]), []
-            for k, spans in enumerate(batch["gone"].to_pylist()):
-                a, b = words.first[k], words.first[k + 1]
-                gone = marks(spans, int(b - a))
-                begin, end = int(words.text_offsets[k]), int(words.text_offsets[k + 1])
-                before = np.concatenate(([begin], words.ends[a:b]))
-                kept = [words.data[x:y].tobytes() for x, y, g in zip(before[:-1].tolist(), words.ends[a:b].tolist(), gone) if not g]
-                texts.append((b"".join(kept) + words.data[before[-1] : end].tobytes()).decode())
-            yield pa.record_batch([batch["doc_id"], batch["row"], pa.array(texts, pa.string())], ["_id", "_row", "_text"])
-
-    cut = with_repeats(row_keys(docs)).where("gone is not null").dropDuplicates(["doc_id", "row"])
-    cut = cut.select("doc_id", "row", "text", "gone").mapInArrow(run, "_id long, _row long, _text string")
-    joined = docs.join(cut, (docs["doc_id"] == cut["_id"]) & (F.xxhash64(docs["text"]) == cut["_row"]), "left")
-    text = F.coalesce(cut["_text"], docs["text"]).alias("text")
-    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])
+            for part in slices(batch, "text"):
+                texts, spans = part["text"].to_pylist(), part["gone"].to_pylist()
+                open_ = [k for k, s in enumerate(spans) if s]
+                words = Words(part["text"].take(pa.array(open_, pa.int64())))
+                for n, k in enumerate(open_):
+                    texts[k] = cut(words, n, spans[k])
+                yield pa.record_batch([pa.array(texts, pa.string()), part["rest"]], ["text", "rest"])
+
+    found = with_repeats(docs)
+    kinds = StructType([StructField("text", StringType()), found.schema["rest"]])
+    return found.mapInArrow(run, kinds).select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])
