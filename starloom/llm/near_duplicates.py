@@ -164,26 +164,37 @@ def undecided(placed: DataFrame, threshold: float) -> DataFrame:
     return rings.join(mixed.select("group"), "group")
 
 
+def group_links(group: pd.DataFrame, threshold: float) -> list[tuple[int, int]]:
+    """Links between texts of different components; linked components count as one from then on."""
+    out = []
+    component, ids, lists = group["component_id"].to_numpy().copy(), group["id"].tolist(), group["items"].tolist()
+    sizes, block = np.array([len(x) for x in lists]), group["block"].to_numpy()
+    # Rows of one block meet in that block's own group.
+    within = group["first"].iloc[0] == group["second"].iloc[0]
+    for i in range(1, len(ids)):
+        size = np.minimum(sizes[:i], sizes[i]) >= threshold * np.maximum(sizes[:i], sizes[i])
+        for j in np.flatnonzero(size & (component[:i] != component[i]) & (within | (block[:i] != block[i]))):
+            if component[i] != component[j] and similarity(lists[i], lists[j]) >= threshold:
+                out.append((ids[i], ids[j]))
+                component[component == component[j]] = component[i]
+    return out
+
+
 def links_across(rows: DataFrame, items: DataFrame, threshold: float, block_size: int = 400) -> DataFrame:
-    """Links between rows (group, id, component_id) of one group whose components differ so far."""
-
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        component, ids, lists = group["component_id"].to_numpy().copy(), group["id"].tolist(), group["items"].tolist()
-        sizes, block = group["items"].map(len).to_numpy(), group["block"].to_numpy()
-        blocks = group["blocks"].iloc[0]
-        # Rows of one block meet in that block's own group.
-        within = blocks["first"] == blocks["second"]
-        for i in range(1, len(ids)):
-            size = np.minimum(sizes[:i], sizes[i]) >= threshold * np.maximum(sizes[:i], sizes[i])
-            for j in np.flatnonzero(size & (component[:i] != component[i]) & (within | (block[:i] != block[i]))):
-                if component[i] != component[j] and similarity(lists[i], lists[j]) >= threshold:
-                    out.append((ids[i], ids[j]))
-                    component[component == component[j]] = component[i]
+    """Links between rows (group, id, component_id) of one group whose components differ so far.
+
+    Most groups are tiny, so a task takes several of them at once.
+    """
+
+    def run(shard: pd.DataFrame) -> pd.DataFrame:
+        out = [link for _, group in shard.groupby(["group", "first", "second"]) for link in group_links(group, threshold)]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    dealt = block_pairs(rows, "group", "id", block_size).join(items.select("doc_id", "items"), F.col("id") == F.col("doc_id")).drop("doc_id")
-    return dealt.groupBy("group", "blocks").applyInPandas(run, "a long, b long")
+    dealt = block_pairs(rows, "group", "id", block_size).select("group", "id", "component_id", "block", "blocks.*")
+    shards = 1 + dealt.count() // (2 * block_size)
+    shard = F.pmod(F.xxhash64("group", "first", "second"), F.lit(shards)).alias("shard")
+    whole = dealt.join(items.select(F.col("doc_id").alias("id"), "items"), "id").select("*", shard)
+    return whole.groupBy("shard").applyInPandas(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
