@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import bpe, importance, language_model, near_duplicates, packing, passages, pivot_search, url_filter, vectors
 from starloom.llm import toxicity as tox
+from starloom.llm.address_labels import labelled_addresses
 
 
 def word_vocabulary() -> str:
@@ -73,19 +74,6 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
-#: Parts of host names on either side of the filter, from which its small labelled table is made.
-UNWANTED_HOSTS = ["casino-win", "casino-online", "cheap-pills", "pills-shop", "free-bets", "live-bets", "adult-x", "adult-video", "spam-farm", "ad-track", "click-track", "win-prize"]
-WANTED_HOSTS = ["news", "blog.garden", "wiki", "library", "m.weather", "school", "www.travel", "recipes", "forum", "museum", "blog.music", "docs"]
-
-
-def labelled_addresses(spark: SparkSession) -> DataFrame:
-    """The labelled addresses that teach the web filter: each host part under the same domains and paths."""
-    named = [(h, v) for hosts, v in ((UNWANTED_HOSTS, "block"), (WANTED_HOSTS, "allow")) for h in hosts]
-    hosts = spark.createDataFrame(named, "part string, verdict string")
-    ends = F.explode(F.array(*[F.lit(f".example.{d}/{p}") for d in ("com", "net", "org") for p in ("", "en/1520", "fr/873", "de/42.html")]))
-    return hosts.select("part", "verdict", ends.alias("rest")).select(F.concat(F.lit("https://"), "part", "rest").alias("url"), "verdict")
-
-
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's address judged by the rules, or by a classifier learned from the labelled addresses."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

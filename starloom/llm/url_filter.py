@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 #: Most labelled addresses that the classifier is trained from.
 SAMPLE_ROWS = 5_000
-FEATURES = 1 << 12
+#: Hashed n-grams: several times as many as a full sample has, so that few share a weight.
+FEATURES = 1 << 16
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starloom.llm import bpe, importance, language_model, near_duplicates, packing, passages, pivot_search, toxicity, url_filter, vectors
+from starloom.llm.address_labels import labelled_addresses
 from starloom.llm.components import components
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -169,6 +170,19 @@ def test_addresses_take_the_longest_rule(spark):
     assert [verdicts[k] for k in (0, 1, 3, 7, 8)] == ["allow", "block", "allow", "block", "allow"]
 
 
+def test_filter_learns_hosts_and_paths_it_was_not_given(spark):
+    # Addresses made up for the test.
+    unwanted = ["https://grandpokerclub.example/", "https://cdn.sexcams.example/en/7", "https://lindenstreet.example/casino-games/55", "https://lindenstreet.example/shop/viagra-pills.html"]
+    wanted = ["https://citylibraries.example/", "https://old.schoolmuseum.example/en/7", "https://lindenstreet.example/science-museum/55", "https://lindenstreet.example/shop/garden-books.html"]
+    labelled = labelled_addresses(spark)
+    known = {part for r in labelled.collect() for part in re.fullmatch(r"https://([^/]*)(.*)", r["url"]).groups()}
+    assert all({*re.fullmatch(r"https://([^/]*)(.*)", u).groups()} & known <= {"/"} for u in unwanted + wanted)
+    assert labelled.distinct().count() <= url_filter.SAMPLE_ROWS
+    pages = spark.createDataFrame(list(enumerate(unwanted + wanted)), "page_id long, url string")
+    got = url_filter.judge(pages, spark.createDataFrame([], "host string, path string, verdict string"), labelled)
+    assert {r["page_id"]: r["verdict"] for r in got.collect()} == {k: "block" if k < 4 else "allow" for k in range(8)}
+
+
 def test_toxicity_learns_words_and_sees_through_disguise(spark):
     # Insults made up for the test.
     texts = [(k, prose(80, k) + (" you zorgling brat" if k % 4 == 0 else "")) for k in range(400)]
