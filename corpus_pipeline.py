@@ -28,9 +28,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    repeats = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, with the group's smallest id."""
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """doc_id, ``bag`` (a 128-bit digest of the shingle multiset, null without words) and its band keys."""
+    """doc_id, ``row``, ``bag`` (a 128-bit digest of the shingle multiset, null without words) and its band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,12 +93,13 @@ def signed(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "doc_id": part["doc_id"],
+                        "row": part["row"],
                         "bag": pa.array([d.tobytes() if f else None for d, f in zip(digest, full)], pa.binary()),
                         "bands": pa.array([list(k) if f else [] for k, f in zip(keys, full)], pa.list_(pa.int64())),
                     }
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bag binary, bands array<long>")
+    return docs.select("doc_id", "row", "text").mapInArrow(run, "doc_id long, row long, bag binary, bands array<long>")
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
@@ -197,34 +198,30 @@ def links_across(rows: DataFrame, items: DataFrame, threshold: float, block_size
     return whole.groupBy("shard").applyInPandas(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Group documents that are linked by similarities of ``threshold`` or more.
+def grouped(docs: DataFrame, threshold: float) -> DataFrame:
+    """Rows (doc_id, row, component_id, kept) for all rows of ``docs`` (doc_id, row, text).
 
-    Returns one row per row of ``docs``: doc_id, ``component_id`` (the smallest
-    doc_id of its group) and ``kept`` (whether it is that document).  A text
-    of fewer than five words is one shingle.  Null, empty and blank texts
-    resemble nothing and are kept.  Rows with a null doc_id have no group and
-    are kept; rows that share a doc_id count as one document.
-
-    Equal texts are merged before anything is compared.  The smallest id of a
-    band leads it, and each text is first compared with its leaders only; what
-    after that lies in different groups of one band is compared pair by pair,
-    in blocks, where its distances from the leader allow a link.
+    Equal texts are merged before anything is compared, and each is known by a
+    number of its own, since a doc_id may have several texts.  The smallest
+    number of a band leads it, and each text is first compared with its leaders
+    only; what after that lies in different groups of one band is compared pair
+    by pair, in blocks, where its distances from the leader allow a link.
     """
-    rows = written(signed(docs), "signatures")
+    rows = written(signed(docs).withColumn("number", F.monotonically_increasing_id()), "signatures")
     texts = rows.where("bag is not null and doc_id is not null")
     entries = written(
-        texts.select(F.explode("bands").alias("band"), "bag", "doc_id").groupBy("band", "bag").agg(F.min("doc_id").alias("id")), "bands"
+        texts.select(F.explode("bands").alias("band"), "bag", "number").groupBy("band", "bag").agg(F.min("number").alias("id")), "bands"
     )
     leaders = entries.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("_last")).where("b < _last").drop("_last")
     shared = written(entries.join(leaders, "band").select("band", "id", "b"), "candidates")
     discard(entries)
     # A text has at most one leader for each of its bands.
     led = F.col("id") > F.col("b")
-    involved = shared.groupBy(F.col("id").alias("doc_id")).agg(F.bool_or(~led).alias("leads"), F.collect_set(F.when(led, F.col("b"))).alias("leaders"))
-    # Repeated ids go before the texts become shingles, while the join still has them side by side.
-    texts_involved = docs.select("doc_id", "text").join(involved, "doc_id").dropDuplicates(["doc_id"])
-    items = written(occurrences(texts_involved), "shingles")
+    involved = shared.groupBy("id").agg(F.bool_or(~led).alias("leads"), F.collect_set(F.when(led, F.col("b"))).alias("leaders"))
+    involved = involved.join(rows.select(F.col("number").alias("id"), "doc_id", "row"), "id")
+    # Repeated rows go before the texts become shingles, while the join still has them side by side.
+    texts_involved = docs.join(involved, ["doc_id", "row"]).dropDuplicates(["doc_id", "row"])
+    items = written(occurrences(texts_involved.select(F.col("id").alias("doc_id"), "text", "leads", "leaders")), "shingles")
     compared = written(leader_similarities(items), "similarities")
     links = compared.where(F.col("similarity") >= threshold).select(F.col("id").alias("a"), "b")
     groups = components(links)
@@ -234,9 +231,43 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     more = written(links_across(open_, items, threshold), "links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
+    # The first row of each text, and of each group the first of those.
+    first = texts.groupBy("bag").agg(F.min("number").alias("id"), F.min(F.struct("doc_id", "number")).alias("first"))
+    named = written(first.join(groups, "id", "left").select("bag", "first", F.coalesce("component_id", "id").alias("group")), "groups")
     discard(shared, items, compared, open_, more)
-    first = texts.groupBy("bag").agg(F.min("doc_id").alias("id"))
-    named = first.join(groups, "id", "left").select("bag", F.coalesce("component_id", "id").alias("component_id"))
-    found = rows.join(named, "bag", "left")
-    alone = F.coalesce("component_id", "doc_id")
-    return found.select("doc_id", alone.alias("component_id"), (F.col("doc_id").isNull() | (alone == F.col("doc_id"))).alias("kept"))
+    heads = named.groupBy("group").agg(F.min("first").alias("head"))
+    found = rows.join(named.join(heads, "group").select("bag", "head"), "bag", "left")
+    # Rows without an id or without words stand alone.
+    alone = F.col("doc_id").isNull() | F.col("head").isNull()
+    component = F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id"))
+    return found.select("doc_id", "row", component.alias("component_id"), (alone | (F.col("number") == F.col("head.number"))).alias("kept"))
+
+
+def with_rows(docs: DataFrame) -> DataFrame:
+    """doc_id, ``row`` and text of ``docs``; ``row`` tells rows with one doc_id and different texts apart."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text")
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Group documents that are linked by similarities of ``threshold`` or more.
+
+    Returns one row per row of ``docs``: doc_id, ``component_id`` (the smallest
+    doc_id of its group) and ``kept``, true for one row of each group, which has
+    that doc_id.  A text of fewer than five words is one shingle.  Null, empty
+    and blank texts resemble nothing and are kept.  Rows with a null doc_id have
+    no group and are kept; rows that share a doc_id are judged each by its text.
+    """
+    return grouped(with_rows(docs), threshold).drop("row")
+
+
+def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, one of each group, with all columns."""
+    found = written(grouped(with_rows(docs), threshold).where("doc_id is not null"), "verdicts")
+    gone = found.where("not kept").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).distinct()
+    keyed = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_row", F.xxhash64("text"))
+    whole = keyed.join(gone, ["_id", "_row"], "left_anti")
+    # Where the kept row of a group is repeated, its copies are gone, and one row has to stay.
+    heads = found.where("kept").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).join(gone, ["_id", "_row"], "left_semi")
+    if not heads.isEmpty():
+        whole = whole.unionByName(keyed.join(heads, ["_id", "_row"], "left_semi").dropDuplicates(["_id", "_row"]))
+    return whole.select(*docs.columns)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starloom.llm import bpe, importance, language_model, near_duplicates, packing, passages, pivot_search, toxicity, url_filter, vectors
 from starloom.llm.address_labels import labelled_addresses
 from starloom.llm.components import components
@@ -73,6 +74,15 @@ def test_near_duplicates_link_similar_texts_only(spark):
     assert all(got[k] == (k, True) for k in (900, 901, 902, 905, 906))
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    a, b, c = prose(300, 31), prose(300, 32), prose(300, 33)
+    texts = [(7, a), (7, b), (7, a), (8, f"{b} end"), (9, a), (9, c), (900, None), (900, None), (None, a)]
+    got = Counter(map(tuple, near_duplicates.near_duplicates(frame(spark, texts)).collect()))
+    assert got == Counter({(7, 7, True): 2, (7, 7, False): 1, (8, 7, False): 1, (9, 7, False): 1, (9, 9, True): 1, (900, 900, True): 2, (None, None, True): 1})
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame(spark, texts), "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(7, a), (7, b), (9, c), (900, None), (900, None), (None, a)])
+
+
 def test_links_between_followers_of_an_unlike_leader_are_found(spark):
     """Texts 2 to 4 share bands with the leader 1 but are only similar to one another, and 5 is similar to 1."""
     items = {1: range(100), 2: range(40, 140), 3: range(42, 142), 4: range(44, 144), 5: range(5, 100), 6: [*range(30), *range(500, 570)]}
