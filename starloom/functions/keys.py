@@ -19,6 +19,18 @@ def remove_hyphens(c: Column) -> Column:
     return F.replace(c, F.lit("-"), F.lit(""))
 
 
+def matching_key(c: Column, prefixes: tuple[str, ...] = ()) -> Column:
+    """A customer key in the form under which both systems' spellings agree.
+
+    Only ASCII letters and digits count, whatever their case, and the first of
+    ``prefixes`` that the key begins with is dropped.  A key with nothing left is NULL.
+    """
+    bare = F.upper(F.regexp_replace(c, "[^A-Za-z0-9]", ""))
+    if prefixes:
+        bare = F.regexp_replace(bare, f"^(?:{'|'.join(prefixes)})", "")
+    return F.nullif(bare, F.lit(""))
+
+
 def category_key(product_key: Column, tokens: int = 1) -> Column:
     """Category id derived from a product key.
 

@@ -10,8 +10,9 @@ not need down to the extract scan.  Nothing is written; the jobs in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators import dimensions, orders, quality, sales, staging, versions
+from starloom.operators import baskets, cube, customers, delivery, dimensions, orders, quality, retention, sales, staging, versions
 from starloom.sources.extracts import ExtractSource, read_extract, token_null_counts
 from starloom.schemas import CRM_EXTRACTS, ERP_EXTRACTS
 
@@ -67,6 +68,20 @@ class ExtractStar:
             ),
         )
 
+    def products_with_delivered_cost(self) -> DataFrame:
+        """The product dimension under the two-code category key, its cost NULL where none was delivered."""
+        delivered = self.raw("crm_prd_info").select("*", F.col("prd_cost").alias("_delivered"))
+        kept = staging.stage_crm_products(delivered).withColumn("prd_cost", F.col("_delivered"))
+        return dimensions.dim_products(kept, self.staged("erp_px_cat_g1v2"), category_tokens=2)
+
+    def customer_master(self) -> DataFrame:
+        return self._once(
+            "customer_master",
+            lambda: customers.customer_master(
+                self.staged("crm_cust_info"), self.staged("erp_cust_az12"), self.staged("erp_loc_a101")
+            ),
+        )
+
     def fact(self) -> DataFrame:
         return self._once("fact", lambda: dimensions.fact_sales(self.staged("crm_sales_details")))
 
@@ -360,3 +375,45 @@ def approx_distinct_orders_by_month(spark, source):
 def approx_distinct_customers_by_month(spark, source):
     """Per order month: exact lines and a sketch estimate of distinct buying customers."""
     return orders.approx_distinct_customers_by_month(star_fact(spark, source))
+
+
+def gross_margin_by_category(spark, source):
+    """Exact sales, cost and margin per order year and category, by the cost of the version valid on the order date."""
+    star = ExtractStar(spark, source)
+    return versions.gross_margin_by_category(star.fact(), star.products_with_delivered_cost())
+
+
+# Customers and their orders
+
+
+def customer_master(spark, source):
+    """One record per customer id: the latest CRM row, completed from ERP data, with conflicts listed."""
+    return ExtractStar(spark, source).customer_master()
+
+
+def customer_history(spark, source):
+    """One row per state of a customer's CRM record, with the days it was valid."""
+    return customers.customer_history(staged(spark, source, "crm_cust_info"))
+
+
+def customer_retention(spark, source):
+    """Per month of first purchase and month since then: the customers who buy again, and their sales."""
+    return retention.customer_retention(star_fact(spark, source))
+
+
+def products_bought_together(spark, source):
+    """Product pairs that share an order, with how much more often than chance."""
+    return baskets.products_bought_together(star_fact(spark, source))
+
+
+def delivery_performance(spark, source):
+    """Per order month: lines shipped late, and mean and median days from order to shipment."""
+    return delivery.delivery_performance(star_fact(spark, source))
+
+
+def sales_cube(spark, source):
+    """Sales by order year, customer country and product category, with every subtotal."""
+    star = ExtractStar(spark, source)
+    # Versions of a key share its category, so this is one row per key.
+    categories = star.products(2).groupBy("product_key").agg(F.max("category").alias("category"))
+    return cube.sales_cube(star.fact(), star.customer_master(), categories)

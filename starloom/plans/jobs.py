@@ -13,10 +13,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.operators import dimensions
 from starloom.operators.frames import union_all
+from starloom.operators.profile import profile_columns
 from starloom.operators.staging import STAGING_STEPS
+from starloom.operators.validation import checked_sales
 from starloom.schemas import (
     CRM_EXTRACTS,
     ERP_EXTRACTS,
@@ -108,6 +111,22 @@ def publish_views(spark: SparkSession, store: TableStore) -> DataFrame:
     )
 
 
+def warehouse_frames(staged: dict[str, DataFrame], category_tokens: int = 1, null_safe: bool = False) -> dict[str, DataFrame]:
+    """The three warehouse tables as they follow from the six staging tables, dimensions first."""
+    return {
+        "dim_customers": dimensions.dim_customers(
+            staged["crm_customer_info"],
+            staged["erp_customer_demographics"],
+            staged["erp_customer_location"],
+            null_safe=null_safe,
+        ),
+        "dim_products": dimensions.dim_products(
+            staged["crm_product_info"], staged["erp_product_categories"], category_tokens
+        ),
+        "fact_sales": dimensions.fact_sales(staged["crm_sales_details"]),
+    }
+
+
 def build_warehouse(
     spark: SparkSession,
     store: TableStore,
@@ -122,18 +141,7 @@ def build_warehouse(
     so after a failed first build there is no warehouse to report from.
     """
     staged = {STAGING_TABLE[n]: store.table(STAGING_TABLE[n]) for n in CRM_EXTRACTS + ERP_EXTRACTS}
-    frames = {
-        "dim_customers": dimensions.dim_customers(
-            staged["crm_customer_info"],
-            staged["erp_customer_demographics"],
-            staged["erp_customer_location"],
-            null_safe=null_safe,
-        ),
-        "dim_products": dimensions.dim_products(
-            staged["crm_product_info"], staged["erp_product_categories"], category_tokens
-        ),
-        "fact_sales": dimensions.fact_sales(staged["crm_sales_details"]),
-    }
+    frames = warehouse_frames(staged, category_tokens, null_safe)
     counts = store.replace_all({name: df.to(WAREHOUSE_SCHEMAS[name]) for name, df in frames.items()})
     for table, rows in counts.items():
         log.info("loaded %d rows into %s", rows, table)
@@ -141,6 +149,38 @@ def build_warehouse(
     return counts_frame(spark, list(counts.items()))
 
 
+def quarantine_sales(store: TableStore) -> DataFrame:
+    """Check every staged sales line and replace the tables ``accepted_sales`` and ``quarantined_sales``.
+
+    Together they hold exactly the lines of the fact; no two accepted lines are
+    equal.  Returns the quarantined lines with their reasons (see
+    ``operators.validation``).  The lines are checked once, and both tables
+    come from one write.
+    """
+    fact = dimensions.fact_sales(store.table("crm_sales_details"))
+    checked = checked_sales(fact, store.table("crm_customer_info"), store.table("crm_product_info"))
+    sound = WAREHOUSE_SCHEMAS["fact_sales"]
+    faulty = T.StructType([*sound.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
+    store.replace_divided(
+        checked.withColumn("accepted", F.size("reasons") == 0),
+        "accepted",
+        {"true": ("accepted_sales", sound), "false": ("quarantined_sales", faulty)},
+    )
+    return store.table("quarantined_sales")
+
+
+def profile_warehouse(spark: SparkSession, store: TableStore) -> DataFrame:
+    """One row per column of the nine loaded tables: declared type, NULLs, distinct values and range."""
+    schemas = {**STAGED_SCHEMAS, **WAREHOUSE_SCHEMAS}
+    return profile_columns(spark, {name: store.table(name) for name in LOADED_TABLES}, schemas)
+
+
+def declare_tables(store: TableStore) -> None:
+    """Create those of the nine loaded tables that don't exist yet, empty and with their column types."""
+    for name, schema in {**STAGED_SCHEMAS, **WAREHOUSE_SCHEMAS}.items():
+        store.declare(name, schema)
+
+
 def full_refresh(
     spark: SparkSession,
     source: ExtractSource | str,

@@ -99,6 +99,18 @@ class TableStore:
         """Replace one table whole; return its row count."""
         return self.replace_all({name: df})[name]
 
+    def replace_divided(self, df: DataFrame, by: str, tables: dict[str, tuple[str, T.StructType]]) -> None:
+        """Replace several tables from one write of ``df``, which is divided by the values of column ``by``.
+
+        ``tables`` gives for each value, as text, a table's name and columns.  A
+        value that no row has leaves its table empty.
+        """
+        folder = self._new_folder("-".join(name for name, _ in tables.values()))
+        df.write.mode("errorifexists").partitionBy(by).parquet(folder)
+        for value, (name, schema) in tables.items():
+            self.declare(name, schema)
+            self.point(name, f"{folder}/{by}={value}")
+
     def declare(self, name: str, schema: T.StructType) -> None:
         """Create table ``name`` empty with ``schema`` if it does not exist yet (metadata only)."""
         if not self.exists(name):

@@ -39,6 +39,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 6)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):

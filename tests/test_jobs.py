@@ -225,3 +225,15 @@ def test_stored_tables_have_the_declared_schema(spark, scratch_dir):
     declared = STAGED_SCHEMAS | WAREHOUSE_SCHEMAS
     for name in LOADED_TABLES:
         assert store.table(name).dtypes == [(f.name, f.dataType.simpleString()) for f in declared[name]], name
+
+
+def test_accepted_and_quarantined_lines_are_the_fact(spark, scratch_dir):
+    store = new_store(spark, scratch_dir)
+    jobs.stage_crm(spark, data_dir(SMALL), store)
+    faulty = jobs.quarantine_sales(store)
+    accepted = store.table("accepted_sales")
+    assert rows(accepted.unionByName(faulty.drop("reasons"))) == rows(R.fact_sales(spark, data_dir(SMALL)))
+    assert accepted.count() == accepted.distinct().count() > 0
+    # Without any line both tables are there and empty.
+    store.replace("crm_sales_details", store.table("crm_sales_details").where("false"))
+    assert jobs.quarantine_sales(store).count() == store.table("accepted_sales").count() == 0
