@@ -92,7 +92,7 @@ class Words:
         n = len(self.hashes)
         sums = np.zeros(n, np.uint64)
         for k, factor in enumerate(powers(0xA0761D6478BD642F, size)):
-            sums[: n - k] += self.hashes[k:] * factor
+            sums[: max(n - k, 0)] += self.hashes[k:] * factor
         owner = np.repeat(np.arange(len(counts)), counts)
         room = self.first[1:][owner] - np.arange(n)
         whole = room >= size
