@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, importance, language_model, near_duplicates, packing, passages, pivot_search, url_filter, vectors
+from starloom.llm import bpe, importance, language_model, near_duplicates, packing, passages, pivot_search, token_pairs, url_filter, vectors
 from starloom.llm import toxicity as tox
 from starloom.llm.address_labels import labelled_addresses
 
@@ -94,3 +94,9 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document under the language model, learned from six sevenths of them."""
     return language_model.score_documents(table(spark, sf_dir, "documents"), held_out(7, 2))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_pairs.align_tokens(table(spark, sf_dir, "documents"), *paths)
