@@ -8,6 +8,9 @@ lie in bitmaps of their own, one plane for each digit.  Counting bits gives the
 pair's documents and links; going through the bitmaps again with those counts
 gives each document its scores.
 
+Neither tokenizer joins words, so each different word is aligned once and its
+result is used wherever the word occurs.
+
 Documents are numbered in chunks, so a bitmap is never longer than a chunk and
 a pair that all documents share is spread over as many rows as there are chunks.
 """
@@ -15,27 +18,33 @@ a pair that all documents share is spread over as many rows as there are chunks.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from starloom.llm.bpe import byte_characters
 from starloom.llm.tables import written
 from starloom.llm.words import slices
 
+#: How byte-level BPE files cut text into words: the split pattern of their pre-tokenizer.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: Documents in a chunk at most, and the bytes of a full bitmap of them.
 CHUNK = 4096
 FULL = CHUNK // 8
 #: Pairs of one chunk's documents after which the chunk ends; bounds a task's memory.
 CHUNK_PAIRS = 3_000_000
+#: Units whose alignment a Python worker remembers before it starts anew; bounds memory, not results.
+REMEMBERED_UNITS = 300_000
 
 STATISTICS = ["n_a", "n_b", "n_groups", "n_links"]
 POSTING = {"a": pa.int32(), "b": pa.int32(), "plane": pa.int32(), "documents": pa.int64(), "links": pa.int64(), "bitmap": pa.binary()}
@@ -43,40 +52,21 @@ ENTRY = {"doc_id": pa.int64(), "position": pa.int32(), **{c: pa.int64() for c in
 SCHEMA = pa.schema({"chunk": pa.int64(), **ENTRY, **POSTING})
 
 
-class TokenBytes:
-    """Two tokenizers and the bytes that each of their tokens stands for."""
+def units(text: str) -> list[str]:
+    """``text`` cut at each space that follows a character other than white space and is not the last; these spaces are left out.
 
-    def __init__(self, path_a: str, path_b: str):
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=path_b)
-        value = {c: k for k, c in enumerate(byte_characters())}
-        tokens = {i: bytes(value[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.bytes_a = [tokens.get(k, b"") for k in range(max(tokens) + 1)]
-        piece = lambda k: bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k) else self.b.id_to_piece(k).replace("▁", " ").encode()
-        self.bytes_b = [piece(k) for k in range(self.b.get_piece_size())]
-        self.size_a, self.size_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
-
-    def encode(self, texts: list[str | None]) -> list[tuple[bytes, list[int], list[int]]]:
-        """For each text its bytes with a space in front and the ids of both tokenizers; nothing where they don't give back the bytes."""
-        full = [t for t in texts if t]
-        both = zip(full, self.a.encode_batch_fast([f" {t}" for t in full], add_special_tokens=False), self.b.encode(full, num_threads=1))
-        out = []
-        for text in texts:
-            found = (b"", [], [])
-            if text:
-                _, a, b = next(both)
-                raw, a = b" " + text.encode(), a.ids
-                if b"".join([self.bytes_a[i] for i in a]) == raw == b"".join([self.bytes_b[i] for i in b]):
-                    found = (raw, a, b)
-            out.append(found)
-        return out
-
-
-@lru_cache(1)
-def token_bytes(path_a: str, path_b: str) -> TokenBytes:
-    """The tokenizers of two files, kept by the Python worker."""
-    return TokenBytes(path_a, path_b)
+    Tokens never reach over such a place, so equal units have equal tokens.
+    """
+    words = text.split(" ")
+    if words == text.split() and "\u180e" not in text:
+        return words
+    whole = [w != "" and not w[-1].isspace() and w[-1] != "\u180e" for w in words]
+    if not words[-1] and len(words) > 1:
+        whole[-2] = False
+    if all(whole[:-1]):
+        return words
+    ends = [k + 1 for k, w in enumerate(whole[:-1]) if w] + [len(words)]
+    return [" ".join(words[x:y]) for x, y in zip([0, *ends], ends)]
 
 
 def written_groups(ids: np.ndarray, marks: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -88,27 +78,106 @@ def written_groups(ids: np.ndarray, marks: np.ndarray) -> tuple[bytes, np.ndarra
     return signs[shown].tobytes(), np.cumsum(shown.sum(1))
 
 
-def aligned(tokens: TokenBytes, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-    """Statistics and digest of the groups of each text; then for each link its text and its pair (a * 2**16 + b)."""
-    found = tokens.encode(texts)
-    n = len(texts)
-    text_ends = np.cumsum([len(raw) for raw, _, _ in found])
-    a, b = (np.array([i for f in found for i in f[side]], np.int64) for side in (1, 2))
-    end_a, end_b = np.cumsum(tokens.size_a[a]), np.cumsum(tokens.size_b[b])
-    shared, cuts = np.intersect1d(end_a, end_b, assume_unique=True), np.union1d(end_a, end_b)
-    owner = lambda ends: np.searchsorted(text_ends, ends)
-    count = lambda ends: np.bincount(owner(ends), minlength=n)
-    statistics = np.stack([count(x) for x in (end_a, end_b, shared, cuts)])
-    link_a, link_b = a[np.searchsorted(end_a, cuts)], b[np.searchsorted(end_b, cuts)]
-    # Tokens in the order in which they are written: by group, those of the first tokenizer before the others.
-    group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
-    order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
-    last_a, last_b = (np.diff(g, append=-1) != 0 for g in (group_a, group_b))
-    marks = np.concatenate((np.where(last_a, ord("|"), ord(",")), np.where(last_b, ord(";"), ord(","))))
-    line, ends = written_groups(np.concatenate((a, b))[order], marks[order])
-    stops = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(statistics[0] + statistics[1])))]
-    digests = [hashlib.sha256(line[x : y - 1]).hexdigest() if y > x else "" for x, y in zip(stops[:-1].tolist(), stops[1:].tolist())]
-    return statistics, digests, owner(cuts), link_a << 16 | link_b
+class Aligner:
+    """Two tokenizers, the bytes that each of their tokens stands for, and the alignments of the units met so far."""
+
+    def __init__(self, path_a: str, path_b: str):
+        with open(path_a, encoding="utf-8") as f:
+            spec = json.load(f)
+        value = {c: k for k, c in enumerate(byte_characters())}
+        special = {t["content"] for t in spec["added_tokens"]}
+        tokens = {i: bytes(value[c] for c in t) for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.bytes_a = [tokens.get(k, b"") for k in range(max(tokens) + 1)]
+        # Ids are in the order of the merges, so they serve as ranks.
+        self.a = tiktoken.Encoding("a", pat_str=WORD_PATTERN, mergeable_ranks={t: i for i, t in tokens.items()}, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=path_b)
+        pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
+        if any("▁" in p.lstrip("▁") for p in pieces):
+            raise ValueError(f"{path_b} has tokens of several words")
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
+        self.size_a, self.size_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered units."""
+        self.known: dict[str, int] = {}
+        self.groups: list[str] = []
+        #: Per unit: whether it is encoded without loss, and its tokens, groups and links.
+        self.statistics = np.zeros((5, 0), np.int64)
+        #: The links of all units in a row.
+        self.pairs = np.zeros(0, np.int64)
+
+    def learn(self, new: list[str]) -> None:
+        """Align units and remember the result."""
+        # Units are encoded side by side; those that end in white space, and those of which some bytes change, one by one.
+        plain = [u for u in new if u and not u[-1].isspace()]
+        rest = [plain[k : k + 200] for k in range(0, len(plain), 200)] + [[u] for u in new if not u or u[-1].isspace()]
+        a, b, fitting, lossy = [], [], [], []
+        while rest:
+            blocks, rest = rest, []
+            lines = [" ".join(block) for block in blocks]
+            for block, line, own_b in zip(blocks, lines, self.b.encode(lines, num_threads=1)):
+                own_a = self.a.encode_ordinary(f" {line}")
+                if b"".join([self.bytes_a[i] for i in own_a]) == f" {line}".encode() == b"".join([self.bytes_b[i] for i in own_b]):
+                    a.append(own_a), b.append(own_b), fitting.extend(block)
+                elif len(block) > 1:
+                    rest += [[u] for u in block]
+                else:
+                    lossy += block
+        new = fitting + lossy
+        unit_ends = np.cumsum([len(u.encode()) + 1 for u in fitting] + [0] * len(lossy))
+        a, b = (np.array([i for own in side for i in own], np.int64) for side in (a, b))
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        shared, cuts = np.intersect1d(end_a, end_b, assume_unique=True), np.union1d(end_a, end_b)
+        count = lambda ends: np.bincount(np.searchsorted(unit_ends, ends), minlength=len(new))
+        statistics = np.stack([np.diff(unit_ends, prepend=0) > 0, *[count(x) for x in (end_a, end_b, shared, cuts)]])
+        # Tokens in the order in which they are written: by group, those of the first tokenizer before the others.
+        group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
+        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+        last_a, last_b = (np.diff(g, append=-1) != 0 for g in (group_a, group_b))
+        marks = np.concatenate((np.where(last_a, ord("|"), ord(",")), np.where(last_b, ord(";"), ord(","))))
+        line, ends = written_groups(np.concatenate((a, b))[order], marks[order])
+        stops = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(statistics[1] + statistics[2])))].tolist()
+        text = line.decode()
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.groups += [text[x : max(x, y - 1)] for x, y in zip(stops, stops[1:])]
+        self.statistics = np.concatenate((self.statistics, statistics), 1)
+        links = a[np.searchsorted(end_a, cuts)] << 16 | b[np.searchsorted(end_b, cuts)]
+        self.pairs = np.concatenate((self.pairs, links))
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Statistics and digest of the groups of each text; then for each link its text and its pair (a * 2**16 + b)."""
+        cut = [units(t) if t else [] for t in texts]
+        flat = [u for own in cut for u in own]
+        if len(self.known) > REMEMBERED_UNITS:
+            self.forget()
+        new = list(set(flat) - self.known.keys())
+        if new:
+            self.learn(new)
+        unit = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        stops = np.concatenate(([0], np.cumsum([len(own) for own in cut]))).astype(np.int64)
+        sums = np.zeros((5, len(flat) + 1), np.int64)
+        np.cumsum(self.statistics[:, unit], axis=1, out=sums[:, 1:])
+        found = np.diff(sums[:, stops])
+        # A text that a tokenizer changes in one place has no tokens at all.
+        fits = found[0] == np.diff(stops)
+        digests = []
+        for x, y, whole in zip(stops[:-1].tolist(), stops[1:].tolist(), fits):
+            line = ";".join([self.groups[k] for k in unit[x:y].tolist()]) if whole else ""
+            digests.append(hashlib.sha256(line.encode()).hexdigest() if line else "")
+        owner = np.repeat(np.arange(len(texts)), np.diff(stops))
+        unit, owner = unit[fits[owner]], owner[fits[owner]]
+        size = self.statistics[4, unit]
+        begin = (np.cumsum(self.statistics[4]) - self.statistics[4])[unit]
+        before = np.cumsum(size) - size
+        link = np.repeat(begin - before, size) + np.arange(int(size.sum()))
+        return found[1:] * fits, digests, np.repeat(owner, size), self.pairs[link]
+
+
+@lru_cache(1)
+def aligner(path_a: str, path_b: str) -> Aligner:
+    """The aligner of two files, kept by the Python worker."""
+    return Aligner(path_a, path_b)
 
 
 def posting_rows(chunk: int, keys: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -148,7 +217,7 @@ def pair_index(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """The written index of all texts: a row for each document, and one for each bitmap (where ``a`` is not null)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_bytes(path_a, path_b)
+        tokens = aligner(path_a, path_b)
         chunk, position, held = TaskContext.get().partitionId() << 32, 0, []
 
         def postings() -> Iterator[pa.RecordBatch]:
@@ -161,7 +230,7 @@ def pair_index(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
                 if held and (position + part.num_rows > CHUNK or sum(len(k) for k, _ in held) > CHUNK_PAIRS):
                     yield from postings()
                     chunk, position, held = chunk + 1, 0, []
-                statistics, digests, owner, pair = aligned(tokens, part["text"].to_pylist())
+                statistics, digests, owner, pair = tokens.align(part["text"].to_pylist())
                 held.append(np.unique(pair * CHUNK + position + owner, return_counts=True))
                 place = position + np.arange(part.num_rows)
                 yield rows_of(chunk, doc_id=part["doc_id"], position=place, groups_sha256=digests, **dict(zip(STATISTICS, statistics)))
@@ -203,9 +272,9 @@ def chunk_scores(found: pa.Table) -> pa.Table:
 def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """Align the tokens of two tokenizers in every text of ``docs`` (doc_id, text).
 
-    ``path_a`` is a byte-level BPE file of the ``tokenizers`` library, which
-    encodes the text with a space in front; ``path_b`` is a SentencePiece model,
-    which adds that space itself.  Returns one row per row of ``docs``: doc_id, the
+    ``path_a`` is a byte-level BPE file of the ``tokenizers`` library, whose ids are
+    in the order of its merges; it encodes the text with a space in front, special tokens as plain text.  ``path_b`` is a SentencePiece model,
+    which adds that space itself.  Neither may have tokens of several words.  Returns one row per row of ``docs``: doc_id, the
     tokens of both (``n_a``, ``n_b``), ``n_groups`` (stretches between places
     where both cut), ``n_links`` (pairs of overlapping tokens), ``n_best`` (links whose pair is the most
     frequent one of its second token in all texts), ``count_sum`` (the pair

@@ -15,6 +15,7 @@ from starloom.llm.bpe import byte_characters
 A = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 B = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = ["the cat sat on the mat", "the the the the", "Überraschung! 漢字 🙂", " two  spaces \n\ttab", "<|endoftext|> <0x41> </s>", "a", " ", "x" * 300, "a▁b", "", None, "the the the the", "é ½  "]
+TEXTS += ["a ", "  a", "a\n b \n\n c", "x\u180e y\u00a0 z\x1c q", " \n", "  ", "caf\u00e9 ▁ x"]
 TEXTS += [" ".join(np.random.default_rng(k).choice(["token", "alignment", "of", "the", "naïve", "123", "cats,"], 60)) for k in range(40)]
 
 
