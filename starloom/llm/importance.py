@@ -106,20 +106,32 @@ def cut_by_labels(scored: DataFrame, labels: DataFrame, sample_rows: int = 20_00
     return -np.inf if best == 0 else np.inf if best == len(weight) else float(weight[best - 1] + weight[best]) / 2
 
 
-def resample(docs: DataFrame, labels: DataFrame, seed: int = 1) -> DataFrame:
+def importance_draws(docs: DataFrame, labels: DataFrame, keep: list[str], seed: int = 1, sample_rows: int = 20_000) -> DataFrame:
     """Draw the rows of ``docs`` that resemble documents which ``labels`` (doc_id, ``good`` 0 or 1) call good.
 
-    As many rows are drawn as have a weight above the cut that the labels
-    suggest.  Returns the drawn rows with all their columns, and ``log_weight``
-    and ``draw``.  Rows are drawn one by one, so repeated rows may all stay; the
-    noise depends on the seed, the id and the text alone, so a rerun draws the
-    same.  Ties at the limit stay.  A null or empty text has weight 1.  Without
-    good labels, or without rows, all rows are returned.
+    The target model is learned from at most ``sample_rows`` good documents, the
+    raw model from all.  As many rows are drawn as have a weight above the cut
+    that the labels suggest.  Returns for each drawn row ``row``, a struct of its
+    columns ``keep``, and ``log_weight`` and ``draw``.  Every text is weighed once; the
+    weights are written with what is kept of the rows.
+
+    Rows are drawn one by one, so repeated rows may all stay; the noise depends
+    on the seed, the id and the text alone, so a rerun draws the same.  Ties at
+    the limit stay.  A null or empty text has weight 1.  Without good labels, or
+    without rows, all rows are returned.
     """
-    target = docs.join(labels.where("good = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    good = labels.where("good = 1").select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    # At most ``sample_rows`` ids, so the broadcast is bounded and no text moves.
+    target = docs.join(F.broadcast(good), "doc_id", "left_semi")
     ratio = log_ratio(bucket_counts(target), bucket_counts(docs))
     noise = -F.log(-F.log((F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) + 0.5) / (1 << 40)))
-    drawn = docs.withColumn("log_weight", log_weight("text", ratio)).withColumn("draw", F.col("log_weight") + noise)
-    draws = written(drawn.select("doc_id", "log_weight", "draw"), "draws")
-    k = draws.where(F.col("log_weight") >= cut_by_labels(draws, labels)).count()
-    return drawn.where(F.col("draw") >= kth_largest(draws, "draw", k)) if k else drawn
+    weighed = docs.select(F.struct(*keep).alias("row"), F.col("doc_id").alias("id"), log_weight("text", ratio).alias("log_weight"), noise.alias("noise"))
+    draws = written(weighed.select("row", "id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("draw")), "draws")
+    k = draws.where(F.col("log_weight") >= cut_by_labels(draws.withColumnRenamed("id", "doc_id"), labels, sample_rows)).count()
+    kept = draws.where(F.col("draw") >= kth_largest(draws, "draw", k)) if k else draws
+    return kept.select("row", "log_weight", "draw")
+
+
+def resample(docs: DataFrame, labels: DataFrame, seed: int = 1) -> DataFrame:
+    """The rows of ``docs`` that ``importance_draws`` draws, with all their columns."""
+    return importance_draws(docs, labels, docs.columns, seed).select("row.*")

@@ -263,11 +263,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, one of each group, with all columns."""
     found = written(grouped(with_rows(docs), threshold).where("doc_id is not null"), "verdicts")
-    gone = found.where("not kept").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).distinct()
-    keyed = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_row", F.xxhash64("text"))
-    whole = keyed.join(gone, ["_id", "_row"], "left_anti")
+    text_of = (F.col("doc_id").alias("id"), F.col("row").alias("text_row"))
+    gone = found.where("not kept").select(*text_of).distinct()
+    # The rows travel as one column, so their own columns may have any names.
+    keyed = docs.select(F.struct(*docs.columns).alias("whole"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_row"))
+    whole = keyed.join(gone, ["id", "text_row"], "left_anti")
     # Where the kept row of a group is repeated, its copies are gone, and one row has to stay.
-    heads = found.where("kept").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).join(gone, ["_id", "_row"], "left_semi")
+    heads = found.where("kept").select(*text_of).join(gone, ["id", "text_row"], "left_semi")
     if not heads.isEmpty():
-        whole = whole.unionByName(keyed.join(heads, ["_id", "_row"], "left_semi").dropDuplicates(["_id", "_row"]))
-    return whole.select(*docs.columns)
+        whole = whole.unionByName(keyed.join(heads, ["id", "text_row"], "left_semi").dropDuplicates(["id", "text_row"]))
+    return whole.select("whole.*")

@@ -62,7 +62,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents kept by importance resampling towards those labelled good, with their weights."""
     labels = table(spark, sf_dir, "labels").withColumnRenamed("quality", "good")
-    return importance.resample(table(spark, sf_dir, "documents"), labels).select("doc_id", "log_weight", "draw")
+    drawn = importance.importance_draws(table(spark, sf_dir, "documents"), labels, ["doc_id"])
+    return drawn.select("row.doc_id", "log_weight", "draw")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,8 +31,6 @@ from starloom.llm.words import slices
 
 #: Most labelled documents that the lexicon is learned from.
 SAMPLE_ROWS = 20_000
-#: Most entries of a lexicon, and most exception phrases.
-LEXICON_ROWS = 5_000
 
 #: Letters of other scripts that look like Latin ones, and signs used in their place.
 LOOK_ALIKES = {
@@ -167,7 +165,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     strong = (
         found.withColumn("weight", F.log(rate("toxic", toxic)) - F.log(rate("clean", clean)))
         .where((F.col("weight") > 3.5) & (significance(F.col("toxic"), F.col("clean"), toxic, clean) > needed))
-        .orderBy(F.desc("toxic"), "entry").limit(LEXICON_ROWS).collect()
+        .collect()
     )
     weights: dict[str, float] = {}
     for row in sorted(strong, key=lambda r: (len(r["entry"]), r["entry"])):
@@ -187,7 +185,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         return out
 
     if weights:
-        harmless = tally(phrases).where("toxic = 0 and clean > 2").orderBy(F.desc("clean"), "entry").limit(LEXICON_ROWS)
+        harmless = tally(phrases).where("toxic = 0 and clean > 2").orderBy("entry")
         lexicon.exceptions = [r["entry"] for r in harmless.collect()]
     # At most ``sample_rows`` pairs of numbers fix the two parameters of the scale.
     final = Lexicon(lexicon.weights, lexicon.exceptions)

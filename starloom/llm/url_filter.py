@@ -8,8 +8,7 @@ DataFrame expressions.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,17 +44,27 @@ def matching_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return pages.join(fitting, "host", "left").withColumn("decided", first).drop("fitting")
 
 
-def with_features(pages: DataFrame) -> DataFrame:
-    """``pages`` with hashed runs of three and five characters of host and path."""
+def buckets() -> Column:
+    """Column: the hash buckets, each once, of all runs of three and five characters of host and path."""
 
     def grams(text: Column, n: int, mark: str) -> Column:
         places = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
-        return F.transform(places, lambda k: F.concat(F.lit(mark), F.substring(text, k, F.lit(n))))
+        return F.transform(places, lambda k: F.pmod(F.hash(F.lit(mark), F.substring(text, k, F.lit(n))), F.lit(FEATURES)))
 
     host, path = F.concat(F.lit("^"), "host", F.lit("$")), F.concat("path", F.lit("$"))
-    all_grams = F.concat(grams(host, 3, "h"), grams(host, 5, "h"), grams(path, 3, "p"), grams(path, 5, "p"))
-    frame = pages.withColumn("_grams", all_grams)
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_grams", outputCol="_features").transform(frame).drop("_grams")
+    return F.array_distinct(F.concat(grams(host, 3, "h"), grams(host, 5, "h"), grams(path, 3, "p"), grams(path, 5, "p")))
+
+
+def learned_weights(sample: DataFrame) -> tuple[list[float], float]:
+    """The weight of each bucket and the intercept of a logistic regression on ``sample`` (host, path, verdict)."""
+    rows = sample.select(buckets().cast("array<string>").alias("buckets"), (F.col("verdict") == "block").cast("double").alias("label")).cache()
+    seen = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=FEATURES, binary=True).fit(rows)
+    model = LogisticRegression(regParam=1e-3, maxIter=50).fit(seen.transform(rows))
+    weights = [0.0] * FEATURES
+    for bucket, weight in zip(seen.vocabulary, model.coefficients.toArray().tolist()):
+        weights[int(bucket)] = weight
+    rows.unpersist()
+    return weights, model.intercept
 
 
 def judge(pages: DataFrame, rules: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -73,13 +82,14 @@ def judge(pages: DataFrame, rules: DataFrame, labelled: DataFrame) -> DataFrame:
     examples = labelled.select(host.alias("host"), path.alias("path"), "verdict")
     order = (F.xxhash64("host", "path"), "host", "path", "verdict")
     sample = examples.where("verdict in ('allow', 'block')").distinct().orderBy(*order).limit(SAMPLE_ROWS)
-    training = with_features(sample).select("_features", (F.col("verdict") == "block").cast("double").alias("label")).cache()
-    kinds = sorted(r[0] for r in training.select("label").distinct().collect())
+    kinds = sorted(r[0] for r in sample.select("verdict").distinct().collect())
     if len(kinds) == 2:
-        model = LogisticRegression(featuresCol="_features", labelCol="label", probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_out", regParam=1e-3, maxIter=50).fit(training)
-        scored = model.transform(with_features(parts)).withColumn("score", vector_to_array("_p")[1])
+        weights, intercept = learned_weights(sample)
+        # One row with a fixed number of weights; every address looks up those of its buckets.
+        table = pages.sparkSession.createDataFrame([(weights,)], "weights array<double>").scalar()
+        total = F.aggregate(buckets(), F.lit(intercept), lambda s, k: s + F.get("weights", k))
+        scored = parts.withColumn("weights", table).withColumn("score", 1 / (1 + F.exp(-total)))
     else:
-        scored = parts.withColumn("score", F.lit(kinds[0] if kinds else 0.0))
-    training.unpersist()
+        scored = parts.withColumn("score", F.lit(float(kinds == ["block"])))
     learned = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", F.col("decided.rule").alias("rule"), F.coalesce("decided.verdict", learned).alias("verdict"), "score")

@@ -214,6 +214,39 @@ def test_resampling_keeps_what_resembles_good_documents(spark):
     assert importance.resample(frame(spark, []), labels).count() == 0
 
 
+def test_weights_and_draws_equal_a_plain_version(spark):
+    texts = [*ODD, *((k, prose(60, k % 50)) for k in range(120)), (7, prose(60, 7))]
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(100)] + [(None, 1), (5, None)], "doc_id long, good int")
+
+    def counts(chosen):
+        out = np.zeros(importance.BUCKETS)
+        for _, text in chosen:
+            np.add.at(out, importance.ngrams(importance.pa.array([text], "string"))[0], 1)
+        return out
+
+    ratio = importance.log_ratio(counts(r for r in texts if r[0] is not None and r[0] < 100 and r[0] % 3), counts(texts))
+    want = Counter((k, round(ratio[importance.ngrams(importance.pa.array([t], "string"))[0]].sum(), 6)) for k, t in texts)
+    # With no bad documents the cut lets everything in, so all weights are seen.
+    every = importance.importance_draws(frame(spark, texts), labels.where("good = 1"), ["doc_id"]).collect()
+    assert Counter((r["row"]["doc_id"], round(r["log_weight"], 6)) for r in every) == want
+    kept = importance.importance_draws(frame(spark, texts), labels, ["doc_id"]).collect()
+    draws = sorted((r["draw"] for r in every), reverse=True)
+    assert 0 < len(kept) <= len(every) and min(r["draw"] for r in kept) == draws[len(kept) - 1]
+
+
+def test_filtering_stages_keep_columns_of_any_name(spark, scratch_dir):
+    names = ["_id", "_row", "id", "text_row", "whole", "row", "log_weight", "draw", "noise", "bag", "number", "kept"]
+    texts = [*ODD, *((k, prose(80, k // 2)) for k in range(60))]
+    docs = frame(spark, texts).select("doc_id", "text", *[importance.F.concat(importance.F.lit(n), "text").alias(n) for n in names])
+    labels = [(k, int(k % 5 > 0), int(k % 7 == 0)) for k in range(40)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    given = {tuple(r) for r in docs.collect()}
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.keep_good, corpus_pipeline.drop_near_duplicates):
+        kept = stage(spark, docs, scratch_dir)
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= given
+    assert kept.count() == len(ODD) - 1 + 30
+
+
 def test_language_model_counts_and_beats_them(spark):
     texts = [(k, prose(60, k)) for k in range(40)] + [(100 + k, "the cat sat on the mat and " * 30) for k in range(20)] + ODD
     held = [k for k, _ in texts if k is not None and k % 7 == 2]
