@@ -160,9 +160,9 @@ def unpacked(wholes: pa.Array | pd.Series) -> np.ndarray:
 class Index:
     """Vectors sorted into the leaves of a tree, and exact searches among them.
 
-    A leaf's rows are dealt over parts of about ``part_rows``.  Requests that
-    start in one leaf travel in sets of about as many, and a part is copied only
-    for the sets that reach its leaf.
+    A leaf's rows are dealt over parts of about ``part_rows``.  Requests from
+    neighbouring leaves travel in sets of about as many, and a part is copied
+    only for the sets that reach its leaf.
     """
 
     def __init__(self, whole: DataFrame, part_rows: int):
@@ -256,9 +256,12 @@ class Index:
 
         kinds = "anchor_id long, label long, whole binary, norm double, windows array<struct<place:long,low:long,high:long>>"
         routed = written(requests.mapInArrow(route, f"{kinds}, home long, leaf long, part long"), "requests")
-        # A leaf from which very many requests start gives several sets.
-        sets = routed.select("home", "anchor_id").distinct().groupBy("home").agg(F.ceil(F.count("*") / self.part_rows).alias("sets"))
-        routed = routed.join(sets, "home").withColumn("set", F.struct("home", F.pmod(F.xxhash64("anchor_id"), F.col("sets")).alias("number")))
+        # Requests in order of the leaves they start from, cut into sets of about ``part_rows``; a row per leaf.
+        sizes = sorted(routed.select("home", "anchor_id").distinct().groupBy("home").count().collect())
+        before = np.cumsum([0] + [n for _, n in sizes]).tolist()
+        homes = requests.sparkSession.createDataFrame([(h, n, b) for (h, n), b in zip(sizes, before)], "home long, size long, before long")
+        place = F.col("before") + F.pmod(F.xxhash64("anchor_id"), F.col("size"))
+        routed = routed.join(F.broadcast(homes), "home").withColumn("set", F.floor(place / self.part_rows))
         counts = self.rows.groupBy("leaf").agg(F.ceil(F.count("*") / self.part_rows).alias("parts"))
         dealt = self.rows.join(counts, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("long"))
         key = ["leaf", "part", "set"]
