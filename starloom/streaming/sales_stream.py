@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +42,28 @@ from starloom.sources.extracts import bind_extract
 SALES_EXTRACT = "crm_sales_details"
 
 
+# Values that no sales line has, in SQL; a column that a Parquet file lacks reads as these instead of NULL.
+ABSENT = {
+    T.LongType(): "-9223372036854775807L",
+    T.DoubleType(): "-1.7976931348623157E308D",
+    T.StringType(): "'(this file has no such column)'",
+}
+
+
 def raw_sales_schema() -> T.StructType:
     """Declared columns of the raw sales extract, as a stream source needs them up front."""
-    return T.StructType([T.StructField(c, t, True) for c, t in EXTRACT_COLUMNS[SALES_EXTRACT]])
+    return T.StructType(
+        [T.StructField(c, t, True, {"EXISTS_DEFAULT": ABSENT[t]}) for c, t in EXTRACT_COLUMNS[SALES_EXTRACT]]
+    )
+
+
+def _complete(raw: DataFrame) -> DataFrame:
+    """``raw`` as it is, or an error that names a declared column which one of its files lacks."""
+    checks = F.lit(True)
+    for name, kind in EXTRACT_COLUMNS[SALES_EXTRACT]:
+        fault = F.raise_error(F.lit(f"a file of extract {SALES_EXTRACT} lacks declared column {name}")).cast("boolean")
+        checks = F.when(F.col(name).eqNullSafe(F.expr(ABSENT[kind])), fault).otherwise(checks)
+    return raw.where(checks)
 
 
 def staged_sales_stream(
@@ -55,7 +73,7 @@ def staged_sales_stream(
 
     CSV files whose header names other columns, or in another order, fail their
     batch.  Parquet files already there must have all declared columns, or the
-    stream does not start.
+    stream does not start; a later file without one fails its batch.
     """
     reader = spark.readStream.format(file_format)
     if file_format == "csv":
@@ -73,6 +91,8 @@ def staged_sales_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(path)
+    if file_format == "parquet":
+        raw = _complete(raw)
     return stage_crm_sales(bind_extract(raw, SALES_EXTRACT, as_text=file_format == "csv"))
 
 

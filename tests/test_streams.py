@@ -151,3 +151,22 @@ def test_compacted_changelog_reads_the_same(spark, parts, tmp_path):
     expected = rows(R.sales_by_customer(spark, src))
     for start in (None, upto, again):
         assert rows(S.read_customer_sales(spark, log, R.star_customers(spark, src), from_epoch=start)) == expected
+
+
+@pytest.mark.parametrize("state", [None, S.kpi_totals_state])
+def test_a_later_file_without_a_column_fails_its_batch(spark, parts, tmp_path, state):
+    base = str(tmp_path)
+    land(parts[:1], f"{base}/landing")
+
+    def start(lines):
+        if state is None:
+            return S.start_staging(lines, f"{base}/table", f"{base}/checkpoint")
+        return S.start_changelog(state(lines), f"{base}/log", f"{base}/checkpoint")
+
+    start(S.staged_sales_stream(spark, f"{base}/landing")).awaitTermination()
+    # The stream is set up before the faulty file arrives.
+    lines = S.staged_sales_stream(spark, f"{base}/landing")
+    spark.read.parquet(parts[1]).drop("sls_due_dt").coalesce(1).write.parquet(f"{base}/lacking")
+    land(glob.glob(f"{base}/lacking/part-*"), f"{base}/landing")
+    with pytest.raises(Exception, match="sls_due_dt"):
+        start(lines).awaitTermination()
