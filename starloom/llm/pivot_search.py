@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import written
 from starloom.llm.vectors import matrix
 
-#: Vectors that serve as pivots, at most; a fixed number, so they fit on the driver.
-PIVOTS = 48
+#: Vectors that serve as pivots: one for each list of vectors, but no fewer and no more than these, so they fit on the driver.
+PIVOTS, MOST_PIVOTS = 48, 2048
 RING = 512
 
 
@@ -108,33 +108,40 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
     spark = vectors.sparkSession
     size = max(vectors.agg(F.max(F.size("embedding"))).first()[0] or 0, queries.agg(F.max(F.size("embedding"))).first()[0] or 0, 1)
     whole = written(whole_vectors(vectors, size, scale), "whole-vectors")
-    top = whole.agg(F.max("norm")).first()[0]
+    top, rows = whole.agg(F.max("norm"), F.count("*")).first()
     kinds = "query_id long, rank int, vec_id long, score long"
     if top is None:
         return spark.createDataFrame([], kinds)
-    chosen = [np.frombuffer(r[0], np.float64) for r in whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("whole").collect()]
+    chosen = [np.frombuffer(r[0], np.float64) for r in whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(MOST_PIVOTS, max(PIVOTS, rows // list_size))).select("whole").collect()]
     pivots = np.array([[*p, np.sqrt(max(0, top - (p**2).sum()))] for p in chosen])
     index = written(keyed(whole, pivots, top), "pivot-index")
     lists = index.groupBy("pivot").agg(F.ceil(F.count("*") / list_size).cast("int").alias("lists"), F.min("distance").alias("inner"), F.max("distance").alias("outer"))
     lists = spark.createDataFrame(lists.collect(), "pivot int, lists int, inner double, outer double")  # a row per pivot
     asked = written(keyed(whole_vectors(queries, size, scale), pivots, top).withColumnRenamed("vec_id", "query_id"), "queries")
-    sets = max(1, -(-asked.count() // list_size))
+    # Queries in order of their own pivots, cut into sets of about ``list_size``; a row per pivot.
+    sizes = sorted(asked.groupBy("pivot").count().collect())
+    before = np.cumsum([0] + [n for _, n in sizes]).tolist()
+    homes = spark.createDataFrame([(p, n, b) for (p, n), b in zip(sizes, before)], "pivot int, size long, before long")
+    place = F.col("before") + F.pmod(F.xxhash64("query_id"), F.col("size"))
+    asked = asked.join(F.broadcast(homes), "pivot").withColumn("set", F.floor(place / list_size)).drop("size", "before")
     part = lambda column, n: F.pmod(F.xxhash64(column), n).cast("int")
     upto = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    stored = index.join(F.broadcast(lists), "pivot").withColumn("part", part("vec_id", F.col("lists"))).withColumn("set", upto(F.lit(sets)))
-    stored = stored.select("pivot", "part", "set", "vec_id", "whole", "distance")
+    stored = index.join(F.broadcast(lists), "pivot").withColumn("part", part("vec_id", F.col("lists")))
+    stored = stored.select("pivot", "part", "vec_id", "whole", "distance")
 
     def search(sent: DataFrame) -> DataFrame:
-        sent = sent.withColumn("part", upto(F.col("lists"))).withColumn("set", part("query_id", F.lit(sets)))
-        sent = sent.select("pivot", "part", "set", "query_id", "whole", "norm", "bound")
+        """Compare the queries with the lists of their pivots; a list is copied only for the sets that ask for it."""
         key = ("pivot", "part", "set")
-        found = sent.groupBy(*key).cogroup(stored.groupBy(*key)).applyInPandas(search_lists(pivots, top, k), "query_id long, vec_id long, score long")
+        sent = sent.withColumn("part", upto(F.col("lists"))).select(*key, "query_id", "whole", "norm", "bound")
+        wanted = stored.join(sent.select(*key).distinct(), ["pivot", "part"])
+        wanted = wanted.select(*[F.col(c).alias(c) for c in key], "vec_id", "whole", "distance")
+        found = sent.groupBy(*key).cogroup(wanted.groupBy(*key)).applyInPandas(search_lists(pivots, top, k), "query_id long, vec_id long, score long")
         return written(found, "products")
 
     near = search(asked.join(F.broadcast(lists), "pivot").withColumn("bound", F.lit(float("nan"))))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     bounds = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("bound"))
-    # Each query is sent to the other pivots whose vectors reach into its bound; the pivots are few and fixed.
+    # Each query is sent to the other pivots whose vectors reach into its bound; the pivots are few.
     bounded = asked.join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("nan"))))
 
     def routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,12 +153,12 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
             meets = (far - radius <= outer) & (far + radius >= inner)
             meets[np.arange(len(q)), batch["pivot"].to_numpy()] = False
             row, pivot = np.nonzero(meets)
-            rest = batch.select(["query_id", "whole", "norm", "bound"]).take(pa.array(row))
+            rest = batch.select(["query_id", "whole", "norm", "bound", "set"]).take(pa.array(row))
             yield pa.record_batch([*rest.columns, pa.array(pivot.astype(np.int32))], [*rest.schema.names, "pivot"])
 
     inner, outer = np.full(len(pivots), np.inf), np.full(len(pivots), -np.inf)
     for r in lists.collect():
         inner[r["pivot"]], outer[r["pivot"]] = r["inner"], r["outer"]
-    sent = bounded.mapInArrow(routes, "query_id long, whole binary, norm double, bound double, pivot int")
+    sent = bounded.mapInArrow(routes, "query_id long, whole binary, norm double, bound double, set long, pivot int")
     found = near.unionByName(search(sent.join(F.broadcast(lists), "pivot")))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

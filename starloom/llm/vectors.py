@@ -2,14 +2,14 @@
 
 Random hyperplanes give every vector a few bits in each of several tables.
 Vectors that share all bits of a table are compared exactly; a pair that meets
-in several tables counts in the first only.  With the defaults, a pair at a
-cosine of 0.9 is found with a chance of over 0.99, and closer ones almost
-surely.
+in several tables counts in the first only.  A pair at the threshold is found
+with a chance of 0.99, and closer ones almost surely.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,7 +56,17 @@ def signed(vectors: DataFrame, size: int, tables: int, bits: int, seed: int) ->
     return vectors.select("vec_id", "embedding").mapInArrow(run, "vec_id long, copy binary, unit binary, codes array<int>")
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 20, bits: int = 10, block_size: int = 1500, seed: int = 3) -> DataFrame:
+def hash_sizes(rows: int, threshold: float, missed: float = 0.01) -> tuple[int, int]:
+    """Tables and bits that keep buckets at some dozens of unlike vectors, and miss few pairs at the threshold.
+
+    A hyperplane parts two vectors with a chance in proportion to their angle.
+    """
+    bits = max(10, math.ceil(math.log2(max(rows, 1) / 64)))
+    alike = (1 - math.acos(min(threshold, 1)) / math.pi) ** bits
+    return (math.ceil(math.log(missed) / math.log(1 - alike)) if alike < 1 - missed else 1), bits
+
+
+def near_vectors(vectors: DataFrame, threshold: float = 0.9, block_size: int = 1500, seed: int = 3) -> DataFrame:
     """Link vectors (vec_id, embedding) whose cosine is at least ``threshold``.
 
     Returns one row per row given: vec_id, ``n_links`` (other vectors linked to it
@@ -66,14 +76,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 20, b
     compared as if filled up with zeros.  Rows with a null vec_id count as links
     of others only if another row with the same vector has an id.  Equal vectors
     are merged first, so copies cost no comparisons, and buckets with many
-    different vectors are compared in blocks.
+    different vectors are compared in blocks.  More rows get more buckets, so
+    the comparisons for one vector stay as many.
     """
-    size = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
+    size, count = vectors.agg(F.max(F.size("embedding")), F.count("*")).first()
+    size, (tables, bits) = size or 0, hash_sizes(count, threshold)
     rows = written(signed(vectors, max(size, 0), tables, bits, seed), "vectors")
     merged = rows.where("copy is not null").groupBy("copy").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("unit").alias("unit"), F.first("codes").alias("codes"))
     merged = written(merged.where("id is not null"), "vectors")
     each = merged.select("*", F.posexplode("codes").alias("number", "code"))
-    bucket = (F.col("number") * F.lit(1 << bits) + F.col("code")).alias("bucket")
+    bucket = (F.col("number") * F.lit(1 << bits).cast("long") + F.col("code")).alias("bucket")
     dealt = block_pairs(each.select("id", "copies", "unit", "codes", "number", bucket), "bucket", "id", block_size)
 
     def run(group: pd.DataFrame) -> pd.DataFrame:

@@ -152,11 +152,21 @@ def test_vectors_link_at_the_threshold(spark):
     assert all(got[k] == (0, k, True) for k, _ in odd)
 
 
-def test_largest_products_equal_a_full_scan(spark):
+def test_more_vectors_get_more_buckets_at_the_same_recall():
+    before = 0
+    for rows in (0, 2000, 10**6, 10**9):
+        tables, bits = vectors.hash_sizes(rows, 0.9)
+        assert 1 - (1 - (1 - np.arccos(0.9) / np.pi) ** bits) ** tables >= 0.99
+        assert bits >= before and rows / 2**bits <= 64
+        before = bits
+
+
+@pytest.mark.parametrize("list_size", [3, 90])
+def test_largest_products_equal_a_full_scan(spark, list_size):
     x = RANDOM.standard_normal((400, 12)) * RANDOM.uniform(0.1, 2, (400, 1))
     x[300:320] = x[0]  # ties
     rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)] + [(900, None), (950, [None] * 12)], "vec_id long, embedding array<double>")
-    got = pivot_search.largest_products(rows, rows.where("vec_id % 50 = 0"), list_size=90).collect()
+    got = pivot_search.largest_products(rows, rows.where("vec_id % 50 = 0"), list_size=list_size).collect()
     whole = np.floor(256 * x)
     want = []
     for q in range(0, 400, 50):
