@@ -16,29 +16,29 @@ from starloom.llm.tables import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity is below one half."""
+    """Documents whose toxicity is below one half; null, empty and blank texts stay."""
     lexicon = toxicity.learn_lexicon(docs, table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity("text", lexicon) < 0.5)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn for their likeness to those labelled good."""
+    """Documents drawn for their likeness to those labelled good; null and empty texts weigh as much as average ones."""
     labels = table(spark, sf_dir, "labels").withColumnRenamed("quality", "good")
     return importance.resample(docs, labels).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates, with the group's smallest id."""
+    """One row of each group of near duplicates, with the group's smallest id; null, empty and blank texts all stay."""
     return near_duplicates.without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; ``n_chars`` follows the text."""
+    """Documents without the passages that an earlier one has; null and empty texts stay as they are, ``n_chars`` follows the text."""
     return passages.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """Where each piece of each document lies in the training sequences; a null or empty text is one end token."""
     return packing.pack_documents(docs, word_vocabulary())
 
 
