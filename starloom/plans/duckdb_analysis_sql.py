@@ -86,6 +86,24 @@ SELECT cohort_month, CAST(datediff('month', cohort_month, m) AS INTEGER) AS mont
        CAST(coalesce(sum(amount), 0) AS DOUBLE) AS total_sales
 FROM l JOIN c USING (cohort_month) GROUP BY 1, 2"""
 
+CUSTOMER_VALUE_SCORES_SQL = _star() + """,
+c AS (SELECT customer_id, max(order_date) AS last_order_date, count(DISTINCT order_number) AS order_count,
+             CAST(coalesce(sum(CAST(sales_amount AS DECIMAL(18,2))), 0) AS DOUBLE) AS total_sales
+      FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_sales) - 1) // count(*) OVER () AS INTEGER) AS sales_score
+FROM c"""
+
+SALES_WIDE_TABLE_SQL = _star(tokens=2) + f""",
+{_CUSTOMER_MASTER_CTE},
+l AS (SELECT row_number() OVER () AS line_id, * FROM fact_sales)
+SELECT l.* EXCLUDE line_id, m.first_name || ' ' || m.last_name AS customer_name, m.gender, m.marital_status, m.birth_date, m.country,
+       p.product_id, p.product_name, p.product_line, p.category, p.subcategory
+FROM l LEFT JOIN master m ON m.customer_id = l.customer_id LEFT JOIN dim_products p ON p.product_key = l.product_key
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY coalesce(p.start_date <= l.order_date, false) DESC,
+                           p.start_date DESC NULLS LAST, p.product_id DESC) = 1"""
+
 SALES_CUBE_SQL = _star(tokens=2) + f""",
 {_CUSTOMER_MASTER_CTE},
 l AS (

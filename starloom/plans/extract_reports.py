@@ -12,7 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import baskets, cube, customers, delivery, dimensions, orders, quality, retention, sales, staging, versions
+from starloom.operators import (
+    baskets,
+    cube,
+    customers,
+    delivery,
+    dimensions,
+    identities,
+    orders,
+    quality,
+    retention,
+    sales,
+    scoring,
+    staging,
+    versions,
+)
 from starloom.sources.extracts import ExtractSource, read_extract, token_null_counts
 from starloom.schemas import CRM_EXTRACTS, ERP_EXTRACTS
 
@@ -401,6 +415,16 @@ def customer_retention(spark, source):
     return retention.customer_retention(star_fact(spark, source))
 
 
+def customer_value_scores(spark, source):
+    """Every buying customer scored from 1 to 5 by how recently, how often and for how much they bought."""
+    return scoring.customer_value_scores(star_fact(spark, source))
+
+
+def customer_identities(spark, source):
+    """Each customer with the lowest id of the same person, found by birth date and nearly equal name."""
+    return identities.customer_identities(ExtractStar(spark, source).customer_master())
+
+
 def products_bought_together(spark, source):
     """Product pairs that share an order, with how much more often than chance."""
     return baskets.products_bought_together(star_fact(spark, source))

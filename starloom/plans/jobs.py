@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators import dimensions
+from starloom.operators import customers, dimensions
 from starloom.operators.frames import union_all
 from starloom.operators.profile import profile_columns
 from starloom.operators.staging import STAGING_STEPS
 from starloom.operators.validation import checked_sales
+from starloom.operators.wide import sales_wide_table
 from starloom.schemas import (
     CRM_EXTRACTS,
     ERP_EXTRACTS,
@@ -169,6 +170,21 @@ def quarantine_sales(store: TableStore) -> DataFrame:
     return store.table("quarantined_sales")
 
 
+def store_wide_sales(store: TableStore) -> DataFrame:
+    """Replace ``sales_wide``: every sales line with its customer's and product's details, stored by order month.
+
+    A filter on ``order_month`` reads that month's files only; undated lines have
+    no month.  Returns the stored rows without that column.
+    """
+    master = customers.customer_master(
+        store.table("crm_customer_info"), store.table("erp_customer_demographics"), store.table("erp_customer_location")
+    )
+    products = dimensions.dim_products(store.table("crm_product_info"), store.table("erp_product_categories"), category_tokens=2)
+    wide = sales_wide_table(dimensions.fact_sales(store.table("crm_sales_details")), master, products)
+    store.replace_partitioned("sales_wide", wide.withColumn("order_month", F.trunc("order_date", "month")), "order_month", "date")
+    return store.table("sales_wide").drop("order_month")
+
+
 def profile_warehouse(spark: SparkSession, store: TableStore) -> DataFrame:
     """One row per column of the nine loaded tables: declared type, NULLs, distinct values and range."""
     schemas = {**STAGED_SCHEMAS, **WAREHOUSE_SCHEMAS}

@@ -111,6 +111,23 @@ class TableStore:
             self.declare(name, schema)
             self.point(name, f"{folder}/{by}={value}")
 
+    def replace_partitioned(self, name: str, df: DataFrame, by: str, kind: str) -> None:
+        """Replace view ``name``, whose rows are stored in one folder per value of column ``by``, of type ``kind``.
+
+        Rows without a value have a folder of their own.  Each version is a
+        catalog table that never changes, and the view moves to the new one in
+        one step.  A value with very many rows is written by several tasks.
+        """
+        folder = self._new_folder(name)
+        df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(folder)
+        version = f"{name}_{folder.rsplit('/', 1)[-1].replace('-', '_')}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != by)
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(version)} ({columns}, `{by}` {kind}) USING parquet PARTITIONED BY (`{by}`) LOCATION '{folder}'"
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(version)}")
+        self.publish_view(name, f"SELECT * FROM {self.qualified(version)}")
+
     def declare(self, name: str, schema: T.StructType) -> None:
         """Create table ``name`` empty with ``schema`` if it does not exist yet (metadata only)."""
         if not self.exists(name):
