@@ -9,6 +9,8 @@ not need down to the extract scan.  Nothing is written; the jobs in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from starloom.operators import (
     customers,
     delivery,
     dimensions,
+    forecast,
     identities,
     orders,
     quality,
@@ -430,6 +433,11 @@ def products_bought_together(spark, source):
     return baskets.products_bought_together(star_fact(spark, source))
 
 
+def demand_forecast(spark, source, first_month=dt.date(2026, 10, 1)):
+    """Units expected of every product in the three months from ``first_month`` on, beside those really sold."""
+    return forecast.demand_forecast(star_fact(spark, source), first_month)
+
+
 def delivery_performance(spark, source):
     """Per order month: lines shipped late, and mean and median days from order to shipment."""
     return delivery.delivery_performance(star_fact(spark, source))
