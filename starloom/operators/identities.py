@@ -51,9 +51,9 @@ def customer_identities(master: DataFrame) -> DataFrame:
     names = named.where("name is not null").groupBy("birth_date", "name").agg(F.min("customer_id").alias("node"))
     people = components(name_links(names)).withColumnRenamed("id", "node")
     owners = names.join(people, "node", "left").select("birth_date", "name", F.coalesce("component_id", "node").alias("_person"))
-    found = named.join(owners, ["birth_date", "name"], "left").select(
-        "customer_id", F.coalesce("_person", "customer_id").alias("person_id")
-    )
+    found = named.join(owners, ["birth_date", "name"]).select("customer_id", F.col("_person").alias("person_id"))
+    # Customers without a name to compare don't take part in the join, where they would all share one key.
+    found = found.unionByName(named.where("name is null").select("customer_id", F.col("customer_id").alias("person_id")))
     return found.join(found.groupBy("person_id").agg(F.count(F.lit(1)).alias("customer_count")), "person_id").select(
         "customer_id", "person_id", "customer_count"
     )
