@@ -91,6 +91,15 @@ def containments(a: pa.Array, b: pa.Array) -> np.ndarray:
     return np.where(least > 0, common / np.maximum(least, 1), (empty[0] & empty[1]).astype(float))
 
 
+def fingerprints(texts: pa.Array) -> pa.Array:
+    """The fingerprints of an Arrow array of texts, for functions that have the texts at hand; see ``fingerprint``."""
+    out = []
+    for part in slices(pa.record_batch({"t": texts}), "t"):
+        hashes, owners = Words(part["t"]).shingles(SHINGLE_WORDS)
+        out.append(packed(*kept(hashes, owners, part.num_rows), part.num_rows))
+    return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+
+
 def fingerprint(text: str | Column) -> Column:
     """Column: the fingerprint of a text, as binary.
 
@@ -101,11 +110,7 @@ def fingerprint(text: str | Column) -> Column:
 
     @F.arrow_udf("binary")
     def run(texts: pa.Array) -> pa.Array:
-        out = []
-        for part in slices(pa.record_batch({"t": texts}), "t"):
-            hashes, owners = Words(part["t"]).shingles(SHINGLE_WORDS)
-            out.append(packed(*kept(hashes, owners, part.num_rows), part.num_rows))
-        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+        return fingerprints(texts)
 
     return run(text)
 
