@@ -1,11 +1,16 @@
 """Document scores by a hashed maximum-entropy language model.
 
 A word's probability is that of its class, given the words before it, times its
-share of the class.  Words are classed by their last letters.  The classes'
-softmax has a weight for each class and each hashed feature: the previous word,
-the one before it (skipping one), and the last two classes together.  Training takes one pass:
-in each round all tasks sum the gradient over their share of the documents, and one step updates all weights.  Shares within a class come from
-the counts of all training words.
+own within that class, given the same words.  Both are softmaxes: the classes,
+and then the words of the class, start from their counts in the training texts and are
+weighted by what stands before: the previous word, the one before it (skipping one), and
+the last two classes together.  Words are classed by their last letters.
+
+The weights lie in two tables of fixed size.  The first has a weight for each
+hashed feature and class, the second for each hashed pair of feature and class and each
+word's hash, so rare words may share weights.  Training takes one pass: in each
+round all tasks sum the gradient over their share of the documents, and one step
+updates all weights.
 """
 
 from __future__ import annotations
@@ -21,7 +26,15 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import written
 from starloom.llm.words import Words, mix, slices
 
-CLASSES, BUCKETS = 32, 1 << 12
+#: Classes of words, and weights that the words of one class have for a feature.
+CLASSES = SLOTS = 32
+BUCKETS = 1 << 12
+#: Weights move as if so many more tokens had been as expected; features that are seen seldom tell little.
+CAUTION = 20
+#: Three weights of this size together still have a power of e in single precision.
+LARGEST = 20
+#: Tokens whose probabilities are held at once.
+RUN = 1 << 13
 #: The most frequent words, whose counts every task holds; those of all others are joined.
 HELD_WORDS = 1 << 17
 END = np.uint64(1)
@@ -50,13 +63,42 @@ class Tokens:
         before = lambda x, k: np.where(place >= k, np.roll(x, k), 0)
         pair = before(self.kind, 1) * CLASSES + before(self.kind, 2)
         hashed = (before(self.word, 1) * _C[0], before(self.word, 2) * _C[1] + np.uint64(7), pair.astype(np.uint64) * _C[2] + np.uint64(9))
-        self.features = np.stack([(mix(h) % np.uint64(BUCKETS)).astype(np.int32) for h in hashed])
+        self.slot = (self.word % np.uint64(SLOTS)).astype(np.int64)
+        # In the second table the features of each class are apart.
+        inside = self.kind.astype(np.uint64) * _C[1]
+        bucket = lambda h: (mix(h) % np.uint64(BUCKETS)).astype(np.int16)  # small numbers sort fastest
+        self.features = [[bucket(h) for h in hashed], [bucket(h + inside) for h in hashed]]
+
+    def runs(self) -> Iterator[slice]:
+        """The tokens in order, ``RUN`` at a time."""
+        return (slice(a, a + RUN) for a in range(0, len(self.word), RUN))
+
+    def chances(self, model: Model, at: slice) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For the classes, then for the words of each token's class: all probabilities, the token's own place, and its features."""
+        rows = lambda table, places: np.take(table, places.astype(np.intp), axis=0, mode="clip")
+        starts = (model.classes, rows(model.slots, self.kind[at]))
+        for start, weights, own, features in zip(starts, model.weights, (self.kind, self.slot), self.features):
+            features = [f[at] for f in features]
+            x = rows(weights, features[0])
+            for f in features[1:]:
+                x += rows(weights, f)
+            np.exp(x, out=x)
+            x *= start
+            x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
+            yield x, own[at], features
+
+
+class Model:
+    """Shares of all classes in the training counts and of the slots in each class, and the weights of both softmaxes.
+
+    ``counts`` has a row for each class and a column for each slot: training tokens, one
+    more for every different word, and one for the unknown word of the slot.
+    """
 
-    def chances(self, weights: np.ndarray, a: int, b: int) -> np.ndarray:
-        """Probabilities of all classes for the tokens from ``a`` up to ``b``."""
-        x = weights[BUCKETS] + sum(weights[f[a:b]] for f in self.features)
-        x = np.exp(x - x.max(1, keepdims=True))
-        return x / x.sum(1, keepdims=True)
+    def __init__(self, counts: np.ndarray):
+        self.classes = (counts.sum(1) / counts.sum()).astype(np.float32)
+        self.slots = (counts / counts.sum(1, keepdims=True)).astype(np.float32)
+        self.weights = np.zeros((2, BUCKETS, SLOTS), np.float32)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -72,46 +114,46 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, kind long, n long").groupBy("word", "kind").agg(F.sum("n").alias("n"))
 
 
-def gradient(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """For every weight, its class's expected and actual tokens in ``docs`` where its feature is present."""
+def gradient(docs: DataFrame, model: Model) -> np.ndarray:
+    """For every weight, its class's or slot's expected and actual tokens in ``docs`` where its feature is present."""
+    shape = (2, 2, BUCKETS, SLOTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS + 1, CLASSES))
+        total = np.zeros(shape)
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens = Tokens(part["text"])
-                for a in range(0, len(tokens.word), 1 << 15):
-                    b = min(a + (1 << 15), len(tokens.word))
-                    p, kind = tokens.chances(weights, a, b), tokens.kind[a:b]
-                    total[0, BUCKETS] += p.sum(0)
-                    total[1, BUCKETS] += np.bincount(kind, minlength=CLASSES)
-                    for f in tokens.features:
-                        order = np.argsort(f[a:b], kind="stable")
-                        rows = f[a:b][order]
-                        first = np.flatnonzero(np.diff(rows, prepend=-1))
-                        total[0, rows[first]] += np.add.reduceat(p[order], first)
-                        total[1, :BUCKETS] += np.bincount(f[a:b] * CLASSES + kind, minlength=BUCKETS * CLASSES).reshape(BUCKETS, CLASSES)
+                for at in tokens.runs():
+                    for (expected, _), (p, _, features) in zip(total, tokens.chances(model, at)):
+                        for f in features:
+                            order = np.argsort(f, kind="stable")
+                            rows = f[order]
+                            first = np.flatnonzero(np.diff(rows, prepend=-1))
+                            expected[rows[first]] += np.add.reduceat(p[order], first)
+                for (_, actual), own, features in zip(total, (tokens.kind, tokens.slot), tokens.features):
+                    for f in features:
+                        actual += np.bincount(f * np.int64(SLOTS) + own, minlength=BUCKETS * SLOTS).reshape(BUCKETS, SLOTS)
         yield pa.record_batch([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sums"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in group["sums"])
         return pd.DataFrame({"sums": [total.astype(np.float32).tobytes()]})
 
-    # Tasks' sums meet in groups first, so the last step adds few of them, each of one fixed size.
+    # Tasks' sums meet in groups first, so the last step adds few of them, and the driver gets one table of a fixed size.
     parts = docs.select("text").mapInArrow(run, "sums binary").groupBy(F.pmod(F.spark_partition_id(), F.lit(16))).applyInPandas(add, "sums binary")
-    found = [np.frombuffer(r[0], np.float32).reshape(2, BUCKETS + 1, CLASSES) for r in parts.collect()]
-    return np.sum(found, 0, np.float64) if found else np.zeros((2, BUCKETS + 1, CLASSES))
+    found = parts.groupBy().applyInPandas(add, "sums binary").collect()
+    return np.frombuffer(found[0][0], np.float32).reshape(shape).astype(np.float64) if found else np.zeros(shape)
 
 
-def train(docs: DataFrame, rounds: int = 4) -> np.ndarray:
-    """Class weights after ``rounds`` updates, each from its own part of ``docs``, which together are all rows."""
-    weights = np.zeros((BUCKETS + 1, CLASSES), np.float32)
+def train(docs: DataFrame, model: Model, rounds: int = 4) -> None:
+    """Update the weights ``rounds`` times, each time from another part of ``docs``, which together are all rows."""
     for k in range(rounds):
-        expected, actual = gradient(docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k), weights)
+        sums = gradient(docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k), model)
+        expected, actual = sums[:, 0], sums[:, 1]
         # The curvature of the log loss is at most this; all features of a token move at once, so each takes its part of the step.
-        curve = expected * (1 - expected / np.maximum(actual.sum(1, keepdims=True), 1))
-        weights = (weights - (expected - actual) / (np.maximum(curve, 0) + 5) / (len(_C) + 1)).astype(np.float32)
-    return weights
+        curve = expected * (1 - expected / np.maximum(actual.sum(2, keepdims=True), 1))
+        step = (expected - actual) / (np.maximum(curve, 0) + CAUTION) / len(_C)
+        model.weights = np.clip(model.weights - step, -LARGEST, LARGEST).astype(np.float32)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -127,26 +169,29 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     training = rows.where("not held_out")
     counts = written(word_counts(training), "word-counts")
-    totals = np.zeros((2, CLASSES))
-    for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():  # a row per class
-        totals[:, r["kind"]] = r["n"], r["v"]
-    tokens, distinct = totals.sum(1)
-    share = np.log10(totals.sum(0) + 1)
+    totals = np.zeros((2, CLASSES, SLOTS))
+    slot = F.pmod("word", F.lit(SLOTS)).alias("slot")
+    for r in counts.groupBy("kind", slot).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():  # a row per class and slot
+        totals[:, r["kind"], r["slot"]] = r["n"], r["v"]
+    tokens, distinct = totals.sum((1, 2))
+    sizes = totals.sum(0) + 1
+    sizes[0] *= np.arange(SLOTS) == int(END) % SLOTS  # the end token is alone in its class
+    model, share = Model(sizes), np.log10(np.maximum(sizes, 1))
     frequent = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).select("word", "n").toPandas().sort_values("word")
     known, logs = np.append(frequent["word"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(np.log10(frequent["n"].to_numpy(np.float64) + 1), 0)
-    weights = train(training)
+    train(training, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 t = Tokens(part["text"])
-                chance = np.concatenate([t.chances(weights, a, a + (1 << 15))[np.arange(min(1 << 15, len(t.word) - a)), t.kind[a : a + (1 << 15)]] for a in range(0, len(t.word), 1 << 15)])
+                chance = [sum(np.log10(np.maximum(p[np.arange(len(own)), own], 1e-30)) for p, own, _ in t.chances(model, at)) for at in t.runs()]
                 word = t.word.view(np.int64)
                 unique, back = np.unique(word, return_inverse=True)
                 at = np.searchsorted(known, unique)
                 held = (known[at] == unique)[back]
                 value = np.where(held, logs[at][back], 0)
-                sums = [np.bincount(t.owner, x, part.num_rows) for x in (np.log10(np.maximum(chance, 1e-30)) - share[t.kind], value, held)]
+                sums = [np.bincount(t.owner, x, part.num_rows) for x in (np.concatenate(chance) - share[t.kind, t.slot], value, held)]
                 bounds = np.concatenate(([0], np.cumsum(np.bincount(t.owner[~held], minlength=part.num_rows))))
                 rest = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(word[~held]))
                 data = [part["doc_id"], part["held_out"], pa.array(t.sizes), *map(pa.array, sums), rest]
