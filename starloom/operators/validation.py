@@ -49,14 +49,15 @@ def checked_sales(fact: DataFrame, customers: DataFrame, products: DataFrame, co
         .join(known_products, F.col("product_key") == F.col("_prd_key"), "left")
         .select(*columns, "_copies", own.alias("reasons"))
     )
-    first = checked.select(*columns, "reasons")
-    again = checked.where("_copies > 1").withColumn("reasons", F.concat(F.array(F.lit("repeated")), "reasons"))
     upto = lambda n: F.explode(F.sequence(F.lit(1).cast("long"), n))
-    few = again.where(F.col("_copies") <= copies_per_task).withColumn("_copy", upto(F.col("_copies") - 1))
-    parts = F.ceil((F.col("_copies") - 1) / copies_per_task)
-    many = again.where(F.col("_copies") > copies_per_task).withColumn("_parts", parts).withColumn("_part", upto(parts))
-    size = F.when(F.col("_part") < F.col("_parts"), copies_per_task).otherwise(
-        F.col("_copies") - 1 - (F.col("_parts") - 1) * copies_per_task
-    )
-    spread = many.withColumn("_size", size.cast("long")).repartition("_part", *columns).withColumn("_copy", upto(F.col("_size")))
-    return union_all([first, few.select(*columns, "reasons"), spread.select(*columns, "reasons")])
+    again = F.concat(F.array(F.lit("repeated")), "reasons")
+    # A line and its copies are written out together, up to the limit, so all lines pass the joins above once.
+    here = checked.withColumn("_copy", upto(F.least("_copies", F.lit(copies_per_task))))
+    here = here.withColumn("reasons", F.when(F.col("_copy") > 1, again).otherwise(F.col("reasons")))
+    left = F.col("_copies") - copies_per_task
+    parts = F.ceil(left / copies_per_task)
+    many = checked.where(F.col("_copies") > copies_per_task).withColumn("_parts", parts).withColumn("_part", upto(parts))
+    size = F.when(F.col("_part") < F.col("_parts"), copies_per_task).otherwise(left - (F.col("_parts") - 1) * copies_per_task)
+    spread = many.select(*columns, "_part", again.alias("reasons"), size.cast("long").alias("_size"))
+    spread = spread.repartition("_part", *columns).withColumn("_copy", upto(F.col("_size")))
+    return union_all([df.select(*columns, "reasons") for df in (here, spread)])

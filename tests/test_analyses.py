@@ -157,6 +157,13 @@ def test_checked_lines_are_exactly_the_fact(spark):
         }
 
 
+def test_sales_lines_are_looked_up_once(spark):
+    crm = spark.createDataFrame([(1,)], "cst_id long"), spark.createDataFrame([("P",)], "prd_key string")
+    checked = validation.checked_sales(fact(spark), *crm)
+    # One lookup of customers and products for all lines, and one for those with very many copies.
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 4
+
+
 def test_profile_lists_every_column_of_an_empty_table(spark):
     schema = WAREHOUSE_SCHEMAS["fact_sales"]
     tables = {"empty": fact(spark), "full": fact(spark, line(amount=0.0), line(amount=-0.0, product="p"), line(order=None, amount=-2.5, ordered=D(999, 1, 2)))}
