@@ -1,8 +1,10 @@
 """Customer, basket, delivery, margin and quality analyses on small hand-written rows."""
 
 import datetime as dt
+import re
 from collections import Counter
 from itertools import combinations
+from itertools import product as product_of
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +142,29 @@ def test_each_way_of_the_cube_adds_up_to_the_fact(spark):
     assert found[False, False, False, None, None, "Tents"] == (1, 1, 1, 0.0)
 
 
+def test_cube_counts_an_order_of_many_cells_once_per_subtotal(spark):
+    lines = [
+        line(f"O{k % 5}" if k % 7 else None, f"P{k % 4}", k % 6 or None, ordered=D(2020 + k % 3, 1, 1) if k % 8 else None) for k in range(60)
+    ]
+    country, category = {1: "Spain", 2: "Peru", 3: "Peru", 4: None}, {"P0": "Bikes", "P1": "Tents", "P2": "Tents"}
+    want = {}
+    for order, key, customer, ordered, *_ in lines:
+        cell = (ordered and ordered.year, country.get(customer), category.get(key))
+        for way in product_of([False, True], repeat=3):
+            found = want.setdefault((*way, *[None if t else c for t, c in zip(way, cell)]), (set(), set()))
+            found[0].add(order)
+            found[1].add(customer)
+    cells = cube.sales_cube(
+        fact(spark, *lines),
+        spark.createDataFrame(list(country.items()), "customer_id long, country string"),
+        spark.createDataFrame(list(category.items()), "product_key string, category string"),
+    )
+    assert {tuple(r)[:6]: tuple(r)[7:9] for r in cells.collect()} == {at: tuple(len(s - {None}) for s in sets) for at, sets in want.items()}
+    # Subtotals are formed from cells: no order or customer is copied for each subtotal that it counts towards.
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[(order_number|customer_id)#\w+, _at", plan)
+
+
 def test_checked_lines_are_exactly_the_fact(spark):
     good = line("A", "P", 1, shipped=D(2024, 1, 5))
     bad = line(None, "X", 7, ordered=None, amount=None)
