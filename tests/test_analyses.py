@@ -100,6 +100,12 @@ def test_baskets_equal_a_plain_pair_count_with_one_huge_order(spark):
         assert rows(baskets.products_bought_together(fact(spark, *lines), size)) == sorted(norm_rows(want), key=repr)
 
 
+def test_products_meet_where_their_order_is(spark):
+    plan = baskets.products_bought_together(fact(spark))._jdf.queryExecution().optimizedPlan().toString()
+    # Only the orders of each product are looked up; lines are not joined with lines.
+    assert plan.count("Join ") == 2
+
+
 def test_delivery_takes_the_mean_of_the_middle_two(spark):
     def shipped(after, due=9, month=1):
         start = D(2024, month, 5)
