@@ -207,6 +207,13 @@ def test_profile_lists_every_column_of_an_empty_table(spark):
     assert got["full", "ship_date"] == ("date", 3, 3, 0, None, None, None, None)
 
 
+def test_profile_sorts_no_values(spark):
+    schema = WAREHOUSE_SCHEMAS["fact_sales"]
+    plan = profile_columns(spark, {"sales": fact(spark, line())}, {"sales": schema})._jdf.queryExecution().executedPlan().toString()
+    # Text has no hash-based minimum, so a range per group would sort every different value of every table.
+    assert not re.search(r"SortAggregate\(keys?=\[[^\]]", plan)
+
+
 def product(number, key, start, cost, line_="R "):
     return (number, key, f"n{number}", cost, line_, "C", "S", None, start, None)
 
