@@ -7,6 +7,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from starloom.operators import identities, scoring
+from starloom.operators.versions import with_versions_by_month
 from starloom.plans import jobs
 from starloom.schemas import STAGED_SCHEMAS, WAREHOUSE_SCHEMAS
 from starloom.sources.store import TableStore
@@ -83,3 +84,29 @@ def test_one_month_of_the_wide_table_is_read_alone(spark, scratch_dir):
     assert stored.where("order_month is null").select("order_number").first()[0] == "C"
     january = stored.where(F.col("order_month") == D(2024, 1, 1))
     assert january.count() == 2 and all("order_month=2024-01-01" in f for f in january.select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+
+
+def test_each_line_gets_the_version_in_force_on_its_day(spark):
+    starts = [(1, "P", None), (2, "P", D(2024, 1, 10)), (3, "P", D(2024, 1, 20)), (4, "P", D(2024, 1, 20)), (5, "P", D(2024, 3, 1)), (6, "Q", None)]
+    products = spark.createDataFrame(starts, "product_id long, product_key string, start_date date")
+    expected = [
+        ("P", D(2023, 12, 31), 5),
+        ("P", D(2024, 1, 1), 5),
+        ("P", D(2024, 1, 9), 5),
+        ("P", D(2024, 1, 10), 2),
+        ("P", D(2024, 1, 19), 2),
+        ("P", D(2024, 1, 19), 2),
+        ("P", D(2024, 1, 20), 4),
+        ("P", D(2024, 2, 29), 4),
+        ("P", D(2024, 3, 1), 5),
+        ("P", None, 5),
+        ("Q", D(2024, 1, 15), 6),
+        ("Q", None, 6),
+        ("unknown", D(2024, 1, 15), None),
+        (None, D(2024, 1, 15), None),
+        (None, None, None),
+    ]
+    lines = spark.createDataFrame([r[:2] for r in expected], "product_key string, order_date date")
+    got = with_versions_by_month(lines, products, ["product_id"]).collect()
+    assert sorted((tuple(r)[:3] for r in got), key=repr) == sorted(expected, key=repr)
+    assert all(r["order_month"] == (r["order_date"] and r["order_date"].replace(day=1)) for r in got)

@@ -44,3 +44,13 @@ def test_declare_creates_an_empty_typed_table(spark, scratch_dir):
     store.replace("fact_sales", spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_sales"]))
     store.declare("fact_sales", WAREHOUSE_SCHEMAS["fact_sales"])
     assert store.table("fact_sales").count() == 0
+
+
+def test_rows_stored_by_value_are_written_where_they_are(spark, scratch_dir):
+    store = store_for(spark, scratch_dir)
+    df = spark.range(0, 60, 1, 3).select("id", (F.col("id") % 2).alias("part"))
+    store.replace_partitioned("t", df, "part", "bigint")
+    files = [r[0] for r in store.table("t").select(F.input_file_name()).distinct().collect()]
+    # Three tasks hold both values; moving the rows first would leave a file per value.
+    assert sorted(f.split("part=")[1][0] for f in files) == ["0"] * 3 + ["1"] * 3
+    assert store.table("t").where("part = 1").count() == 30
